@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
 from shelfcast.operators.changes import DELETED, diff
-from shelfcast.operators.cleaning import STOCK_QUANTITIES, clean_stock, clip_negatives, first_arrivals
+from shelfcast.operators.cleaning import (
+    STOCK_QUANTITIES,
+    clean_stock,
+    clip_negatives,
+    first_arrivals,
+)
 from shelfcast.operators.dedup import dedup_keep_first, dedup_keep_last
 from shelfcast.operators.intake import accepted_rows, judge_lines, rejected_lines
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.schemas import SALES, SKU_DAY, STOCK
+from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.schemas import FEEDS, SALES, SKU_DAY, STOCK
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.sinks import write_parquet
 from shelfcast.sources.stored_tables import KeyedTable
@@ -23,6 +29,13 @@ ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
 
+def load_and_merge(inputs: Inputs, output: Folder) -> None:
+    """Load the delivered files of all feeds, and merge sales and counts into their tables."""
+    loaded = {feed: load_feed(inputs.delivered_lines, feed, output) for feed in FEEDS}
+    merge_sales(sales_table(inputs.sales, output), loaded["sales"])
+    upsert_stock(stock_table(inputs.stock, output), loaded["stock"])
+
+
 def load_feed(lines: DataFrame, feed: str, output: Folder) -> DataFrame:
     """Publish one feed's readable lines as a typed table, and the others as its quarantine."""
     judged = judge_lines(lines, [feed])

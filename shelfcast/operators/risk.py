@@ -13,6 +13,7 @@ REORDER = "Reorder now"
 MARKDOWN = "Markdown / clear"
 WATCH = "Watch / volatile"
 HEALTHY = "Healthy"
+ACTIONS = (REORDER, MARKDOWN, WATCH, HEALTHY)
 
 # Stock on hand is too much above this multiple of demand. Demand counts as at least the floor,
 # so that the last unit or two of a dead SKU raise no flag.

@@ -56,7 +56,7 @@ def _typed(table: Table, name: str, data_type: str) -> Column:
 
 def read_dropped_lines(drop: Folder) -> DataFrame:
     """The lines of all files in the feed folders of `drop`, shaped like the lines table."""
-    return number_lines(_with_origin(drop.spark.read.text(_feed_files(drop))))
+    return number_lines(_with_origin(drop.spark.read.text(_feed_files(drop), lineSep="\n")))
 
 
 def stream_dropped_lines(drop: Folder, files_per_batch: int | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def stream_dropped_lines(drop: Folder, files_per_batch: int | None = None) -> Da
     reader = drop.spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(_feed_files(drop)))
+    return _with_origin(reader.text(_feed_files(drop), lineSep="\n"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
