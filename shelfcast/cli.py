@@ -101,7 +101,7 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     forecast = run.add_argument_group("forecast stage")
     forecast.add_argument("--horizon", type=int, default=ForecastSettings.horizon, metavar="WEEKS")
     forecast.add_argument("--max-trees", type=int, default=Boosting.max_trees)
-    forecast.add_argument("--min-gain", type=float, default=Boosting.min_gain)
+    forecast.add_argument("--all-trees", action="store_true", help="never stop boosting early")
     forecast.add_argument("--importance", choices=["native", "permutation"], default="native")
     forecast.add_argument("--true-lags", action="store_true", help="use the latest actual week")
 
@@ -115,7 +115,8 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare, forecast, score and plan."""
-    boosting = Boosting(max_trees=options.max_trees, min_gain=options.min_gain)
+    min_gain = None if options.all_trees else Boosting.min_gain
+    boosting = Boosting(max_trees=options.max_trees, min_gain=min_gain)
     settings = RunSettings(
         ForecastSettings(boosting, options.horizon, options.importance, options.true_lags),
         Selection(options.category, options.action, options.sku_search),

@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting.training_set import BIN_PREFIX, MAX_BINS, WEIGHT, binner, condense
 from shelfcast.functions.numbers import floor_at
 from shelfcast.operators.features import FEATURES, TARGET
 from shelfcast.sources.folders import Folder
@@ -37,7 +38,10 @@ class DemandModel:
     @property
     def features(self) -> Sequence[str]:
         """The columns that the model may read."""
-        return self.pipeline.stages[0].getInputCols() if self.trees else FEATURES
+        if not self.trees:
+            return FEATURES
+        _, assembler, _ = self.pipeline.stages
+        return [name.removeprefix(BIN_PREFIX) for name in assembler.getInputCols()]
 
     @property
     def name(self) -> str:
@@ -51,7 +55,7 @@ class DemandModel:
 
     def predict_unfloored(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's raw output, which may be negative."""
-        return self.pipeline.transform(rows).drop(_VECTOR).withColumnRenamed(_PREDICTION, name)
+        return self.pipeline.transform(rows).select(*rows.columns, F.col(_PREDICTION).alias(name))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted units, floored at 0."""
@@ -91,46 +95,53 @@ class Boosting:
     """How to fit gradient-boosted trees on squared error.
 
     Every level of every tree is a pass over the data, and MLlib gives its first tree full weight,
-    so later trees soon stop paying for themselves. Boosting ends before `max_trees` at the first
-    tree that removes less than `min_gain` of the remaining error. Set that to 0 to go on for as
-    long as the error falls at all.
+    so later trees soon only fit noise. Boosting ends before `max_trees` at the first tree that
+    removes less than `min_gain` of the remaining error, beyond what chance would. With
+    `min_gain=None`, all trees are grown.
     """
 
     max_trees: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
-    min_gain: float = 0.003
-    max_bins: int = 255
+    min_gain: float | None = 0.003
     min_rows_per_leaf: int = 20
     features: Sequence[str] = FEATURES
 
     def fit(self, train: DataFrame) -> DemandModel:
         """Fit on every row of `train`. Without any, fall back on repeating last week."""
-        if train.isEmpty():
+        training = condense(train, self.features)
+        if training.n_rows == 0:
             log.warning("no rows to learn from; the model repeats last week")
             return linear_rule({"lag_1": 1.0})
+        regressor, rows = self._regressor(training.n_rows), training.groups
+        if self.min_gain is not None:
+            chance_gain = 2**self.max_depth / training.n_rows
+            regressor.setParams(
+                validationIndicatorCol=_IS_MONITOR, validationTol=self.min_gain + chance_gain
+            )
+            # MLlib measures the gain on rows that it doesn't fit, so those are a second copy.
+            monitor = training.with_variance().withColumn(_IS_MONITOR, F.lit(True))
+            rows = rows.withColumn(_IS_MONITOR, F.lit(False)).select(monitor.columns).union(monitor)
         # MLlib cuts the growing lineage of its residuals only if it has a checkpoint folder.
         shared_folder(train.sparkSession)
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol=_VECTOR)
-        examples = assembler.transform(train).select(_VECTOR, TARGET)
-        # MLlib measures the gain on rows that it doesn't fit, so those are a second copy.
-        fitted, monitored = (examples.withColumn(_IS_MONITOR, F.lit(it)) for it in (False, True))
-        trees = self._regressor().fit(fitted.unionByName(monitored))
-        return DemandModel(PipelineModel([assembler, trees]))
-
-    def _regressor(self) -> GBTRegressor:
+        assembler = VectorAssembler(inputCols=training.bins, outputCol=_VECTOR)
+        trees = regressor.fit(assembler.transform(rows))
+        return DemandModel(PipelineModel([binner(self.features), assembler, trees]))
+
+    def _regressor(self, n_rows: int) -> GBTRegressor:
+        # MLlib takes the smallest leaf as a share of all weight, which must be under a half.
+        leaf_share = min((self.min_rows_per_leaf - 0.5) / n_rows, 0.499)
         return GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=TARGET,
+            weightCol=WEIGHT,
             predictionCol=_PREDICTION,
             lossType="squared",
             maxIter=self.max_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             seed=self.seed,
-            maxBins=self.max_bins,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            validationIndicatorCol=_IS_MONITOR,
-            validationTol=self.min_gain,
+            maxBins=MAX_BINS,
+            minWeightFractionPerNode=leaf_share,
         )

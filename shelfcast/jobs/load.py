@@ -14,6 +14,7 @@ from shelfcast.operators.cleaning import (
     first_arrivals,
 )
 from shelfcast.operators.dedup import dedup_keep_first, dedup_keep_last
+from shelfcast.operators.enrichment import on_dates_of
 from shelfcast.operators.intake import accepted_rows, judge_lines, rejected_lines
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
@@ -69,7 +70,7 @@ def sales_table(raw_sales: DataFrame, output: Folder) -> KeyedTable:
 def merge_sales(table: KeyedTable, loaded: DataFrame) -> None:
     """Add each new SKU day's first line. Days that are already stored stay as they are."""
     first = dedup_keep_first(loaded, SKU_DAY, "line_id")
-    new = first.join(_on_dates_of(table.read(), loaded), list(SKU_DAY), "left_anti")
+    new = first.join(on_dates_of(table.read(), loaded), list(SKU_DAY), "left_anti")
     table.upsert(new.select(*SALES.columns, F.lit("file").alias("origin")))
 
 
@@ -85,12 +86,7 @@ def upsert_stock(table: KeyedTable, loaded: DataFrame) -> DataFrame:
     """Store each count's last line, floored. Returns the keys that changed, and how."""
     last = dedup_keep_last(loaded, SKU_DAY, "line_id").select(*STOCK.columns)
     counts = clip_negatives(last, STOCK_QUANTITIES)
-    differences = diff(_on_dates_of(table.read(), loaded), counts, SKU_DAY)
+    differences = diff(on_dates_of(table.read(), loaded), counts, SKU_DAY)
     changes = materialize(differences.where(F.col("change_kind") != DELETED))
     table.apply(changes)
     return changes.select(*SKU_DAY, "change_kind")
-
-
-def _on_dates_of(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Keep the rest of history out of a merge's shuffle. The calendar bounds the broadcast."""
-    return stored.join(F.broadcast(loaded.select("date").distinct()), "date", "left_semi")

@@ -124,9 +124,14 @@ def finish_sales(repaired: DataFrame) -> DataFrame:
     return fill_and_cast(drop_unrecoverable(repaired))
 
 
+def clean_days(days: DataFrame) -> DataFrame:
+    """Repair and finish sales that are already deduplicated."""
+    return finish_sales(repair_sales(days))
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """At most one complete, non-negative row per SKU and day."""
-    return finish_sales(repair_sales(first_arrivals(raw, SALES)))
+    return clean_days(first_arrivals(raw, SALES))
 
 
 def clean_products(raw: DataFrame, cost_ratio: float = ASSUMED_COST_RATIO) -> DataFrame:

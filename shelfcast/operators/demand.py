@@ -6,6 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import named, sums
 from shelfcast.functions.dates import month_start, weeks_between
 from shelfcast.functions.numbers import holds, total
 from shelfcast.operators.enrichment import join_calendar, join_products
@@ -52,7 +53,7 @@ def monthly_sales_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
     return (
         join_products(sku_months, products, ["category", "subcategory", "unit_cost"])
         .groupingSets([labels[:1], labels[:2], labels], *labels)
-        .agg(grain.alias("grain"), *(figure.alias(name) for name, figure in figures.items()))
+        .agg(grain.alias("grain"), *named(figures))
         .select("month_start", "grain", "category", "subcategory", *figures)
     )
 
@@ -67,7 +68,7 @@ def demand_uplift(sales: DataFrame, products: DataFrame, calendar: DataFrame) ->
     }
     kinds_of_day = (
         join_calendar(sales, calendar)
-        .groupBy("sku_id", *(value.alias(name) for name, value in influences.items()))
+        .groupBy("sku_id", *named(influences))
         .agg(F.count("*").alias("n_rows"), F.sum("units_sold").alias("units"))
     )
     usual = _sum_over_ordinary_days("units") / _sum_over_ordinary_days("n_rows")
@@ -78,7 +79,7 @@ def demand_uplift(sales: DataFrame, products: DataFrame, calendar: DataFrame) ->
         .unpivot(["category", *figures], list(influences), "driver", "driver_value")
         .where(F.isnotnull("driver_value"))
         .groupBy("category", "driver", "driver_value")
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        .agg(*sums(figures))
         .withColumn("lift", F.try_divide("units", "usual_units"))
     )
 

@@ -1,30 +1,43 @@
-"""Joining cleaned sales with products, the calendar and stock counts.
+"""Joining sales with products, the calendar and stock counts."""
 
-No join is hinted. Spark broadcasts a side only when its measured size allows, which the calendar
-always does and the product table does until it outgrows the threshold.
-"""
-
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.asof import asof_join
-from shelfcast.operators.cleaning import clean_products, clean_sales, clean_stock
-from shelfcast.sources.schemas import SKU_DAY, Extracts
+from shelfcast.operators.cleaning import clean_days, clean_products, clean_stock, first_arrivals
+from shelfcast.sources.schemas import SALES, SKU_DAY, Extracts
 
 
 def join_products(
     rows: DataFrame, products: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add product columns, all by default. They are null for unknown SKUs."""
+    """Add product columns, all by default. They are null for unknown SKUs.
+
+    Products grow with the data, so it is left to Spark to broadcast them while they are small.
+    """
     wanted = products if columns is None else products.select("sku_id", *columns)
     return rows.join(wanted, "sku_id", "left")
 
 
+def join_by_date(rows: DataFrame, days: DataFrame, how: str = "left") -> DataFrame:
+    """Join a table that has at most one row per date.
+
+    A century has 36,525 of those whatever the size of the business, so they are broadcast. A
+    shuffle by date would crowd all rows into a few hundred tasks.
+    """
+    return rows.join(F.broadcast(days), "date", how)
+
+
+def on_dates_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose date also occurs in `others`, found without shuffling them."""
+    return join_by_date(rows, others.select("date").distinct(), "left_semi")
+
+
 def join_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the calendar's columns. A day that isn't known to be a holiday is none."""
-    return rows.join(calendar, "date", "left").fillna({"is_holiday": 0})
+    return join_by_date(rows, calendar).fillna({"is_holiday": 0})
 
 
 def stock_in_force(sales: DataFrame, stock: DataFrame) -> DataFrame:
@@ -33,30 +46,34 @@ def stock_in_force(sales: DataFrame, stock: DataFrame) -> DataFrame:
     return matched.withColumn("age_days", F.datediff("date", "snapshot_date"))
 
 
-def enrich_sales(
-    sales: DataFrame, products: DataFrame, calendar: DataFrame, stock: DataFrame
+def analysis_ready(raw: Extracts) -> DataFrame:
+    """Repair the extracts and join them into one row per SKU and sales day."""
+    days = first_arrivals(raw.sales, SALES)
+    return enrich_days(days, clean_products(raw.products), raw.calendar, clean_stock(raw.stock))
+
+
+def enrich_days(
+    days: DataFrame,
+    products: DataFrame,
+    calendar: DataFrame,
+    stock: DataFrame,
+    clean: Callable[[DataFrame], DataFrame] = clean_days,
 ) -> DataFrame:
-    """Widen cleaned sales with product, calendar and stock columns, keeping one row per sale.
+    """Clean deduplicated sales, and widen them with product, calendar and stock columns.
 
-    A column whose name is already taken gets the suffix `_sku`, `_cal` or `_stock`.
+    The as-of join comes first, while rows are narrow. Its shuffle and sort by SKU then also serve
+    the median price and the product join. A column whose name is already taken gets the suffix
+    `_sku`, `_cal` or `_stock`.
     """
-    products = _rename_clashes(products, sales.columns, ["sku_id"], "_sku")
-    taken = [*sales.columns, *products.columns]
+    products = _rename_clashes(products, days.columns, ["sku_id"], "_sku")
+    taken = [*days.columns, *products.columns]
     calendar = _rename_clashes(calendar, taken, ["date"], "_cal")
     taken += calendar.columns
     stock = _rename_clashes(stock, taken, SKU_DAY, "_stock")
-    # The as-of join goes first, while rows are narrow. The product join reuses its partitioning.
-    wide = join_calendar(join_products(asof_join(sales, stock), products), calendar)
+    wide = join_calendar(join_products(clean(asof_join(days, stock)), products), calendar)
     return wide.select(*dict.fromkeys([*taken, *stock.columns]))
 
 
-def analysis_ready(raw: Extracts) -> DataFrame:
-    """Repair the extracts and join them into one row per SKU and sales day."""
-    return enrich_sales(
-        clean_sales(raw.sales), clean_products(raw.products), raw.calendar, clean_stock(raw.stock)
-    )
-
-
 def _rename_clashes(
     rows: DataFrame, taken: Collection[str], keys: Collection[str], suffix: str
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import shift_weeks, week_ending
 from shelfcast.functions.numbers import flag
+from shelfcast.operators.enrichment import join_by_date
 from shelfcast.operators.weekly import sku_timeline
 from shelfcast.sources.schemas import SKU_DAY
 
@@ -108,8 +109,7 @@ def add_promotion_features(features: DataFrame, daily: DataFrame, calendar: Data
         .agg(F.lit(True).alias("promo_last_week"))
     )
     return (
-        features.join(promoted, list(SKU_DAY), "left")
-        .join(planned, "date", "left")
+        join_by_date(features.join(promoted, list(SKU_DAY), "left"), planned)
         .fillna({"event_days": 0, "holiday_days": 0})
         .withColumn("promo_last_week", flag(F.col("promo_last_week")))
         .select(*features.columns, *PROMOTION_FEATURES)

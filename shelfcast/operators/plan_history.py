@@ -7,9 +7,10 @@ from shelfcast.functions.metrics import beats, bias, improvement_pct, wape
 from shelfcast.operators.asof import asof_join
 from shelfcast.operators.cleaning import STOCK_QUANTITIES, keyed_rows
 from shelfcast.operators.dedup import latest_per_key
-from shelfcast.operators.enrichment import join_products
+from shelfcast.operators.enrichment import join_products, on_dates_of
 from shelfcast.operators.risk import assess
 from shelfcast.sources.schemas import ARRIVAL, LOADED_ON, PLAN_ARCHIVE, RISK, SKU_DAY, STOCK
+from shelfcast.sources.scratch import materialize
 
 FIRST_SCORING = "New"
 OUTCOME_DAYS = 42
@@ -33,7 +34,7 @@ def plan_accuracy_by_lead(archive: DataFrame, weekly: DataFrame) -> DataFrame:
     """Plan error against actual demand, by the days from a plan's issue to the planned week."""
     return (
         distinct_plans(archive)
-        .join(weekly, list(SKU_DAY), "left")
+        .join(on_dates_of(weekly, archive), list(SKU_DAY), "left")
         .groupBy(F.datediff("date", "issued_on").alias("lead_days"))
         .agg(
             F.count("*").alias("n_planned"),
@@ -48,6 +49,8 @@ def plan_vs_naive_by_category(
     archive: DataFrame, weekly: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Plan error per category beside that of repeating the week the plan was issued in."""
+    mentioned = archive.select(F.explode(F.array("date", "issued_on")).alias("date"))
+    weekly = materialize(on_dates_of(weekly, mentioned))
     at_issue = weekly.withColumnsRenamed({"date": "issued_on", "weekly_units": "naive_units"})
     scored = (
         distinct_plans(archive).join(weekly, list(SKU_DAY)).join(at_issue, ["sku_id", "issued_on"])

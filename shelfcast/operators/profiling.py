@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import record
 from shelfcast.functions.dates import month_start
 from shelfcast.operators.cleaning import all_present, keyed_rows
 from shelfcast.operators.enrichment import join_products
@@ -74,12 +75,12 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _profile(table_name: str, rows: DataFrame) -> DataFrame:
     columns = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_nulls"),
-            _estimate_distinct(name).alias("n_distinct"),
+        record(
+            table_name=table_name,
+            column_name=name,
+            n_rows=F.count("*"),
+            n_nulls=F.count_if(F.isnull(name)),
+            n_distinct=_estimate_distinct(name),
         )
         for name in rows.drop(*LOADER_COLUMNS).columns
     ]

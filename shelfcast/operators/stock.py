@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import named, sums
 from shelfcast.functions.dates import shift_weeks, week_ending, week_range
 from shelfcast.functions.numbers import total
 from shelfcast.operators.cleaning import clean_stock, keyed_rows
@@ -76,10 +77,10 @@ def weekly_stock_value(raw_stock: DataFrame, products: DataFrame) -> DataFrame:
     return (
         join_products(spans, products, ["category", "unit_cost"])
         .groupBy("category", "first_week", "last_week")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .agg(*named(figures))
         .withColumn("date", F.explode(week_range("first_week", "last_week")))
         .groupBy("category", "date")
-        .agg(*(F.sum(name).alias(name) for name in figures))
+        .agg(*sums(figures))
     )
 
 

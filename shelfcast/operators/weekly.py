@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import record
 from shelfcast.functions.dates import DAYS_PER_WEEK, shift_weeks, week_ending, week_range
 from shelfcast.functions.numbers import whole_units
 from shelfcast.operators.cleaning import derive_unit_price, impute_revenue, keyed_rows
@@ -89,7 +90,9 @@ def summarize_weeks(days: DataFrame, *further: Column) -> DataFrame:
 
 def sold_weeks(summaries: DataFrame) -> DataFrame:
     """The weeks that keep a row through cleaning, which drops SKUs that never had a price."""
-    is_priced = F.max("has_price").over(whole_sku())
+    # Date order isn't needed here, but it lets the next window use the same sort.
+    all_weeks = sku_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_priced = F.max("has_price").over(all_weeks)
     return (
         summaries.withColumn("has_price", is_priced)
         .where(F.col("has_price") & F.isnotnull("weekly_units"))
@@ -109,10 +112,21 @@ def first_per_weekday(column: str) -> list[Column]:
     Grouping by week with a slot per day removes duplicates without a shuffle of its own, and
     needs the same space however often a day is repeated.
     """
-    return [
-        F.min_by(column, F.when(F.col("days_early") == day, F.col(ARRIVAL)))
-        for day in range(DAYS_PER_WEEK)
+    return [F.min_by(column, _arrival_on(day)) for day in range(DAYS_PER_WEEK)]
+
+
+def winning_days() -> Column:
+    """An aggregate that keeps the seven `sales_days` rows which decide a week."""
+    slots = zip(first_per_weekday("units"), first_per_weekday("is_priced"), strict=True)
+    days = [
+        record(days_early=day, ingest_seq=F.min(_arrival_on(day)), units=units, is_priced=is_priced)
+        for day, (units, is_priced) in enumerate(slots)
     ]
+    return F.array(*days)
+
+
+def _arrival_on(day: int) -> Column:
+    return F.when(F.col("days_early") == day, F.col(ARRIVAL))
 
 
 def sum_days(units: Sequence[Column]) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.prepare import ANALYSIS_READY, CLEANING_LOG, run_prepare
 from shelfcast.operators import audit, cleaning, enrichment
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.schemas import SALES
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.sinks import write_text_log
 
@@ -32,8 +33,8 @@ def clean_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_stock_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned sale with the stock count in force that day, and that count's age."""
     inputs = Inputs(spark, data_dir)
-    sales, stock = cleaning.clean_sales(inputs.sales), cleaning.clean_stock(inputs.stock)
-    return enrichment.stock_in_force(sales, stock).select(
+    days, stock = cleaning.first_arrivals(inputs.sales, SALES), cleaning.clean_stock(inputs.stock)
+    return cleaning.clean_days(enrichment.stock_in_force(days, stock)).select(
         "date", "sku_id", "units_sold", "snapshot_date", "age_days", *cleaning.STOCK_QUANTITIES
     )
 

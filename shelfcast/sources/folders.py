@@ -21,6 +21,12 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def depth(self) -> int:
+        """How many folders deep the absolute path is."""
+        system, location = self._resolve()
+        return system.makeQualified(location).depth()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         system, location = self._resolve()

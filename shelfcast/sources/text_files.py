@@ -1,12 +1,13 @@
 """Reading CSV extracts and dropped files so that rows remember their place in the file."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.csv_fields import null_if_missing, parse_field
 from shelfcast.operators.running import sum_before
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.schemas import DELIVERED_LINES, Table
+from shelfcast.sources.schemas import DELIVERED_LINES, FEEDS, Table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.sinks import CSV_DIALECT
 
@@ -55,16 +56,13 @@ def _typed(table: Table, name: str, data_type: str) -> Column:
 
 
 def read_dropped_lines(drop: Folder) -> DataFrame:
-    """The lines of all files in the feed folders of `drop`, shaped like the lines table."""
-    return number_lines(_with_origin(drop.spark.read.text(_feed_files(drop), lineSep="\n")))
+    """The lines of all files below the feed folders of `drop`, shaped like the lines table."""
+    return number_lines(_scan_lines(drop.spark.read, drop))
 
 
-def stream_dropped_lines(drop: Folder, files_per_batch: int | None = None) -> DataFrame:
+def stream_dropped_lines(drop: Folder) -> DataFrame:
     """The lines of files as they appear. Pass each micro-batch through `number_lines`."""
-    reader = drop.spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(_feed_files(drop), lineSep="\n"))
+    return _scan_lines(drop.spark.readStream, drop)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -74,13 +72,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return number_in_file_order(lines, "line_id").select(*DELIVERED_LINES.columns)
 
 
-def _feed_files(drop: Folder) -> str:
-    return (drop / "*" / "*").path
-
-
-def _with_origin(scanned: DataFrame) -> DataFrame:
-    escaped = F.substring_index("_metadata.file_path", "/", -2)
-    file_name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def _scan_lines(reader: DataFrameReader | DataStreamReader, drop: Folder) -> DataFrame:
+    feed_folders = drop / ("{" + ",".join(FEEDS) + "}")
+    scanned = reader.text(feed_folders.path, lineSep="\n", recursiveFileLookup=True)
+    path = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    below_drop = F.regexp_replace(path, f"^(/[^/]+){{{drop.depth}}}/", "")
+    file_name = F.url_decode(F.replace(below_drop, F.lit("+"), F.lit("%2B")))
     return scanned.select(
         file_name.alias("file_name"), F.col("value").alias("line_text"), file_split()
     )

@@ -29,7 +29,8 @@ def csv_intake(lines: DataFrame, output: Folder) -> StreamJob:
         tables = {feed: accepted_rows(judged, feed, ["file_name", "line_id"]) for feed in FEEDS}
         tables |= {QUARANTINE: rejected_lines(judged), RECEIPTS: file_receipts(judged)}
         appends = [
-            partial(AppendLog(output / name).append, rows, batch_id) for name, rows in tables.items()
+            partial(AppendLog(output / name).append, rows, batch_id)
+            for name, rows in tables.items()
         ]
         run_together(output.spark, appends)
 

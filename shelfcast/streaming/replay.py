@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import flag
-from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import ARRIVAL
 from shelfcast.sources.scratch import scratch_folder
 from shelfcast.streaming.job import StreamJob, landing_stream

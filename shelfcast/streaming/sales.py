@@ -10,7 +10,7 @@ from shelfcast.functions.dates import date_constant, week_ending
 from shelfcast.functions.metrics import bias, wape
 from shelfcast.operators.cleaning import SALES_AMOUNTS, all_present, keyed_rows
 from shelfcast.operators.dedup import dedup_keep_first
-from shelfcast.operators.enrichment import join_calendar, join_products
+from shelfcast.operators.enrichment import join_calendar, join_products, on_dates_of
 from shelfcast.operators.plan_history import plan_in_force
 from shelfcast.operators.weekly import by_weekday, first_per_weekday, sum_days
 from shelfcast.sources.folders import Folder
@@ -85,9 +85,7 @@ def plan_tracking(sales: DataFrame, archive: DataFrame, output: Folder) -> Strea
 
     def on_batch(weeks: DataFrame, _: int) -> None:
         changed = sku_weeks.upsert(weeks.join(plan, list(SKU_DAY)))
-        # One row per week at most, so this broadcast is small whatever the number of SKUs.
-        changed_dates = F.broadcast(changed.select("date").distinct())
-        table.upsert(_plan_errors(sku_weeks.read().join(changed_dates, "date", "left_semi")))
+        table.upsert(_plan_errors(on_dates_of(sku_weeks.read(), changed)))
 
     return StreamJob(counted_weeks(planned_sales), on_batch, output, table)
 

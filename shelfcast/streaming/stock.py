@@ -1,5 +1,7 @@
 """Tables kept from the stream of stock counts."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from shelfcast.operators.cleaning import STOCK_QUANTITIES, clip_negatives, keyed
 from shelfcast.operators.dedup import latest_per_key
 from shelfcast.operators.risk import HEALTHY, assess
 from shelfcast.operators.running import max_before
+from shelfcast.operators.salting import salted_join
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import ARRIVAL, SKU_DAY, STOCK
 from shelfcast.sources.scratch import materialize
@@ -36,20 +39,21 @@ def weeks_of_cover(sales: DataFrame, counts: DataFrame, output: Folder) -> Strea
     Both streams feed one aggregation. Unlike a join of two streams, that buffers no rows and
     needs no limit on how far one may run ahead of the other.
     """
-    count = F.struct(*_NEWEST, floor_at(F.col("on_hand_units")).alias("on_hand_units"))
-    events = sales.select(*SKU_DAY, ARRIVAL, "units_sold").unionByName(
-        counts.select(*SKU_DAY, count.alias("count")), allowMissingColumns=True
+    # One number orders counts by date, then arrival. A struct would force a sort of all sales.
+    recency = F.unix_date("date") * F.lit(Decimal(2**64)) + F.col(ARRIVAL)
+    counted = counts.select(
+        *SKU_DAY, F.col("date").alias("snapshot_date"), "on_hand_units", recency.alias("recency")
+    )
+    sold = sales.select(*SKU_DAY, ARRIVAL, "units_sold")
+    weeks = counted_weeks(
+        sold.unionByName(counted, allowMissingColumns=True),
+        F.max("snapshot_date").alias("snapshot_date"),
+        floor_at(F.max_by("on_hand_units", "recency")).alias("on_hand_units"),
     )
     cover = (
-        counted_weeks(events, F.max("count").alias("last_count"))
-        .where(F.isnotnull("last_count"))
-        .select(
-            *SKU_DAY,
-            "weekly_units",
-            F.col("last_count.date").alias("snapshot_date"),
-            "last_count.on_hand_units",
-            F.try_divide("last_count.on_hand_units", "weekly_units").alias("weeks_of_cover"),
-        )
+        weeks.where(F.isnotnull("snapshot_date"))
+        .withColumn("weeks_of_cover", F.try_divide("on_hand_units", "weekly_units"))
+        .drop("n_days")
     )
     return upserting_job(cover, list(SKU_DAY), output)
 
@@ -61,10 +65,11 @@ def risk_alerts(counts: DataFrame, demand: DataFrame, output: Folder) -> StreamJ
     alerts = AppendLog(output / "table")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        assessed = assess(batch.join(demand, "sku_id")).select(*batch.columns, "recommended_action")
-        events = assessed.withColumn("is_new", F.lit(True))
+        assessed = assess(salted_join(batch, demand, "sku_id", ARRIVAL))
+        new = materialize(assessed.select(*batch.columns, "recommended_action"))
+        events = new.withColumn("is_new", F.lit(True))
         if standing.exists():
-            known = standing.read().join(batch.select("sku_id").distinct(), "sku_id", "left_semi")
+            known = standing.read().join(new.select("sku_id").distinct(), "sku_id", "left_semi")
             events = events.unionByName(known.withColumn("is_new", F.lit(False)))
         # Alerts go first. If the job stops in between, the log refuses the batch a second time.
         alerts.append(_changes_of_action(events), batch_id)

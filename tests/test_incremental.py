@@ -88,7 +88,10 @@ def test_an_earlier_version_arriving_late_can_shorten_a_series(spark, output):
     table = WeeklyDemandTable(output)
     table.rebuild(extract(spark, SALES, [(day(n), "A", 2, 4, 2, 0) for n in (1, 15)], first=10))
     changes = table.refresh(extract(spark, SALES, [(day(15), "A", None, 4, 2, 0)], first=1))
-    assert listed(changes) == [("A", sunday(2), 0, None, "deleted"), ("A", sunday(3), 2, None, "deleted")]
+    assert listed(changes) == [
+        ("A", sunday(2), 0, None, "deleted"),
+        ("A", sunday(3), 2, None, "deleted"),
+    ]
     assert listed(table.read()) == [("A", sunday(1), 2)]
 
 

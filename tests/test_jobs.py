@@ -32,7 +32,8 @@ def read_text(folder: Path) -> str:
 
 
 def read_csv(folder: Path) -> pd.DataFrame:
-    return pd.concat(pd.read_csv(file, lineterminator="\n") for file in sorted(folder.glob("part-*")))
+    files = sorted(folder.glob("part-*"))
+    return pd.concat(pd.read_csv(file, lineterminator="\n") for file in files)
 
 
 def test_preparation_writes_its_table_quarantine_and_log(spark, awkward_dir, output):

@@ -4,11 +4,9 @@ from shelfcast.operators import planning, risk
 from shelfcast.operators.plan_history import risk_history
 from shelfcast.operators.planning import Selection
 from shelfcast.operators.risk import HEALTHY, MARKDOWN, REORDER, WATCH
-from shelfcast.sources.schemas import FORECAST, PLAN_ARCHIVE, STOCK, MissingColumnsError
+from shelfcast.sources.schemas import FORECAST, PLAN_ARCHIVE, PRODUCTS, STOCK, MissingColumnsError
 from tests.rows import day, extract, frame, listed, sunday
 
-PRODUCT_DDL = "sku_id string, category string, subcategory string, unit_cost double, list_price double"
-
 # Demand, on hand, on order and unit cost, then the action and the value at a list price of 10.
 CASES = {
     "short": (100, 30, 20, 6, REORDER, 500),
@@ -27,9 +25,9 @@ CASES = {
 def view(spark):
     forward = frame(spark, FORECAST.ddl, [(sku, day(7), case[0]) for sku, case in CASES.items()])
     stock = extract(spark, STOCK, [(day(1), sku, *case[1:3], 7, 5) for sku, case in CASES.items()])
-    products = [(sku, sku[0], "x", case[3], 10) for sku, case in CASES.items()]
+    products = [(sku, sku[0], "x", day(1), case[3], 10) for sku, case in CASES.items()]
     scores = risk.score_forward(forward, stock)
-    return planning.planning_view(scores, frame(spark, PRODUCT_DDL, products))
+    return planning.planning_view(scores, extract(spark, PRODUCTS, products))
 
 
 def test_actions_and_values(view):
@@ -78,14 +76,14 @@ def test_a_forward_table_without_units_is_refused(spark):
 def test_stock_runs_out_in_the_week_that_exceeds_it(spark):
     forward = frame(spark, FORECAST.ddl, [("A", sunday(n), 5.0 + n // 3 / 4) for n in (1, 2, 3, 4)])
     counts = risk.latest_counts(extract(spark, STOCK, [(day(1), "A", 8, 2, 10, 5)]))
-    products = frame(spark, PRODUCT_DDL, [("A", "x", "x", 2.5, 10)])
+    products = extract(spark, PRODUCTS, [("A", "x", "x", day(1), 2.5, 10)])
     assert listed(planning.reorder_list(forward, counts, products)) == [
         ("A", 20.5, 10, sunday(3), 10, day(5), 11, 27.5)
     ]
 
 
 def test_history_uses_only_counts_delivered_by_the_issue_date(spark):
-    archive = frame(spark, PLAN_ARCHIVE.ddl, [(sunday(n), "A", sunday(9), 1.0) for n in (1, 2, 3, 4)])
+    archive = frame(spark, PLAN_ARCHIVE.ddl, [(sunday(n), "A", sunday(9), 1) for n in range(1, 5)])
     delivered_and_counted = [(day(9), day(2)), (day(15), day(10)), (day(22), day(3))]
     counts = [(n, *days, "A", n, 0, 7, 5) for n, days in enumerate(delivered_and_counted)]
     history = risk_history(archive, frame(spark, STOCK.ddl, counts))

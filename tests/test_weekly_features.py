@@ -70,7 +70,8 @@ def test_promotion_features_use_this_weeks_calendar_but_last_weeks_sales(spark):
 @pytest.mark.parametrize("scale", [1, 7, 10**12 + 1])
 def test_exactly_three_deviations_is_not_an_outlier(spark, scale):
     before = [0, 0, 0, 4 * scale]
-    units = {"at": [*before, 7 * scale], "beyond": [*before, 7 * scale + 1], "flat": [2, 2, 2, 2, 9]}
+    units = {"at": [*before, 7 * scale], "beyond": [*before, 7 * scale + 1]}
+    units["after-equal-weeks"] = [2, 2, 2, 2, 9]
     assert listed(demand_outliers(weekly_series(spark, units)), "sku_id") == [("beyond",)]
 
 
