@@ -12,7 +12,7 @@ from shelfcast.concurrency import run_together
 from shelfcast.forecasting.holdout import Split
 from shelfcast.forecasting.model import Boosting, DemandModel
 from shelfcast.forecasting.recursion import forecast_forward
-from shelfcast.functions.metrics import beats, bias, improvement_pct, wape
+from shelfcast.functions.metrics import absolute_error, beats, bias, improvement_pct, wape
 from shelfcast.functions.numbers import holds
 from shelfcast.functions.text import percent_text
 from shelfcast.operators.features import TARGET, drop_warmup, is_warmed_up
@@ -162,3 +162,13 @@ def tune(
     scores = reduce(DataFrame.unionByName, run_together(split.rows.sparkSession, runs))
     grid_by_merit = Window.orderBy(F.asc_nulls_last("model_wape"), "max_depth", "rate_pct")
     return scores.withColumn("is_best", F.row_number().over(grid_by_merit) == 1)
+
+
+def learning_curve(split: Split, boosting: Boosting) -> DataFrame:
+    """Error on the last training weeks after each tree, growing all of `boosting.max_trees`."""
+    validation = split.previous()
+    model = replace(boosting, min_gain=None).fit(validation.train)
+    errors = F.lit(model.errors_by_size(validation.test)).cast("array<double>")
+    baseline = validation.test.agg(F.avg(absolute_error(TARGET, "naive_pred")).alias("naive_mae"))
+    curve = baseline.select(F.posexplode(errors).alias("n_trees", "model_mae"), "naive_mae")
+    return curve.withColumn("n_trees", F.col("n_trees") + 1)

@@ -61,6 +61,13 @@ class DemandModel:
         """Add the predicted units, floored at 0."""
         return self.predict_unfloored(rows, name).withColumn(name, floor_at(F.col(name)))
 
+    def errors_by_size(self, rows: DataFrame) -> list[float]:
+        """The unfloored mean absolute error with the first tree, the first two, and so on."""
+        if not self.trees or rows.isEmpty():
+            return []
+        examples = PipelineModel(self.pipeline.stages[:-1]).transform(rows)
+        return self.trees.evaluateEachIteration(examples.withColumn(WEIGHT, F.lit(1)), "absolute")
+
     def save(self, folder: Folder) -> None:
         """Store the model in a folder that doesn't exist yet."""
         self.pipeline.write().session(folder.spark).save(folder.path)

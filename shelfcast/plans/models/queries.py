@@ -129,6 +129,11 @@ def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.tune(_split(spark, data_dir), Boosting())
 
 
+def boosting_learning_curve(spark: SparkSession, data_dir: str, n_trees: int = 25) -> DataFrame:
+    """Validation error after each tree, to check that boosting doesn't stop too early."""
+    return backtest.learning_curve(_split(spark, data_dir), Boosting(max_trees=n_trees))
+
+
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_demand_from_raw(Inputs(spark, data_dir).sales)
 

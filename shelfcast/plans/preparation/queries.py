@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.prepare import ANALYSIS_READY, CLEANING_LOG, run_prepare
-from shelfcast.operators import audit, cleaning, enrichment
+from shelfcast.operators import audit, checks, cleaning, enrichment
+from shelfcast.operators.dedup import dedup_exact
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SALES
 from shelfcast.sources.scratch import materialize, scratch_folder
@@ -20,6 +21,11 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sales(Inputs(spark, data_dir).sales)
 
 
+def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales without exact copies: each row's first arrival, and how often it was sent."""
+    return dedup_exact(Inputs(spark, data_dir).sales)
+
+
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product, with a tidy category and an assumed cost where it lacks one."""
     return cleaning.clean_products(Inputs(spark, data_dir).products)
@@ -55,7 +61,7 @@ def sales_repair_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKU days whose sales or stock rows disagree, so that keeping one loses information."""
     inputs = Inputs(spark, data_dir)
-    return audit.conflicting_keys(inputs.sales, inputs.stock)
+    return checks.conflicting_keys(inputs.sales, inputs.stock)
 
 
 def category_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,18 @@ def sales_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs with sales that predate their launch or lack a product, calendar day or count."""
     raw = Inputs(spark, data_dir).extracts
     sales, products = cleaning.clean_sales(raw.sales), cleaning.clean_products(raw.products)
-    return audit.sales_integrity_checks(sales, products, raw.calendar, raw.stock)
+    return checks.sales_integrity_checks(sales, products, raw.calendar, raw.stock)
+
+
+def suspect_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales priced ten times above or below their SKU's median, which no repair catches."""
+    return checks.suspect_prices(cleaning.clean_sales(Inputs(spark, data_dir).sales))
+
+
+def misspelled_sku_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown ids in the sales, each with the known SKU that it is most likely meant to be."""
+    inputs = Inputs(spark, data_dir)
+    return checks.misspelled_sku_ids(inputs.sales, cleaning.clean_products(inputs.products))
 
 
 def extract_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

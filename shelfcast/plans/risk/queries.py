@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting.baselines import naive_horizon_demand
 from shelfcast.jobs.score import backfill_risk_history, publish_scores
-from shelfcast.operators import plan_history, risk, stock
-from shelfcast.operators.cleaning import clean_products, clean_stock
+from shelfcast.operators import plan_history, replenishment, risk, stock
+from shelfcast.operators.cleaning import clean_products, clean_sales, clean_stock
 from shelfcast.operators.weekly import weekly_demand_from_raw, weekly_totals_from_raw
+from shelfcast.plans.models.queries import new_sku_forecast
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import materialize, scratch_folder
 
 
 def risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def naive_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.score_risk(demand, risk.latest_counts(inputs.stock))
 
 
+def new_sku_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk scores for announced and just-launched SKUs, which the model's forecast skips."""
+    return risk.score_forward(new_sku_forecast(spark, data_dir), Inputs(spark, data_dir).stock)
+
+
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many planned SKUs get each recommended action."""
     inputs = Inputs(spark, data_dir)
@@ -40,6 +46,21 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.stockout_episodes(clean_stock(Inputs(spark, data_dir).stock))
 
 
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue that each finished stockout is likely to have cost."""
+    inputs = Inputs(spark, data_dir)
+    episodes = stock.stockout_episodes(clean_stock(inputs.stock))
+    sales, products = clean_sales(inputs.sales), clean_products(inputs.products)
+    return replenishment.lost_sales(episodes, sales, products)
+
+
+def reorder_point_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each selling SKU's reorder point beside what its recent demand and lead time call for."""
+    inputs = Inputs(spark, data_dir)
+    weekly = materialize(weekly_demand_from_raw(inputs.sales))
+    return replenishment.review_reorder_points(weekly, risk.latest_counts(inputs.stock))
+
+
 def weekly_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital locked in stock, per category and week."""
     inputs = Inputs(spark, data_dir)
