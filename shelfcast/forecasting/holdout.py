@@ -52,9 +52,13 @@ class Split:
         return Split(self.train, earlier, self.horizon)
 
 
-def model_rows(weekly: DataFrame) -> DataFrame:
-    """The weeks that have all features, stored because fitting and scoring read them often."""
-    return materialize(drop_warmup(build_features(weekly)))
+def model_rows(weekly: DataFrame, cluster_by: str | None = None) -> DataFrame:
+    """The weeks that have all features, stored because fitting and scoring read them often.
+
+    Readers of a single value of `cluster_by` can skip the pages of the others.
+    """
+    rows = drop_warmup(build_features(weekly))
+    return materialize(rows.sortWithinPartitions(cluster_by) if cluster_by else rows)
 
 
 def time_split(rows: DataFrame, horizon: int = HORIZON_WEEKS) -> Split:

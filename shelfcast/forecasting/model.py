@@ -10,7 +10,14 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.training_set import BIN_PREFIX, MAX_BINS, WEIGHT, binner, condense
+from shelfcast.forecasting.training_set import (
+    BIN_PREFIX,
+    MAX_BINS,
+    WEIGHT,
+    TrainingSet,
+    binner,
+    condense,
+)
 from shelfcast.functions.numbers import floor_at
 from shelfcast.operators.features import FEATURES, TARGET
 from shelfcast.sources.folders import Folder
@@ -121,21 +128,30 @@ class Boosting:
         if training.n_rows == 0:
             log.warning("no rows to learn from; the model repeats last week")
             return linear_rule({"lag_1": 1.0})
-        regressor, rows = self._regressor(training.n_rows), training.groups
-        if self.min_gain is not None:
-            chance_gain = 2**self.max_depth / training.n_rows
-            regressor.setParams(
-                validationIndicatorCol=_IS_MONITOR, validationTol=self.min_gain + chance_gain
-            )
-            # MLlib measures the gain on rows that it doesn't fit, so those are a second copy.
-            monitor = training.with_variance().withColumn(_IS_MONITOR, F.lit(True))
-            rows = rows.withColumn(_IS_MONITOR, F.lit(False)).select(monitor.columns).union(monitor)
         # MLlib cuts the growing lineage of its residuals only if it has a checkpoint folder.
         shared_folder(train.sparkSession)
         assembler = VectorAssembler(inputCols=training.bins, outputCol=_VECTOR)
-        trees = regressor.fit(assembler.transform(rows))
+        training.groups.persist()
+        try:
+            trees = self._grow(training, assembler)
+        finally:
+            training.groups.unpersist()
         return DemandModel(PipelineModel([binner(self.features), assembler, trees]))
 
+    def _grow(self, training: TrainingSet, assembler: VectorAssembler) -> GBTRegressionModel:
+        regressor = self._regressor(training.n_rows)
+        if self.min_gain is None:
+            return regressor.fit(assembler.transform(training.groups))
+        # By chance alone, each leaf removes about one row's share of the error.
+        chance_gain = 2**self.max_depth / training.n_rows
+        regressor.setParams(
+            validationIndicatorCol=_IS_MONITOR, validationTol=self.min_gain + chance_gain
+        )
+        # MLlib measures the gain on rows that it doesn't fit, so those are a second copy.
+        monitored = training.with_variance().withColumn(_IS_MONITOR, F.lit(True))
+        fitted = training.groups.withColumn(_IS_MONITOR, F.lit(False)).select(monitored.columns)
+        return regressor.fit(assembler.transform(fitted.union(monitored)))
+
     def _regressor(self, n_rows: int) -> GBTRegressor:
         # MLlib takes the smallest leaf as a share of all weight, which must be under a half.
         leaf_share = min((self.min_rows_per_leaf - 0.5) / n_rows, 0.499)

@@ -108,7 +108,8 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest with a model for each large category, with accuracy reported per category."""
     products = clean_products(Inputs(spark, data_dir).products)
-    split = time_split(model_rows(join_products(_weekly(spark, data_dir), products, ["category"])))
+    weekly = join_products(_weekly(spark, data_dir), products, ["category"])
+    split = time_split(model_rows(weekly, cluster_by="category"))
     predictions = backtest.category_backtest(split, Boosting())
     return publish_backtest(predictions, scratch_folder(spark), by=["category"])
 

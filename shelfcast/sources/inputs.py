@@ -19,10 +19,15 @@ from shelfcast.sources.text_files import (
 
 
 class Inputs:
-    """A folder that holds tables as `<name>.parquet` or `<name>.csv`, each a file or a folder."""
+    """A folder that holds tables as `<name>.parquet` or `<name>.csv`, each a file or a folder.
+
+    Tables come under their declared schemas, and further columns pass through. An extract without
+    the loader's columns is taken to have arrived in file order, on the day its file was written.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._scans: dict[str, tuple[Folder, DataFrame]] = {}
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -57,15 +62,22 @@ class Inputs:
 
     @cached_property
     def extracts(self) -> Extracts:
-        """All four extracts. Every one has its columns checked before any rows are read."""
-        sources = [(self._locate(table), table) for table in EXTRACT_TABLES]
-        scans = [(scan(source), source, table) for source, table in sources]
-        for rows, _, table in scans:
-            table.require_columns(rows)
-        return Extracts(*(_as_declared(*scanned) for scanned in scans))
+        """All four extracts, none of which is read unless all are in order."""
+        self.check(*EXTRACT_TABLES)
+        return Extracts(self.sales, self.products, self.calendar, self.stock)
+
+    def check(self, *tables: Table) -> None:
+        """Stop unless each table is there with its required columns. No rows are read."""
+        for table in tables:
+            if table.name not in self._scans:
+                source = self._locate(table)
+                rows = scan(source)
+                table.require_columns(rows)
+                self._scans[table.name] = source, rows
 
     def _read(self, table: Table) -> DataFrame:
-        return read_table(self._locate(table), table)
+        self.check(table)
+        return _as_declared(table, *self._scans[table.name])
 
     def _locate(self, table: Table) -> Folder:
         for name in (table.name, *table.other_names):
@@ -82,18 +94,7 @@ def scan(source: Folder) -> DataFrame:
     return scan_csv(source) if _is_csv(source) else read_parquet(source)
 
 
-def read_table(source: Folder, table: Table) -> DataFrame:
-    """Read a table under its declared schema. Further columns pass through.
-
-    An extract without the loader's columns is taken to have arrived in file order, on the day
-    its file was written.
-    """
-    rows = scan(source)
-    table.require_columns(rows)
-    return _as_declared(rows, source, table)
-
-
-def _as_declared(rows: DataFrame, source: Folder, table: Table) -> DataFrame:
+def _as_declared(table: Table, source: Folder, rows: DataFrame) -> DataFrame:
     if table.is_extract and LOADED_ON not in rows.columns:
         rows = rows.withColumn(LOADED_ON, F.to_date("_metadata.file_modification_time"))
     rows = type_csv_columns(rows, table) if _is_csv(source) else table.conform(rows)

@@ -11,6 +11,9 @@ from shelfcast.sources.schemas import DELIVERED_LINES, FEEDS, Table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.sinks import CSV_DIALECT
 
+# Left alone, a file stream skips files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _SPLIT = "_split"
 
 
@@ -62,7 +65,7 @@ def read_dropped_lines(drop: Folder) -> DataFrame:
 
 def stream_dropped_lines(drop: Folder) -> DataFrame:
     """The lines of files as they appear. Pass each micro-batch through `number_lines`."""
-    return _scan_lines(drop.spark.readStream, drop)
+    return _scan_lines(drop.spark.readStream.options(**FILES_OF_ANY_AGE), drop)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

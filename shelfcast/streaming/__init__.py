@@ -3,4 +3,7 @@
 No row is ever too late here: a correction may come months after its day. So the jobs set no
 watermark, and keep their state as small as that allows. Each can be stopped and started again on
 the same output folder without losing or doubling rows.
+
+Rows must land in the order of `ingest_seq`, as the loader hands them over, though a batch may be
+cut anywhere. The quality counters, the stock position and the CSV intake take any order.
 """

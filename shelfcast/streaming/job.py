@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.stored_tables import AppendLog, KeyedTable
+from shelfcast.sources.text_files import FILES_OF_ANY_AGE
 
 # State that never expires outgrows the heap, so it goes to RocksDB unless the session says
 # otherwise. With a change log, a batch uploads only what it changed.
@@ -59,8 +60,8 @@ def upserting_job(updates: DataFrame, keys: list[str], output: Folder) -> Stream
 
 def landing_stream(landing: Folder, schema: StructType | str) -> DataFrame:
     """The rows of Parquet files as they appear anywhere below `landing`."""
-    reader = landing.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return reader.parquet(landing.path)
+    reader = landing.spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE)
+    return reader.parquet(landing.path, recursiveFileLookup=True)
 
 
 @contextmanager

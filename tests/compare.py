@@ -1,5 +1,8 @@
 """Holding Spark results against SQL that DuckDB runs on the same files."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,6 +34,13 @@ def expected_frame(name: str, data_dir: str) -> pd.DataFrame:
     return expected_table(name, data_dir).to_pandas()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, without the numbers that Spark gives to columns."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal names, types and rows, in any order. Doubles may differ in the last digits."""
     left, right = _in_order(actual), _in_order(expected)
