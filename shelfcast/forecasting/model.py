@@ -21,7 +21,7 @@ from shelfcast.forecasting.training_set import (
 from shelfcast.functions.numbers import floor_at
 from shelfcast.operators.features import FEATURES, TARGET
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import shared_folder
+from shelfcast.sources.scratch import scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +109,7 @@ class Boosting:
     """How to fit gradient-boosted trees on squared error.
 
     Every level of every tree is a pass over the data, and MLlib gives its first tree full weight,
-    so later trees soon only fit noise. Boosting ends before `max_trees` at the first tree that
+    so later trees soon add little. Boosting ends before `max_trees` at the first tree that
     removes less than `min_gain` of the remaining error, beyond what chance would. With
     `min_gain=None`, all trees are grown.
     """
@@ -124,18 +124,16 @@ class Boosting:
 
     def fit(self, train: DataFrame) -> DemandModel:
         """Fit on every row of `train`. Without any, fall back on repeating last week."""
-        training = condense(train, self.features)
-        if training.n_rows == 0:
-            log.warning("no rows to learn from; the model repeats last week")
-            return linear_rule({"lag_1": 1.0})
         # MLlib cuts the growing lineage of its residuals only if it has a checkpoint folder.
         shared_folder(train.sparkSession)
-        assembler = VectorAssembler(inputCols=training.bins, outputCol=_VECTOR)
-        training.groups.persist()
-        try:
+        with scratch_scope() as cleanup:
+            training = condense(train, self.features)
+            if training.n_rows == 0:
+                log.warning("no rows to learn from; the model repeats last week")
+                return linear_rule({"lag_1": 1.0})
+            cleanup.callback(training.groups.persist().unpersist)
+            assembler = VectorAssembler(inputCols=training.bins, outputCol=_VECTOR)
             trees = self._grow(training, assembler)
-        finally:
-            training.groups.unpersist()
         return DemandModel(PipelineModel([binner(self.features), assembler, trees]))
 
     def _grow(self, training: TrainingSet, assembler: VectorAssembler) -> GBTRegressionModel:

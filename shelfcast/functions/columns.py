@@ -1,8 +1,8 @@
-"""Handling several named expressions at once."""
+"""Handling several expressions at once."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,9 @@ def sums(names: Iterable[str]) -> list[Column]:
 def record(**fields: Column | str | float) -> Column:
     """A struct of columns and constants. Text is a constant here, not a column's name."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def explode_present(rows: DataFrame, findings: Sequence[Column], name: str) -> DataFrame:
+    """Repeat each row once for each of `findings` that isn't null."""
+    with_any = rows.where(F.coalesce(*findings).isNotNull())
+    return with_any.withColumn(name, F.explode(F.array(*findings))).where(F.isnotnull(name))

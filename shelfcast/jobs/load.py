@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
+from shelfcast.functions.dates import date_constant
 from shelfcast.operators.changes import DELETED, diff
 from shelfcast.operators.cleaning import (
     STOCK_QUANTITIES,
@@ -62,7 +63,7 @@ def sales_table(raw_sales: DataFrame, output: Folder) -> KeyedTable:
     """The stored first version of every SKU day, started from `raw_sales` if there is none yet."""
     table = KeyedTable(output / SALES.name, SKU_DAY)
     if not table.exists():
-        first = first_arrivals(raw_sales, SALES)
+        first = first_arrivals(raw_sales, SALES).sortWithinPartitions("date")
         table.replace(first.select(*SALES.columns, F.lit("stored").alias("origin")))
     return table
 
@@ -70,7 +71,7 @@ def sales_table(raw_sales: DataFrame, output: Folder) -> KeyedTable:
 def merge_sales(table: KeyedTable, loaded: DataFrame) -> None:
     """Add each new SKU day's first line. Days that are already stored stay as they are."""
     first = dedup_keep_first(loaded, SKU_DAY, "line_id")
-    new = first.join(on_dates_of(table.read(), loaded), list(SKU_DAY), "left_anti")
+    new = first.join(_within_reach(table, loaded), list(SKU_DAY), "left_anti")
     table.upsert(new.select(*SALES.columns, F.lit("file").alias("origin")))
 
 
@@ -78,7 +79,7 @@ def stock_table(raw_stock: DataFrame, output: Folder) -> KeyedTable:
     """The stored, cleaned stock counts, started from `raw_stock` if there are none yet."""
     table = KeyedTable(output / STOCK.name, SKU_DAY)
     if not table.exists():
-        table.replace(clean_stock(raw_stock).select(*STOCK.columns))
+        table.replace(clean_stock(raw_stock).select(*STOCK.columns).sortWithinPartitions("date"))
     return table
 
 
@@ -86,7 +87,13 @@ def upsert_stock(table: KeyedTable, loaded: DataFrame) -> DataFrame:
     """Store each count's last line, floored. Returns the keys that changed, and how."""
     last = dedup_keep_last(loaded, SKU_DAY, "line_id").select(*STOCK.columns)
     counts = clip_negatives(last, STOCK_QUANTITIES)
-    differences = diff(on_dates_of(table.read(), loaded), counts, SKU_DAY)
+    differences = diff(_within_reach(table, loaded), counts, SKU_DAY)
     changes = materialize(differences.where(F.col("change_kind") != DELETED))
     table.apply(changes)
     return changes.select(*SKU_DAY, "change_kind")
+
+
+def _within_reach(table: KeyedTable, loaded: DataFrame) -> DataFrame:
+    """The stored rows of a delivery's dates. Files are in date order, so history is skipped."""
+    first, last = map(date_constant, loaded.agg(F.min("date"), F.max("date")).first())
+    return on_dates_of(table.read().where(F.col("date").between(first, last)), loaded)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import explode_present
 from shelfcast.functions.numbers import holds
 from shelfcast.operators.cleaning import keyed_rows
 from shelfcast.operators.enrichment import join_by_date
@@ -53,13 +54,10 @@ def sales_integrity_checks(
         "calendar_gap": ~outside & F.isnull("is_listed"),
         "no_stock_yet": ~holds(F.col("first_count") <= day),
     }
-    found = F.array(*(F.when(applies, problem) for problem, applies in problems.items()))
+    found = [F.when(applies, problem) for problem, applies in problems.items()]
+    by_sku = sales.join(known, "sku_id", "left").join(first_counts, "sku_id", "left")
     return (
-        join_by_date(sales, listed)
-        .join(known, "sku_id", "left")
-        .join(first_counts, "sku_id", "left")
-        .select("sku_id", "date", F.explode(found).alias("problem"))
-        .where(F.isnotnull("problem"))
+        explode_present(join_by_date(by_sku, listed), found, "problem")
         .groupBy("sku_id", "problem")
         .agg(
             F.count("*").alias("n_rows"),

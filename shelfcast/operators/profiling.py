@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import record
@@ -96,16 +96,15 @@ def _estimate_distinct(column: str) -> Column:
 def flooding_skus(raw_sales: DataFrame, share: float = 0.01) -> DataFrame:
     """SKU codes that hold more than `share` of all sales rows.
 
-    A frequent-items summary names at most `2 / share` candidates and misses no such code. Only
-    the candidates are then counted, so no shuffle grows with the number of SKUs.
+    A frequent-items summary names at most `2 / share` candidates and misses no such code. They
+    are then counted, and all other codes as one, so no shuffle grows with the number of SKUs.
     """
     sku = F.col("sku_id")
     codes = raw_sales.where(sku.isNotNull()).select(sku)
     (candidates,) = codes.freqItems(["sku_id"], share / 2).first()
-    return (
-        codes.where(sku.isin(candidates))
-        .groupBy(sku)
-        .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", codes.agg(F.count("*")).scalar())
-        .where(F.col("approx_rows") > share * F.col("total_rows"))
-    )
+    counts = codes.groupBy(F.when(sku.isin(candidates), sku).alias("sku_id")).count()
+    return counts.select(
+        sku,
+        F.col("count").alias("approx_rows"),
+        F.sum("count").over(Window.partitionBy()).alias("total_rows"),
+    ).where(sku.isNotNull() & (F.col("approx_rows") > share * F.col("total_rows")))

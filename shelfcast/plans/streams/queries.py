@@ -1,85 +1,90 @@
 """Each streaming job's final table, after the stored rows are played through it in batches."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.forecasting.holdout import model_rows
+from shelfcast.concurrency import run_together
 from shelfcast.forecasting.model import Boosting, load_model
 from shelfcast.jobs.forecast import MODEL
 from shelfcast.operators.cleaning import clean_products
+from shelfcast.operators.features import build_features, drop_warmup
 from shelfcast.operators.risk import horizon_demand
 from shelfcast.operators.weekly import weekly_demand_from_raw
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import scratch_folder, scratch_scope
 from shelfcast.streaming import intake, next_week, sales, stock
+from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.replay import Replay, play
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for every dropped file: its lines loaded, quarantined and skipped."""
-    replay = Replay.in_whole_files(Inputs(spark, data_dir).delivered_lines)
-    return play(intake.csv_intake(replay.stream, scratch_folder(spark)), replay)
+    lines = Inputs(spark, data_dir).delivered_lines
+    return _played(intake.csv_intake, lines, cut=Replay.in_whole_files)
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales feed per delivery day: volume, missing and negative values, and late rows."""
-    replay = Replay.in_arrival_order(Inputs(spark, data_dir).sales)
-    return play(sales.quality_counters(replay.stream, scratch_folder(spark)), replay)
+    return _played(sales.quality_counters, Inputs(spark, data_dir).sales)
 
 
 def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of every SKU day, with its category and calendar day."""
     inputs = Inputs(spark, data_dir)
-    replay, products = Replay.in_arrival_order(inputs.sales), clean_products(inputs.products)
-    job = sales.deduplicated_sales(replay.stream, products, inputs.calendar, scratch_folder(spark))
-    return play(job, replay)
+    products = clean_products(inputs.products)
+    job = partial(sales.deduplicated_sales, products=products, calendar=inputs.calendar)
+    return _played(job, inputs.sales)
 
 
 def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly units per SKU, each day counted once and late days included."""
-    replay = Replay.in_arrival_order(Inputs(spark, data_dir).sales)
-    return play(sales.weekly_demand(replay.stream, scratch_folder(spark)), replay)
+    return _played(sales.weekly_demand, Inputs(spark, data_dir).sales)
 
 
 def stream_plan_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned week's error against the sales that have come in."""
     inputs = Inputs(spark, data_dir)
-    replay = Replay.in_arrival_order(inputs.sales)
-    job = sales.plan_tracking(replay.stream, inputs.plan_archive, scratch_folder(spark))
-    return play(job, replay)
+    return _played(partial(sales.plan_tracking, archive=inputs.plan_archive), inputs.sales)
 
 
 def stream_next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's model features for the week after its last."""
-    replay = Replay.in_arrival_order(Inputs(spark, data_dir).sales)
-    return play(next_week.next_week_features(replay.stream, scratch_folder(spark)), replay)
+    return _played(next_week.next_week_features, Inputs(spark, data_dir).sales)
 
 
 def stream_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's next-week forecast, by a production model saved before the stream starts."""
-    raw_sales, output = Inputs(spark, data_dir).sales, scratch_folder(spark)
-    Boosting().fit(model_rows(weekly_demand_from_raw(raw_sales))).save(output / MODEL)
-    replay = Replay.in_arrival_order(raw_sales)
-    job = next_week.next_week_forecast(replay.stream, load_model(output / MODEL), output)
-    return play(job, replay)
+    raw_sales, saved = Inputs(spark, data_dir).sales, scratch_folder(spark) / MODEL
+    Boosting().fit(drop_warmup(build_features(weekly_demand_from_raw(raw_sales)))).save(saved)
+    return _played(partial(next_week.next_week_forecast, model=load_model(saved)), raw_sales)
 
 
 def stream_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's newest stock count, floored at 0."""
-    replay = Replay.in_arrival_order(Inputs(spark, data_dir).stock)
-    return play(stock.stock_position(replay.stream, scratch_folder(spark)), replay)
+    return _played(stock.stock_position, Inputs(spark, data_dir).stock)
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock count that changed its SKU's recommended action when it arrived."""
     inputs = Inputs(spark, data_dir)
-    replay = Replay.in_arrival_order(inputs.stock)
-    job = stock.risk_alerts(replay.stream, horizon_demand(inputs.plan), scratch_folder(spark))
-    return play(job, replay)
+    return _played(partial(stock.risk_alerts, demand=horizon_demand(inputs.plan)), inputs.stock)
 
 
 def stream_weeks_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week, how long each SKU's stock would last, from the sales and stock streams."""
     inputs = Inputs(spark, data_dir)
-    sold, counted = Replay.in_arrival_order(inputs.sales), Replay.in_arrival_order(inputs.stock)
-    job = stock.weeks_of_cover(sold.stream, counted.stream, scratch_folder(spark))
-    return play(job, sold, counted)
+    return _played(stock.weeks_of_cover, inputs.sales, inputs.stock)
+
+
+def _played(
+    job: Callable[..., StreamJob],
+    *tables: DataFrame,
+    cut: Callable[[DataFrame], Replay] = Replay.in_arrival_order,
+) -> DataFrame:
+    spark = tables[0].sparkSession
+    output = scratch_folder(spark)
+    with scratch_scope():
+        replays = run_together(spark, [partial(cut, rows) for rows in tables])
+        return play(job(*(replay.stream for replay in replays), output=output), *replays)

@@ -43,17 +43,18 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ExitStack]:
     """Give back the scratch space made inside the block. Its results must be used up by then."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield scope
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that several steps read.
 
     Parquet rather than a row checkpoint lets those steps skip columns and row groups, and gives
-    the optimizer a true size to choose joins by.
+    the optimizer a true size to choose joins by. Pass `spark` to take a micro-batch out of its
+    stream's session, which may have adaptive execution turned off.
     """
-    return write_parquet(rows, scratch_folder(rows.sparkSession) / "rows")
+    return write_parquet(rows, scratch_folder(spark or rows.sparkSession) / "rows")

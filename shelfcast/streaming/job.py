@@ -1,8 +1,9 @@
 """What all streaming jobs share: a checkpoint, a batch handler and a table to show for it."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_settings_lock = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -67,11 +70,9 @@ def landing_stream(landing: Folder, schema: StructType | str) -> DataFrame:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for the moment. A starting query takes its own copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+    with _settings_lock, ExitStack() as undo:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                undo.callback(spark.conf.unset, name)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.model import DemandModel
+from shelfcast.functions.columns import named
 from shelfcast.functions.dates import shift_weeks, weeks_between
 from shelfcast.operators.features import (
     FEATURES,
@@ -17,6 +18,7 @@ from shelfcast.operators.features import (
 from shelfcast.operators.weekly import whole_sku
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import SKU_DAY
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored_tables import KeyedTable
 from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.sales import counted_weeks
@@ -42,8 +44,13 @@ def _next_week_job(
     recent = KeyedTable(output / "recent_weeks", ["sku_id"])
     table = KeyedTable(output / "table", ["sku_id"])
 
-    def on_batch(weeks: DataFrame, _: int) -> None:
-        changed = recent.upsert(_latest_weeks(weeks, recent.read() if recent.exists() else None))
+    def on_batch(batch: DataFrame, _: int) -> None:
+        restated = materialize(batch.select(*SKU_DAY, "weekly_units"), output.spark)
+        weeks = restated.withColumns({"first_week": F.col("date"), "is_new": F.lit(True)})
+        if recent.exists():
+            known = recent.read().join(restated, "sku_id", "left_semi")
+            weeks = weeks.unionByName(_remembered_weeks(known))
+        changed = recent.upsert(_latest_weeks(weeks))
         ready = changed.where(weeks_between("first_week", "date") >= HISTORY_WEEKS)
         features = ready.withColumns(week_features(previous_weeks(), "date"))
         table.upsert(finish(features.select(*SKU_DAY, *FEATURES)))
@@ -51,36 +58,33 @@ def _next_week_job(
     return StreamJob(counted_weeks(sales), on_batch, output, table)
 
 
-def _latest_weeks(restated: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Per SKU with a restated week: its first week, its coming week, and the four before that.
+def _latest_weeks(weeks: DataFrame) -> DataFrame:
+    """Per SKU: its first week, its coming week, and the units of the four weeks before that.
 
     A series only ever grows, so weeks that have left those four are never needed again, and a
     batch costs one stored row per SKU rather than its history.
     """
-    weeks = restated.select(
-        *SKU_DAY, "weekly_units", F.col("date").alias("first_week"), F.lit(True).alias("is_new")
-    )
-    if known is not None:
-        remembered = known.select("*", F.posexplode(F.array(*previous_weeks()))).select(
-            "sku_id",
-            shift_weeks("date", -1 - F.col("pos")).alias("date"),
-            F.col("col").alias("weekly_units"),
-            "first_week",
-            F.lit(False).alias("is_new"),
-        )
-        weeks = weeks.unionByName(remembered)
     coming_week = shift_weeks(F.max("date").over(whole_sku()), 1)
-    units = [
-        F.max_by("weekly_units", F.when(F.col("weeks_back") == back, F.col("is_new"))).alias(name)
+    weeks_back = weeks_between("date", "coming_week")
+    units = {
+        name: F.max_by("weekly_units", F.when(weeks_back == back, F.col("is_new"))).cast("double")
         for back, name in enumerate(previous_week_names(), start=1)
-    ]
+    }
     return (
         weeks.withColumn("coming_week", coming_week)
-        .withColumn("weeks_back", weeks_between("date", "coming_week"))
-        .withColumn("weekly_units", F.col("weekly_units").cast("double"))
-        .groupBy("sku_id", F.col("coming_week").alias("date"))
-        .agg(F.min("first_week").alias("first_week"), F.max("is_new").alias("changed"), *units)
-        .where("changed")
-        .drop("changed")
+        .groupBy("sku_id", "coming_week")
+        .agg(F.min("first_week").alias("first_week"), *named(units))
+        .withColumnRenamed("coming_week", "date")
         .fillna(0.0, previous_week_names())
     )
+
+
+def _remembered_weeks(known: DataFrame) -> DataFrame:
+    """Rows of `_latest_weeks`, unfolded again so that restated weeks can take their place."""
+    return known.select("*", F.posexplode(F.array(*previous_weeks()))).select(
+        "sku_id",
+        shift_weeks("date", -1 - F.col("pos")).alias("date"),
+        F.col("col").alias("weekly_units"),
+        "first_week",
+        F.lit(False).alias("is_new"),
+    )

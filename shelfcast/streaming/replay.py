@@ -15,7 +15,10 @@ DELIVERIES = 3
 
 
 class Replay:
-    """A table cut into deliveries, and the `stream` in which they appear when released."""
+    """A table cut into deliveries, and the `stream` in which they appear when released.
+
+    A delivery is released by renaming its folder, which the shared file system must do atomically.
+    """
 
     def __init__(self, rows: DataFrame, delivery: Column):
         scratch = scratch_folder(rows.sparkSession)
