@@ -6,6 +6,7 @@ import pytest
 from shelfcast.session import build_session
 from shelfcast.sources.folders import Folder
 from tests import awkward_data
+from tests.compare import AS_IF_LARGE
 
 
 def pytest_addoption(parser):
@@ -66,6 +67,5 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Plan as for tables too large to broadcast or to fit one partition."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        set_conf(name, value)
