@@ -11,10 +11,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import shift_weeks, week_ending
+from shelfcast.functions.dates import week_ending
 from shelfcast.functions.numbers import flag
 from shelfcast.operators.enrichment import join_by_date
-from shelfcast.operators.weekly import sku_timeline
+from shelfcast.operators.weekly import fill_missing_weeks, sku_timeline, weekly_totals
 from shelfcast.sources.schemas import SKU_DAY
 
 TARGET = "weekly_units"
@@ -92,25 +92,21 @@ def is_warmed_up() -> Column:
     return F.isnotnull(f"lag_{HISTORY_WEEKS}")
 
 
-def add_promotion_features(features: DataFrame, daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the `PROMOTION_FEATURES`.
+def weekly_demand_with_promotions(daily: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The gap-free weekly series of cleaned sales, with the `PROMOTION_FEATURES`.
 
     Campaigns and holidays are planned, so those of the predicted week count. A SKU's promotion
     shows only in its sales, so only that of the week before does.
     """
-    week = week_ending("date")
-    planned = calendar.groupBy(week.alias("date")).agg(
+    planned = calendar.groupBy(week_ending("date").alias("date")).agg(
         F.count("promo_event").cast("int").alias("event_days"),
         F.count_if(F.col("is_holiday") == 1).cast("int").alias("holiday_days"),
     )
-    promoted = (
-        daily.where(F.col("promo_flag") == 1)
-        .groupBy("sku_id", shift_weeks(week, 1).alias("date"))
-        .agg(F.lit(True).alias("promo_last_week"))
-    )
+    promoted = F.max(flag(F.col("promo_flag") == 1)).alias("promoted")
+    weeks = fill_missing_weeks(weekly_totals(daily, promoted))
     return (
-        join_by_date(features.join(promoted, list(SKU_DAY), "left"), planned)
+        join_by_date(weeks, planned)
         .fillna({"event_days": 0, "holiday_days": 0})
-        .withColumn("promo_last_week", flag(F.col("promo_last_week")))
-        .select(*features.columns, *PROMOTION_FEATURES)
+        .withColumn("promo_last_week", F.lag("promoted", 1, 0).over(sku_timeline()))
+        .select(*SKU_DAY, TARGET, *PROMOTION_FEATURES)
     )

@@ -25,25 +25,23 @@ def sku_timeline() -> WindowSpec:
     return whole_sku().orderBy("date")
 
 
-def weekly_totals(daily: DataFrame) -> DataFrame:
+def weekly_totals(daily: DataFrame, *further: Column) -> DataFrame:
     """Sum cleaned daily sales per SKU and week. Weeks without rows don't appear."""
     week = week_ending("date").alias("date")
-    return daily.groupBy("sku_id", week).agg(F.sum("units_sold").alias("weekly_units"))
+    return daily.groupBy("sku_id", week).agg(F.sum("units_sold").alias("weekly_units"), *further)
 
 
 def fill_missing_weeks(totals: DataFrame) -> DataFrame:
-    """Add a zero for every empty week between a SKU's own first and last week."""
+    """Add a row of zeros for every empty week between a SKU's own first and last week."""
     until = F.coalesce(shift_weeks(F.lead("date").over(sku_timeline()), -1), F.col("date"))
+    figures = [
+        F.when(F.col("week") == F.col("date"), F.col(name)).otherwise(0).alias(name)
+        for name in totals.drop(*SKU_DAY).columns
+    ]
     return (
         totals.withColumn("until", until)
         .withColumn("week", F.explode(week_range("date", "until")))
-        .select(
-            "sku_id",
-            F.col("week").alias("date"),
-            F.when(F.col("week") == F.col("date"), F.col("weekly_units"))
-            .otherwise(0)
-            .alias("weekly_units"),
-        )
+        .select("sku_id", F.col("week").alias("date"), *figures)
     )
 
 

@@ -14,12 +14,7 @@ from shelfcast.jobs.forecast import MODEL, publish_forecast
 from shelfcast.operators import features
 from shelfcast.operators.cleaning import clean_products, clean_sales
 from shelfcast.operators.enrichment import join_products
-from shelfcast.operators.weekly import (
-    last_weeks,
-    weekly_demand,
-    weekly_demand_from_raw,
-    weekly_totals_from_raw,
-)
+from shelfcast.operators.weekly import last_weeks, weekly_demand_from_raw, weekly_totals_from_raw
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import BACKTEST_REPORT, FEATURE_IMPORTANCE, SKU_DAY
 from shelfcast.sources.scratch import materialize, scratch_folder
@@ -117,8 +112,7 @@ def category_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def promo_feature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest of a model that also knows campaigns, holidays and last week's promotion."""
     inputs = Inputs(spark, data_dir)
-    daily = materialize(clean_sales(inputs.sales).select(*SKU_DAY, "units_sold", "promo_flag"))
-    weekly = features.add_promotion_features(weekly_demand(daily), daily, inputs.calendar)
+    weekly = features.weekly_demand_with_promotions(clean_sales(inputs.sales), inputs.calendar)
     split = time_split(model_rows(weekly))
     model = Boosting(features=features.FEATURES + features.PROMOTION_FEATURES).fit(split.train)
     predictions = backtest.holdout_predictions(split, model, shown=features.PROMOTION_FEATURES)

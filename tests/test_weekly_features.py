@@ -7,9 +7,9 @@ from shelfcast.operators.features import (
     FEATURES,
     HISTORY_FEATURES,
     PROMOTION_FEATURES,
-    add_promotion_features,
     build_features,
     drop_warmup,
+    weekly_demand_with_promotions,
 )
 from shelfcast.operators.weekly import weekly_demand, weekly_demand_from_raw
 from shelfcast.sources.inputs import Inputs
@@ -56,10 +56,11 @@ def test_equal_weeks_deviate_by_exactly_zero(spark):
 
 
 def test_promotion_features_use_this_weeks_calendar_but_last_weeks_sales(spark):
-    daily = frame(spark, "sku_id string, date date, promo_flag int", [("A", day(7), 1)])
+    sold = [("A", day(7), 5, 1), ("A", day(15), 5, 1)]
+    daily = frame(spark, "sku_id string, date date, units_sold bigint, promo_flag int", sold)
     days = [(day(1), 1, "Sale"), (day(7), None, "Sale"), (day(8), 1, None)]
     calendar = frame(spark, "date date, is_holiday int, promo_event string", days)
-    weeks = add_promotion_features(weekly_series(spark, {"A": [1, 1, 1]}), daily, calendar)
+    weeks = weekly_demand_with_promotions(daily, calendar)
     assert listed(weeks, "date", *PROMOTION_FEATURES) == [
         (sunday(1), 2, 1, 0),
         (sunday(2), 0, 1, 1),
