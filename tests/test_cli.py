@@ -1,4 +1,5 @@
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,14 @@ from shelfcast.cli import main
 from shelfcast.jobs import stages
 from shelfcast.jobs.plan import PLANNING_VIEW, current_view
 from shelfcast.jobs.refresh import STORED_WEEKLY_DEMAND, WeeklyDemandTable
+from shelfcast.jobs.score import RISK_HISTORY
 from shelfcast.plans.catalog import all_queries
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import CALENDAR, PRODUCTS, SALES, SKU_DAY, STOCK
 from shelfcast.sources.sinks import read_parquet
 from shelfcast.sources.stored_tables import KeyedTable
-from tests.rows import day, listed
+from tests.compare import assert_same_rows, expected_table
+from tests.rows import day, listed, sunday
 
 
 def write_csv(path: Path, table, lines) -> None:
@@ -79,6 +82,23 @@ def test_stored_tables_are_rebuilt_and_refreshed(folders, output):
     assert WeeklyDemandTable(output / STORED_WEEKLY_DEMAND).read().count() == 80
 
 
+def test_one_issue_date_can_be_backfilled(awkward_dir, output):
+    folders = ["--input", awkward_dir, "--output", output.path]
+    assert main(["history", *folders, "--issued-on", str(sunday(9))]) == 0
+    written = Path(output.path).glob(f"{RISK_HISTORY}/*/issued_on=*")
+    assert [partition.name for partition in written] == [f"issued_on={sunday(9)}"]
+
+
+def test_a_stream_catches_up_with_its_landing_folder(awkward_dir, tmp_path, output):
+    landed = tmp_path / "landing" / STOCK.name
+    landed.mkdir(parents=True)
+    shutil.copy(Path(awkward_dir) / f"{STOCK.name}.parquet", landed)
+    folders = ["--input", awkward_dir, "--landing", str(landed.parent), "--output", output.path]
+    assert main(["stream", "stock_position", *folders]) == 0
+    table = KeyedTable(output / "streams" / "stock_position" / "table", ["sku_id"])
+    assert_same_rows(table.read(), expected_table("stream_stock_position", awkward_dir))
+
+
 def test_a_query_can_be_written_out(shop, tmp_path):
     target = tmp_path / "labels.csv"
     assert main(["query", "category_label_map", "--input", str(shop), "--to", str(target)]) == 0
