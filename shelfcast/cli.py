@@ -71,9 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("load", _load, "input", "output")
 
     refresh = add("refresh", _refresh, "input", "output")
-    refresh.add_argument(
-        "--after", type=datetime.date.fromisoformat, help="last delivery day already taken in"
-    )
+    refresh.add_argument("--rebuild", action="store_true", help="start again from all rows")
 
     history = add("history", _history, "input", "output")
     history.add_argument("--issued-on", type=datetime.date.fromisoformat, action="append")
@@ -142,9 +140,9 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Update the stored weekly and analysis-ready tables, or without --after rebuild them."""
+    """Update the stored weekly and analysis-ready tables with the latest deliveries."""
     raw = Inputs(spark, options.input).extracts
-    refresh_tables(raw, Folder(spark, options.output), options.after)
+    refresh_tables(raw, Folder(spark, options.output), options.rebuild)
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:

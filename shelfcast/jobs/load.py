@@ -16,7 +16,7 @@ from shelfcast.operators.cleaning import (
 )
 from shelfcast.operators.dedup import dedup_keep_first, dedup_keep_last
 from shelfcast.operators.enrichment import on_dates_of
-from shelfcast.operators.intake import accepted_rows, judge_lines, rejected_lines
+from shelfcast.operators.intake import accepted_rows, screen_lines, rejected_lines
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import FEEDS, SALES, SKU_DAY, STOCK
@@ -40,13 +40,13 @@ def load_and_merge(inputs: Inputs, output: Folder) -> None:
 
 def load_feed(lines: DataFrame, feed: str, output: Folder) -> DataFrame:
     """Publish one feed's readable lines as a typed table, and the others as its quarantine."""
-    judged = judge_lines(lines, [feed])
+    screened = screen_lines(lines, [feed])
     with VersionedFolder(output / f"loaded_{feed}").publish("delivery") as run:
         accepted, _ = run_together(
             output.spark,
             [
-                lambda: write_parquet(accepted_rows(judged, feed), run / ACCEPTED),
-                lambda: write_parquet(rejected_lines(judged), run / QUARANTINE),
+                lambda: write_parquet(accepted_rows(screened, feed), run / ACCEPTED),
+                lambda: write_parquet(rejected_lines(screened), run / QUARANTINE),
             ],
         )
     log.info("loaded the %s files into %s", feed, run.path)
@@ -56,14 +56,14 @@ def load_feed(lines: DataFrame, feed: str, output: Folder) -> DataFrame:
 def publish_quarantine(lines: DataFrame, output: Folder) -> DataFrame:
     """Publish the rejected lines of all feeds as one table."""
     with VersionedFolder(output / QUARANTINE).publish("delivery") as run:
-        return write_parquet(rejected_lines(judge_lines(lines)), run)
+        return write_parquet(rejected_lines(screen_lines(lines)), run)
 
 
 def sales_table(raw_sales: DataFrame, output: Folder) -> KeyedTable:
     """The stored first version of every SKU day, started from `raw_sales` if there is none yet."""
-    table = KeyedTable(output / SALES.name, SKU_DAY)
+    table = KeyedTable(output / SALES.name, SKU_DAY, sort_by="date")
     if not table.exists():
-        first = first_arrivals(raw_sales, SALES).sortWithinPartitions("date")
+        first = first_arrivals(raw_sales, SALES)
         table.replace(first.select(*SALES.columns, F.lit("stored").alias("origin")))
     return table
 
@@ -77,9 +77,9 @@ def merge_sales(table: KeyedTable, loaded: DataFrame) -> None:
 
 def stock_table(raw_stock: DataFrame, output: Folder) -> KeyedTable:
     """The stored, cleaned stock counts, started from `raw_stock` if there are none yet."""
-    table = KeyedTable(output / STOCK.name, SKU_DAY)
+    table = KeyedTable(output / STOCK.name, SKU_DAY, sort_by="date")
     if not table.exists():
-        table.replace(clean_stock(raw_stock).select(*STOCK.columns).sortWithinPartitions("date"))
+        table.replace(clean_stock(raw_stock).select(*STOCK.columns))
     return table
 
 

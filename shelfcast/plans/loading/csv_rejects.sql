@@ -1,4 +1,4 @@
--- uses: judged_lines
-SELECT line_id, file_name, line_text, verdict AS reason
-FROM judged_lines
-WHERE verdict NOT IN ('header', 'empty', 'accepted')
+-- uses: screened_lines
+SELECT line_id, file_name, line_text, outcome AS reason
+FROM screened_lines
+WHERE outcome NOT IN ('header', 'empty', 'accepted')

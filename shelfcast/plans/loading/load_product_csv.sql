@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: screened_lines
 SELECT line_id,
        cells['sku_id'] AS sku_id,
        cells['category'] AS category,
@@ -6,5 +6,5 @@ SELECT line_id,
        cells['launch_date']::DATE AS launch_date,
        cells['unit_cost']::DOUBLE AS unit_cost,
        cells['list_price']::DOUBLE AS list_price
-FROM judged_lines
-WHERE feed = 'products' AND verdict = 'accepted'
+FROM screened_lines
+WHERE feed = 'products' AND outcome = 'accepted'

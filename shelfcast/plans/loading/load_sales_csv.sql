@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: screened_lines
 SELECT line_id,
        cells['date']::DATE AS date,
        cells['sku_id'] AS sku_id,
@@ -6,5 +6,5 @@ SELECT line_id,
        cells['revenue']::DOUBLE AS revenue,
        cells['unit_price']::DOUBLE AS unit_price,
        cells['promo_flag']::INT AS promo_flag
-FROM judged_lines
-WHERE feed = 'sales' AND verdict = 'accepted'
+FROM screened_lines
+WHERE feed = 'sales' AND outcome = 'accepted'

@@ -1,4 +1,4 @@
--- Every line of the three feed folders with its verdict, and its required columns as a map.
+-- Every line of the three feed folders with its outcome, and its required columns as a map.
 WITH layout (feed, name, kind, is_key) AS (VALUES
     ('sales', 'date', 'date', true),
     ('sales', 'sku_id', 'text', true),
@@ -69,6 +69,6 @@ SELECT line_id, file_name, line_text, feed, header_ok, cells,
             WHEN is_unreadable THEN 'bad_value'
             WHEN lacks_key THEN 'null_key'
             ELSE 'accepted'
-       END AS verdict
+       END AS outcome
 FROM lines
 JOIN checks USING (line_id)

@@ -1,7 +1,7 @@
--- uses: judged_lines
+-- uses: screened_lines
 SELECT file_name, feed, header_ok,
-       count(*) FILTER (verdict = 'accepted') AS n_accepted,
-       count(*) FILTER (verdict NOT IN ('header', 'empty', 'accepted')) AS n_rejected,
-       count(*) FILTER (verdict = 'empty') AS n_empty
-FROM judged_lines
+       count(*) FILTER (outcome = 'accepted') AS n_accepted,
+       count(*) FILTER (outcome NOT IN ('header', 'empty', 'accepted')) AS n_rejected,
+       count(*) FILTER (outcome = 'empty') AS n_empty
+FROM screened_lines
 GROUP BY file_name, feed, header_ok

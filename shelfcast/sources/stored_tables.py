@@ -24,12 +24,20 @@ _REMOVED = "_removed"
 class KeyedTable:
     """A table with one row per non-null key, stored as a full copy and the changes since.
 
-    Every `compact_after` changes, a new full copy is written, which keeps reads cheap.
+    Every `compact_after` changes, a new full copy is written, which keeps reads cheap. Its files
+    are sorted by `sort_by`, so that a filter on that column skips most of them.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        sort_by: str | None = None,
+        compact_after: int = 16,
+    ):
         self._versions = VersionedFolder(folder)
         self._keys = list(keys)
+        self._sort_by = sort_by
         self._compact_after = compact_after
         self._schema: StructType | None = None
 
@@ -39,7 +47,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows.withColumn(_REMOVED, F.lit(False)), _FULL)
+        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
+        self._write(ordered.withColumn(_REMOVED, F.lit(False)), _FULL)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Put `rows` in place of those with their keys.

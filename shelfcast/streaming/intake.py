@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfcast.concurrency import run_together
-from shelfcast.operators.intake import accepted_rows, file_receipts, judge_lines, rejected_lines
+from shelfcast.operators.intake import accepted_rows, file_receipts, screen_lines, rejected_lines
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import FEEDS
 from shelfcast.sources.scratch import materialize
@@ -25,9 +25,9 @@ def csv_intake(lines: DataFrame, output: Folder) -> StreamJob:
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_lines(number_lines(batch)))
-        tables = {feed: accepted_rows(judged, feed, ["file_name", "line_id"]) for feed in FEEDS}
-        tables |= {QUARANTINE: rejected_lines(judged), RECEIPTS: file_receipts(judged)}
+        screened = materialize(screen_lines(number_lines(batch)))
+        tables = {feed: accepted_rows(screened, feed, ["file_name", "line_id"]) for feed in FEEDS}
+        tables |= {QUARANTINE: rejected_lines(screened), RECEIPTS: file_receipts(screened)}
         appends = [
             partial(AppendLog(output / name).append, rows, batch_id)
             for name, rows in tables.items()

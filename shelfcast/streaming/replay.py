@@ -1,8 +1,5 @@
 """Playing stored rows through a streaming job, to see what it would have made of them."""
 
-from collections.abc import Callable
-from itertools import zip_longest
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +19,12 @@ class Replay:
 
     def __init__(self, rows: DataFrame, delivery: Column):
         scratch = scratch_folder(rows.sparkSession)
-        self._held, self._landing = scratch / "held", scratch / "landing"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._held.path)
-        if not self._held.subfolders():
-            rows.write.parquet((self._held / "delivery=0").path)
+        held, self._landing = scratch / "held", scratch / "landing"
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(held.path)
+        if not held.subfolders():
+            # An empty table still gets one delivery, so that the job stores its empty result.
+            rows.write.parquet((held / "delivery=0").path)
+        self.waiting = sorted(held.subfolders(), key=lambda part: int(part.name.split("=")[1]))
         self._landing.create()
         self.stream = landing_stream(self._landing, rows.schema)
 
@@ -41,20 +40,19 @@ class Replay:
         """Deliveries of whole files, in no particular order."""
         return cls(lines, F.pmod(F.hash("file_name"), F.lit(deliveries)))
 
-    def releases(self) -> list[Callable[[], None]]:
-        """For each delivery in turn, a function that makes all its files appear at once."""
-        held = sorted(self._held.subfolders(), key=lambda part: int(part.name.split("=")[1]))
-        return [lambda part=part: part.move_to(self._landing / part.name) for part in held]
+    def release_next(self) -> None:
+        """Make all files of the first `waiting` delivery appear at once."""
+        delivery = self.waiting.pop(0)
+        delivery.move_to(self._landing / delivery.name)
 
 
 def play(job: StreamJob, *replays: Replay) -> DataFrame:
-    """Run `job` with one micro-batch per delivery, and return its final table."""
-    turns = zip_longest(*(replay.releases() for replay in replays))
+    """Run `job` with a micro-batch after each delivery, and return its final table."""
     query = job.start()
     try:
-        for turn in turns:
-            for release in filter(None, turn):
-                release()
+        while unfinished := [replay for replay in replays if replay.waiting]:
+            for replay in unfinished:
+                replay.release_next()
             query.processAllAvailable()
     finally:
         query.stop()

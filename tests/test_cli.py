@@ -76,10 +76,14 @@ def test_dropped_files_are_loaded_and_merged(shop, folders, output):
     assert listed(merged.where("units_sold = 9"), "date", "origin") == [(day(281), "file")]
 
 
-def test_stored_tables_are_rebuilt_and_refreshed(folders, output):
+def test_a_refresh_takes_in_what_came_since_the_last_one(shop, folders, output):
     assert main(["refresh", *folders]) == 0
-    assert main(["refresh", *folders, "--after", "2000-01-01"]) == 0
-    assert WeeklyDemandTable(output / STORED_WEEKLY_DEMAND).read().count() == 80
+    with open(shop / "sales_daily.csv", "a") as sales:
+        sales.write(f"{day(281)},tent,3,30,10,0\n")
+    assert main(["refresh", *folders]) == 0
+    weekly = WeeklyDemandTable(output / STORED_WEEKLY_DEMAND).read()
+    assert listed(weekly)[79:] == [("tent", sunday(40), 14), ("tent", sunday(41), 3)]
+    assert any("-changes/" in file for file in weekly.inputFiles())
 
 
 def test_one_issue_date_can_be_backfilled(awkward_dir, output):

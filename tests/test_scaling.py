@@ -10,7 +10,7 @@ from shelfcast.forecasting.holdout import model_rows
 from shelfcast.forecasting.model import linear_rule
 from shelfcast.forecasting.recursion import forecast_forward
 from shelfcast.operators.enrichment import analysis_ready
-from shelfcast.operators.intake import judge_lines
+from shelfcast.operators.intake import screen_lines
 from shelfcast.operators.running import with_rank
 from shelfcast.operators.salting import salted_join
 from shelfcast.operators.weekly import weekly_demand_from_raw
@@ -77,8 +77,8 @@ def test_a_salted_join_spreads_a_dominant_key(lopsided):
     assert_same_rows(joined, lopsided.join(lookup, "file_name"))
 
 
-def test_a_huge_file_is_judged_by_many_tasks(lopsided):
-    assert largest_share(judge_lines(lopsided.withColumn("line_text", F.lit("x")))) < 0.25
+def test_a_huge_file_is_screened_by_many_tasks(lopsided):
+    assert largest_share(screen_lines(lopsided.withColumn("line_text", F.lit("x")))) < 0.25
 
 
 def test_a_huge_group_is_ranked_by_many_tasks(lopsided, set_conf):

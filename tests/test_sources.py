@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.changes import diff
-from shelfcast.operators.intake import judge_lines
+from shelfcast.operators.intake import screen_lines
 from shelfcast.sources import sinks
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
@@ -75,7 +75,7 @@ def test_missing_columns_and_tables_are_named(spark, tmp_path):
         Inputs(spark, str(tmp_path)).products.collect()
 
 
-def test_dropped_files_are_judged_like_the_lines_table(spark, awkward_dir, tmp_path, set_conf):
+def test_dropped_files_are_screened_like_the_lines_table(spark, awkward_dir, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", "20000")
     table = Inputs(spark, awkward_dir).delivered_lines.where(F.col("file_name").contains("/"))
     for _, name, line in listed(table):
@@ -83,11 +83,11 @@ def test_dropped_files_are_judged_like_the_lines_table(spark, awkward_dir, tmp_p
         with open(tmp_path / name, "a", encoding="utf-8", newline="") as file:
             file.write(line + "\n")
 
-    def verdicts(lines):
-        judged = judge_lines(lines).orderBy("file_name", "line_id")
-        return judged.select("file_name", "verdict", "header_ok").collect()
+    def outcomes(lines):
+        screened = screen_lines(lines).orderBy("file_name", "line_id")
+        return screened.select("file_name", "outcome", "header_ok").collect()
 
-    assert verdicts(Inputs(spark, str(tmp_path)).delivered_lines) == verdicts(table)
+    assert outcomes(Inputs(spark, str(tmp_path)).delivered_lines) == outcomes(table)
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, output):
