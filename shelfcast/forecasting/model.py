@@ -118,7 +118,7 @@ class Boosting:
     max_depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
-    min_gain: float | None = 0.003
+    min_gain: float | None = 0.001
     min_rows_per_leaf: int = 20
     features: Sequence[str] = FEATURES
 

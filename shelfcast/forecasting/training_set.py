@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import total
-from shelfcast.operators.features import HISTORY_FEATURES, TARGET
+from shelfcast.operators.features import TARGET
 from shelfcast.sources.scratch import materialize
 
 BIN_PREFIX = "_bin_"
 WEIGHT = "_weight"
 MAX_BINS = 255
 
-# Quantities get bins about 9% wide, up to billions of units. Bins of equal frequency would put
-# all best sellers, which hold most of the error, into one.
-BINS_PER_DOUBLING = 8
+# Quantities are binned on a log scale, because bins of equal frequency would put all best sellers,
+# which hold most of the error, into one. The mean carries a SKU's level and gets bins 9% wide. The
+# others only adjust that level, and every further bin of theirs multiplies the combinations.
+BINS_PER_DOUBLING = {"roll_mean_4": 8, "lag_1": 4, "lag_2": 2, "lag_4": 1, "roll_std_4": 1}
 
 _MIN_TASK_ROWS = 30_000
 _MAX_TASK_ROWS = 2_000_000
@@ -32,12 +33,14 @@ _MAX_TASK_ROWS = 2_000_000
 
 def binner(features: Sequence[str]) -> SQLTransformer:
     """A pipeline stage that adds each feature's bin. Calendar fields and flags are their own."""
-    quantity_bin = f"least(floor(log2(1 + {{}}) * {BINS_PER_DOUBLING}), {MAX_BINS - 1})"
-    bins = [
-        f"{quantity_bin.format(name) if name in HISTORY_FEATURES else name} AS {BIN_PREFIX}{name}"
-        for name in features
-    ]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(bins)} FROM __THIS__")
+    bins = ", ".join(f"{_bin_of(name)} AS {BIN_PREFIX}{name}" for name in features)
+    return SQLTransformer(statement=f"SELECT *, {bins} FROM __THIS__")
+
+
+def _bin_of(feature: str) -> str:
+    if feature not in BINS_PER_DOUBLING:
+        return feature
+    return f"least(floor(log2(1 + {feature}) * {BINS_PER_DOUBLING[feature]}), {MAX_BINS - 1})"
 
 
 @dataclass(frozen=True)
