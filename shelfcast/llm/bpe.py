@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import let, struct_of
-from shelfcast.llm.joins import join_lookup, join_sparse, salted_join, split_by_keys
 from shelfcast.llm.text import row_key, text_or_empty
 from shelfcast.llm.vocabulary import Stitcher, load_vocabulary, starts_character
+from shelfcast.operators.joins import join_lookup, join_sparse, possibly_in, skewed_join
 from shelfcast.sources.scratch import materialize
 
 MIN_CHUNK_BYTES = 128
@@ -83,12 +83,12 @@ class BpeCodec:
             .where(F.col("uses") > 1)
             .select("digest", "first.*")
         )
-        possible, _ = split_by_keys(chunks, shared, "digest")
+        possible = possibly_in(chunks, shared, ["digest"])
         uses = materialize(
             join_lookup(possible, shared.select("digest"), "digest", spread="key").distinct()
         )
         reused = (
-            salted_join(uses, self._encode_shared(docs, shared), "digest", spread="key")
+            skewed_join(uses, self._encode_shared(docs, shared), "digest", spread="key")
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("reused"))
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import struct_of
-from shelfcast.llm.joins import join_lookup
+from shelfcast.operators.joins import join_lookup
 from shelfcast.sources.scratch import materialize
 
 

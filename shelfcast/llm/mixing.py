@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import struct_of
-from shelfcast.llm.joins import join_lookup
 from shelfcast.llm.text import WORD_CHARACTER, first_words, unpacked, word_count
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.running import sum_before, with_rank
 from shelfcast.sources.scratch import materialize
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import as_columns, let, struct_of
 from shelfcast.llm.binomial import upper_bound
-from shelfcast.llm.joins import join_lookup, join_sparse
 from shelfcast.llm.text import packed, row_key, text_or_empty, unpacked, worded_lines, words
+from shelfcast.operators.joins import join_lookup, join_sparse
 from shelfcast.sources.scratch import materialize
 
 MIN_WORDS = 50

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import struct_of
-from shelfcast.llm.joins import join_lookup, join_sparse
 from shelfcast.llm.spans import matches, replace_spans
 from shelfcast.llm.text import packed, row_key, text_or_empty, unpacked
+from shelfcast.operators.joins import join_lookup, join_sparse
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.sinks import write_parquet

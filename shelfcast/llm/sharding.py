@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import struct_of
-from shelfcast.llm.joins import join_lookup
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.running import with_rank
 from shelfcast.sources.scratch import materialize
 

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.joins import join_lookup, join_sparse
 from shelfcast.llm.text import packed, row_key, unpacked
+from shelfcast.operators.joins import join_lookup, join_sparse
 from shelfcast.sources.scratch import materialize
 
 HASH_SEED = 42

@@ -15,9 +15,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.joins import join_lookup, join_sparse, split_by_keys
 from shelfcast.llm.spans import merge_spans, replace_spans
 from shelfcast.llm.text import packed, row_key, text_or_empty, unpacked
+from shelfcast.operators.joins import join_lookup, join_sparse, possibly_in
 from shelfcast.sources.scratch import materialize
 
 # A stop before white space, an ideographic stop or a line break, with closing quotes and blanks.
@@ -84,7 +84,7 @@ def _with_removals(docs: DataFrame, min_sentences: int, min_words: int) -> DataF
         .where(F.col("first") < F.col("last"))
         .drop("last")
     )
-    possible, _ = split_by_keys(leading, firsts, "digest")
+    possible = possibly_in(leading, firsts, ["digest"])
     later = join_lookup(possible, firsts, "digest", spread="key").where(order > F.col("first"))
     covered = later.drop("first").unionByName(spans.where("again"))
     listed = covered.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

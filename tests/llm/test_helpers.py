@@ -7,12 +7,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import joins
 from shelfcast.llm.arrays import running
 from shelfcast.llm.binomial import upper_bound
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.spans import merge_spans, replace_spans
-from tests.compare import assert_same_rows
 from tests.rows import frame, listed
 
 
@@ -41,33 +39,6 @@ def test_the_binomial_bound_is_exact(spark):
         assert bound == 1 if k == n else ways / p.denominator**n == pytest.approx(0.01, rel=1e-7)
 
 
-def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(cluster):
-    key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key")
-    rows = cluster.range(30_000).select("id", key)
-    table = cluster.range(0, 30_000, 20).select(F.col("id").alias("key"), F.lit("x").alias("found"))
-    joined = joins.join_lookup(rows, table, "key", spread="id", how="left")
-    sizes = [size for _, size in listed(joined.groupBy(F.spark_partition_id()).count())]
-    assert max(sizes) < 0.45 * sum(sizes)
-    assert_same_rows(joined, rows.join(table, "key", "left"))
-
-
-@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
-def test_a_sparse_join_equals_the_plain_one(cluster, monkeypatch, filter_words):
-    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
-    rows = cluster.range(5000).select(F.nullif("id", F.lit(7)).alias("key"))
-    table = cluster.range(0, 9000, 50).select(F.col("id").alias("key"), F.lit(1).alias("note"))
-    for how in ("inner", "left", "left_anti"):
-        assert_same_rows(joins.join_sparse(rows, table, "key", how), rows.join(table, "key", how))
-    shuffled = joins.split_by_keys(rows, table, "key")[0].count()
-    assert shuffled == 5000 if filter_words == 1 else shuffled < 250
-
-
-def test_only_a_measured_small_table_is_broadcast(spark, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
-    assert joins.fits_broadcast(frame(spark, "text string", [("short",), (None,)]))
-    assert not joins.fits_broadcast(frame(spark, "text string", [("long" * 300,)]))
-
-
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     groups = [range(-150, 150), range(1000, 1400), range(2000, 2002)]
     edges = [(n, n + 1) for n in groups[0][:-1]] + [(1399, n) for n in groups[1]]
