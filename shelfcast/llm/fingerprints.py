@@ -66,8 +66,9 @@ def difference(old: Column, new: Column) -> Column:
     """
 
     def attempt(last: Column, width: Column) -> Column:
+        is_first = width == CELLS_PER_TABLE
         old_cells, new_cells = (
-            F.when(width == CELLS_PER_TABLE, side["cells"]).otherwise(_cells(side["digests"], width))
+            F.when(is_first, side["cells"]).otherwise(_cells(side["digests"], width))
             for side in (old, new)
         )
         return F.when(last["decoded"], last).otherwise(_peel(old_cells, new_cells, width))
@@ -81,7 +82,7 @@ def difference(old: Column, new: Column) -> Column:
             n_cells=found["n_cells"],
             likeness=F.coalesce(F.try_divide(common, either), F.lit(1.0)),
         )
-        return F.when(found["decoded"], result).otherwise(F.raise_error("no sketch could be peeled"))
+        return F.when(found["decoded"], result).otherwise(F.raise_error("peeling never finished"))
 
     widths = F.lit([CELLS_PER_TABLE * GROWTH**retry for retry in range(_RETRIES + 1)])
     nothing = struct_of(removed=_no_digests(), added=_no_digests(), n_cells=F.lit(0))
@@ -147,7 +148,8 @@ def _merge(entries: Column) -> Column:
         keys = F.transform(unordered, lambda entry, i: F.shiftleft(entry["place"], 32) + i)
         return let(F.sort_array(keys), lambda ordered: sums(unordered, ordered))
 
-    return F.filter(let(entries, by_place), lambda cell: (cell["count"] != 0) | (cell["digest"] != 0))
+    cells = let(entries, by_place)
+    return F.filter(cells, lambda cell: (cell["count"] != 0) | (cell["digest"] != 0))
 
 
 def _peel(old: Column, new: Column, width: Column) -> Column:

@@ -33,7 +33,9 @@ CUES = {
     "telephone": "tel|phone|telephone|mobile|cell|call|fax|dial",
     "identity": "ssn|social|security|taxpayer",
     "birth": "born|birth|birthday|dob",
-    "impersonal": "order|invoice|tracking|isbn|sku|part|serial|version|build|ticket|total|timestamp",
+    "impersonal": (
+        "order|invoice|tracking|isbn|sku|part|serial|version|build|ticket|total|timestamp"
+    ),
 }
 _UNITS = "kg|km|ms|mb|gb|bytes|units|usd|eur|people"
 

@@ -22,7 +22,8 @@ def passes_luhn(value: Column) -> Column:
     """Whether the digits of a text have the check digit of payment cards."""
 
     def term(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, digit).otherwise(2 * digit - F.when(digit > 4, 9).otherwise(0))
+        doubled = 2 * digit - F.when(digit > 4, 9).otherwise(0)
+        return F.when(place % 2 == 0, digit).otherwise(doubled)
 
     digits = F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0).cast("array<int>")
     return F.aggregate(F.transform(digits, term), F.lit(0), lambda a, b: a + b) % 10 == 0

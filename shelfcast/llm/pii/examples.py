@@ -33,7 +33,11 @@ _PATTERNS = (
         f"card |visa |paid with |{_PLAIN}",
     ),
     ("cardlike", "3##############|4############", "card |amex |credit card number "),
-    (None, "################|####-####-####-####|##################|###-#######-#######", _BUSINESS),
+    (
+        None,
+        "################|####-####-####-####|##################|###-#######-#######",
+        _BUSINESS,
+    ),
     (None, "1############|978-#-###-#####-#|20############|0.##############", f"isbn |{_PLAIN}"),
     (
         "phonelike",
@@ -63,7 +67,11 @@ _PATTERNS = (
         f"iban |account |transfer to |{_PLAIN}",
     ),
     (None, "RX##########|AB## #### ####|ZT##############", _BUSINESS),
-    ("birthdate", "19##-0%-1#|1#.0%.19##|%/2#/19##|0%/1#/##", "born |born on |date of birth: |DOB "),
+    (
+        "birthdate",
+        "19##-0%-1#|1#.0%.19##|%/2#/19##|0%/1#/##",
+        "born |born on |date of birth: |DOB ",
+    ),
     (None, "20##-0%-1#|19##-0%-2#|1#.0%.20##|%/2#/20##|#.##.##", f"on |due |version |{_PLAIN}"),
 )
 _OPENINGS = "|Note: |Thanks. |as agreed,\n"

@@ -136,5 +136,6 @@ def _as_sql(model: GBTClassificationModel, names: Sequence[str]) -> str:
     # MLlib's margin is half the log-odds.
     weighted = zip(model.treeWeights, model.trees, strict=True)
     return " + ".join(
-        f"{2 * weight}D * {subtree(_NODE.finditer(tree.toDebugString))}" for weight, tree in weighted
+        f"{2 * weight}D * {subtree(_NODE.finditer(tree.toDebugString))}"
+        for weight, tree in weighted
     )

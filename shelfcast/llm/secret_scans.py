@@ -67,7 +67,8 @@ class SecretRule:
 BASE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         clues=(":", "="),
         group=2,
         min_length=8,
@@ -104,7 +105,7 @@ class SecretLedger:
         self._rules = list(rules)
 
     def entries(self) -> DataFrame:
-        """A row per scan of a `blob`: the versions of the `rules` applied, and the `spans` found."""
+        """A row per scan of a `blob`: the versions of the `rules` applied, and their `spans`."""
         paths = [scan.folder.path for scan in self._scans.newest_first()]
         if not paths:
             return self._spark.createDataFrame([], _ENTRY).limit(0)

@@ -90,7 +90,8 @@ def _with_removals(docs: DataFrame, min_sentences: int, min_words: int) -> DataF
     listed = covered.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     removals = listed.select("key", merge_spans(F.sort_array("spans")).alias("removed"))
     shortened = replace_spans(F.col("doc.text"), F.col("removed"), lambda _: F.lit(""))
-    return join_sparse(packed(docs), materialize(removals), "key").withColumn("shortened", shortened)
+    noted = join_sparse(packed(docs), materialize(removals), "key")
+    return noted.withColumn("shortened", shortened)
 
 
 def _all_spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
@@ -99,7 +100,7 @@ def _all_spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame
 
     @F.arrow_udf("array<struct<start: int, end: int, digest: binary, again: boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
-        fields = {"start": pa.int32(), "end": pa.int32(), "digest": pa.binary(), "again": pa.bool_()}
+        fields = dict(start=pa.int32(), end=pa.int32(), digest=pa.binary(), again=pa.bool_())
         found = [sentence_spans(text, min_sentences, min_words) for text in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.struct(fields)))
 

@@ -51,7 +51,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         *(t[flag] for t in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
-        raise ValueError("only byte-level BPE with the standard split and no normalizer is supported")
+        raise ValueError("expected byte-level BPE with the standard split and no normalizer")
 
 
 def _byte_alphabet() -> dict[int, int]:

@@ -71,7 +71,8 @@ def test_documents_are_encoded_as_by_the_library_and_come_back(cluster, codec, l
     texts += [prose(1, 30_000) + passage, *(prose(n, 50) + passage + " " * n for n in range(2, 9))]
     rows = [*enumerate(texts + [passage] * 200), (7, noise), (7, "another text"), (None, passage)]
     rows.append((999, prose(99, 300)))
-    encoded = codec.encode(documents(cluster, rows)).withColumn("text", codec.decode("ids")).collect()
+    docs = documents(cluster, rows)
+    encoded = codec.encode(docs).withColumn("text", codec.decode("ids")).collect()
     assert in_order((row.doc_id, row.text, row.ids) for row in encoded) == in_order(
         (doc_id, text or "", library.encode(text or "", add_special_tokens=False).ids)
         for doc_id, text in rows

@@ -46,10 +46,12 @@ def test_stored_fingerprints_are_small_and_reveal_a_small_edit_of_a_long_text(sp
     texts = [numbered(range(5000)), numbered(range(2, 5001)), numbered(range(900, 5000)), None]
     docs = documents(spark, enumerate([*texts, numbered(reversed(range(5000)))]))
     written = fingerprints.fingerprint(fingerprints.sketch(F.col("text")))
-    original, edited, rewritten, empty, reordered = (f for _, f in listed(docs.select("doc_id", written)))
+    by_id = dict(listed(docs.select("doc_id", written)))
+    original, edited, rewritten, empty, reordered = by_id.values()
     assert original == reordered and empty == "" and len(original) < 40 * BASE_CELLS
 
-    stored = frame(spark, "n int, old string, new string", [(0, original, edited), (1, original, rewritten)])
+    pairs = [(0, original, edited), (1, original, rewritten)]
+    stored = frame(spark, "n int, old string, new string", pairs)
     difference = fingerprints.stored_difference(F.col("old"), F.col("new"))
     (_, small), (_, large) = listed(stored.select("n", difference))
     assert small.decoded and not large.decoded

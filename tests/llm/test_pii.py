@@ -54,7 +54,7 @@ def test_proven_spans_match_plain_regular_expressions_in_one_pass(spark, model):
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "0000000000001.2.3.4.5.6.7.8", "é 10.0.0.1, " * 3000]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     found = find_personal_data(documents(spark, rows), model)
-    proven = [(n, sorted(span[:3] for span in spans if span.proven)) for n, spans in found.collect()]
+    proven = [(n, sorted(s[:3] for s in spans if s.proven)) for n, spans in found.collect()]
     assert in_order(proven) == in_order((doc_id, plain_spans(text)) for doc_id, text in rows)
     assert not re.search("Exchange|Python|Arrow", plan_of(found))
 

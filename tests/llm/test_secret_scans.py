@@ -9,8 +9,14 @@ from shelfcast.llm.secret_scans import BASE_RULES, SecretLedger, SecretRule
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, own_columns, prose
 from tests.rows import listed
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 FRAGMENTS = ["token", "PassWord", "api_key", "apikey", "=", ": ", " = ", '"', "'", " ", "\n", "😀"]
 FRAGMENTS += ["AKIA", "ABCDEF", "123456", "abcdef0123456789", "é", "x", "secret=", "-"]
 

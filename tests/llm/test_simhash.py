@@ -35,7 +35,8 @@ def groups_of(nodes, links) -> dict:
 
 
 def all_pair_groups(values, radius: int) -> dict:
-    return groups_of(values, (pair for pair in combinations(values, 2) if distance(*pair) <= radius))
+    near = (pair for pair in combinations(values, 2) if distance(*pair) <= radius)
+    return groups_of(values, near)
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4])
@@ -58,7 +59,8 @@ def drifting(seed: int, steps: int) -> list[str]:
 
 TEXTS = [*ODD_TEXTS, "ONE", "two words", *drifting(1, 12), *drifting(2, 12), prose(3, 20_000)]
 TEXTS += [prose(4, 80)] * 300 + [prose(n, 80) for n in range(5, 25)]
-ROWS = [*enumerate(TEXTS), (3, "one"), (3, "One"), (None, "one"), *[(None, "a text without id")] * 2]
+ROWS = [*enumerate(TEXTS), (3, "one"), (3, "One"), (None, "one")]
+ROWS += [(None, "a text without id")] * 2
 
 
 @pytest.fixture(scope="module")
