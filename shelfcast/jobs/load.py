@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
-from shelfcast.functions.dates import date_constant
+from shelfcast.jobs.deliveries import QUARANTINE, store_delivery
 from shelfcast.operators.changes import DELETED, diff
 from shelfcast.operators.cleaning import (
     STOCK_QUANTITIES,
@@ -19,29 +19,29 @@ from shelfcast.operators.enrichment import on_dates_of
 from shelfcast.operators.intake import accepted_rows, screen_lines, rejected_lines
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import FEEDS, SALES, SKU_DAY, STOCK
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.sinks import write_parquet
+from shelfcast.sources.schemas import SALES, SKU_DAY, STOCK
+from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.sources.sinks import read_parquet, write_parquet
 from shelfcast.sources.stored_tables import KeyedTable
 from shelfcast.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
 
 
 def load_and_merge(inputs: Inputs, output: Folder) -> None:
-    """Load the delivered files of all feeds, and merge sales and counts into their tables."""
-    loaded = {feed: load_feed(inputs.delivered_lines, feed, output) for feed in FEEDS}
-    merge_sales(sales_table(inputs.sales, output), loaded["sales"])
-    upsert_stock(stock_table(inputs.stock, output), loaded["stock"])
+    """Store the delivered files for later runs, and merge sales and counts into their tables."""
+    if delivery := store_delivery(inputs, output):
+        log.info("the last delivery is in %s", delivery.path)
+        merge_sales(sales_table(inputs.sales, output), read_parquet(delivery / SALES.name))
+        upsert_stock(stock_table(inputs.stock, output), read_parquet(delivery / STOCK.name))
 
 
 def load_feed(lines: DataFrame, feed: str, output: Folder) -> DataFrame:
     """Publish one feed's readable lines as a typed table, and the others as its quarantine."""
-    screened = screen_lines(lines, [feed])
-    with VersionedFolder(output / f"loaded_{feed}").publish("delivery") as run:
+    with VersionedFolder(output / f"loaded_{feed}").publish("delivery") as run, scratch_scope():
+        screened = materialize(screen_lines(lines, [feed]))
         accepted, _ = run_together(
             output.spark,
             [
@@ -61,7 +61,7 @@ def publish_quarantine(lines: DataFrame, output: Folder) -> DataFrame:
 
 def sales_table(raw_sales: DataFrame, output: Folder) -> KeyedTable:
     """The stored first version of every SKU day, started from `raw_sales` if there is none yet."""
-    table = KeyedTable(output / SALES.name, SKU_DAY, sort_by="date")
+    table = KeyedTable(output / SALES.name, SKU_DAY)
     if not table.exists():
         first = first_arrivals(raw_sales, SALES)
         table.replace(first.select(*SALES.columns, F.lit("stored").alias("origin")))
@@ -77,7 +77,7 @@ def merge_sales(table: KeyedTable, loaded: DataFrame) -> None:
 
 def stock_table(raw_stock: DataFrame, output: Folder) -> KeyedTable:
     """The stored, cleaned stock counts, started from `raw_stock` if there are none yet."""
-    table = KeyedTable(output / STOCK.name, SKU_DAY, sort_by="date")
+    table = KeyedTable(output / STOCK.name, SKU_DAY)
     if not table.exists():
         table.replace(clean_stock(raw_stock).select(*STOCK.columns))
     return table
@@ -94,6 +94,5 @@ def upsert_stock(table: KeyedTable, loaded: DataFrame) -> DataFrame:
 
 
 def _within_reach(table: KeyedTable, loaded: DataFrame) -> DataFrame:
-    """The stored rows of a delivery's dates. Files are in date order, so history is skipped."""
-    first, last = map(date_constant, loaded.agg(F.min("date"), F.max("date")).first())
-    return on_dates_of(table.read().where(F.col("date").between(first, last)), loaded)
+    """The stored rows of a delivery's dates. Other months aren't read."""
+    return on_dates_of(table.read_around(loaded), loaded)

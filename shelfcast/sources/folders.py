@@ -1,6 +1,7 @@
 """Folders on whichever file system Spark is configured for: HDFS, an object store or a disk."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,23 @@ class Folder:
         system, location = (self / name)._resolve()
         system.createNewFile(location)
 
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        system, location = self._resolve()
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Put a small file at this path."""
+        system, location = self._resolve()
+        with closing(system.create(location)) as stream:
+            stream.write(text.encode())
+
+    def size(self) -> int:
+        """The bytes in all files below."""
+        system, location = self._resolve()
+        return system.getContentSummary(location).getLength()
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that is still free."""
         system, location = self._resolve()
@@ -63,16 +81,18 @@ class Folder:
         return location.getFileSystem(settings), location
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A newly made folder with a unique name. It is the only kind this library ever removes."""
 
-    def __init__(self, parent: Folder):
-        self.folder = parent / f"shelfcast-{uuid.uuid4().hex}"
+    def __init__(self, parent: Folder, label: str, temporary: bool = False):
+        """Make it below `parent`. A `temporary` one goes when the application ends."""
+        self.folder = parent / f"{label}-{uuid.uuid4().hex}"
         self._system, self._location = self.folder._resolve()
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if temporary:
+            self._system.deleteOnExit(self._location)
 
     def discard(self) -> None:
-        """Remove the folder now rather than when the application ends."""
+        """Remove the folder now."""
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.folders import Folder, TemporaryFolder
+from shelfcast.sources.folders import Folder, OwnFolder
 from shelfcast.sources.sinks import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty shared folder. It lasts for the `scratch_scope`, or else the application."""
-    temporary = TemporaryFolder(shared_folder(spark))
+    temporary = OwnFolder(shared_folder(spark), "shelfcast", temporary=True)
     if (scope := _scope.get()) is not None:
         scope.callback(temporary.discard)
     return temporary.folder

@@ -1,54 +1,67 @@
 """Parquet tables that merges, refreshes and streams keep up to date.
 
-A write costs as much as the change, not as much as the table, and can be repeated after a stop.
+A write takes effect in one step, and can be repeated after a stop.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.dedup import dedup_keep_last
-from shelfcast.sources.folders import Folder
-from shelfcast.sources.sinks import read_parquet, write_parquet
-from shelfcast.sources.versions import Version, VersionedFolder
+from shelfcast.sources.commits import Commits
+from shelfcast.sources.folders import Folder, OwnFolder
+from shelfcast.sources.versions import VersionedFolder
+
+RETENTION_SETTING = "spark.shelfcast.keepVersions"
 
-_FULL = "full"
-_CHANGES = "changes"
 _REMOVED = "_removed"
+_VERSION = "_version"
+_PERIOD = "_period"
+_GROWTH = 2
 
 
 class KeyedTable:
-    """A table with one row per non-null key, stored as a full copy and the changes since.
+    """A table with one row per non-null key. If `date` is a key, it is split by its `period`.
+
+    A period is stored as a stack of layers: its first rows, and the changes since. A write adds a
+    layer to the periods it touches. Above `compact_after` layers, a period's newest are merged,
+    but never with a much larger one, so the cost of writing follows the changes and not the table.
+    Each version's manifest names the layers in use.
 
-    Every `compact_after` changes, a new full copy is written, which keeps reads cheap. Its files
-    are sorted by `sort_by`, so that a filter on that column skips most of them.
+    Merged layers are kept for readers of older versions. If `RETENTION_SETTING` is a number, this
+    object removes those that it wrote itself once they have been out of use for so many versions.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        keys: Sequence[str],
-        sort_by: str | None = None,
-        compact_after: int = 16,
+        self, folder: Folder, keys: Sequence[str], period: str = "month", compact_after: int = 16
     ):
-        self._versions = VersionedFolder(folder)
+        self._folder = folder
+        self._manifests = Commits(folder / "manifests")
         self._keys = list(keys)
-        self._sort_by = sort_by
+        self._period = period
         self._compact_after = compact_after
-        self._schema: StructType | None = None
+        self._last_in_use: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return self._versions.latest() is not None
+        return self._manifests.count() > 0
+
+    def period(self) -> Column:
+        """The name of a row's period: its first day, or `all` in a table without dates."""
+        is_dated = "date" in self._keys
+        return F.trunc("date", self._period).cast("string") if is_dated else F.lit("all")
+
+    def periods(self) -> list[str]:
+        """The names of the stored periods."""
+        return list(self._manifest()["layers"])
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        ordered = rows.sortWithinPartitions(self._sort_by) if self._sort_by else rows
-        self._write(ordered.withColumn(_REMOVED, F.lit(False)), _FULL)
+        self._add_layer(self._stamped(rows.withColumn(_REMOVED, F.lit(False))), "full", {})
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Put `rows` in place of those with their keys.
@@ -61,75 +74,119 @@ class KeyedTable:
         """Make the insertions, updates and deletions that `diff` found."""
         self._amend(changes.select(*self._keys, "new.*", F.isnull("new").alias(_REMOVED)))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't affect the result."""
-        versions = self._current_versions()
-        if not versions:
-            raise FileNotFoundError(f"no table has been stored in {self._versions.root.path}")
-        *later, base = versions
-        rows = self._scan(base)
-        if later:
-            numbered = [self._scan(v).withColumn("_version", F.lit(v.number)) for v in later]
-            changes = reduce(DataFrame.unionByName, numbered)
-            newest = dedup_keep_last(changes, self._keys, "_version").drop("_version")
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its periods. Later writes don't affect the result."""
+        manifest = self._manifest()
+        stacks = [
+            stack
+            for name, stack in manifest["layers"].items()
+            if periods is None or name in periods
+        ]
+        rows = self._scan([stack[0] for stack in stacks], manifest)
+        if later := [layer for stack in stacks for layer in stack[1:]]:
+            changes = self._scan(later, manifest)
             untouched = rows.join(changes, self._keys, "left_anti").select(rows.columns)
-            rows = untouched.unionByName(newest)
+            rows = untouched.unionByName(dedup_keep_last(changes, self._keys, _VERSION))
         return _present(rows)
 
-    def _amend(self, changes: DataFrame) -> DataFrame:
-        versions = self._current_versions()
-        if not versions:
-            return self._write(changes, _FULL)
-        stored = self._write(changes.select(self._scan(versions[-1]).columns), _CHANGES)
-        if len(versions) >= self._compact_after:
-            self.replace(self.read())
-        return stored
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Only the periods into which a date of `rows` falls."""
+        return self.read({name for (name,) in rows.select(self.period()).distinct().collect()})
 
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        with self._versions.publish(label) as folder:
-            stored = write_parquet(rows, folder)
-        self._schema = stored.schema
+    def _amend(self, changes: DataFrame) -> DataFrame:
+        rows, layers = self._stamped(changes), {}
+        if manifest := self._manifests.latest():
+            rows = rows.select(StructType.fromJson(manifest["schema"]).names)
+            layers = manifest["layers"]
+        stored = self._add_layer(rows, "changes", layers)
+        self._compact()
         return stored
 
-    def _scan(self, version: Version) -> DataFrame:
-        self._schema = self._schema or read_parquet(version.folder).schema
-        return version.folder.spark.read.schema(self._schema).parquet(version.folder.path)
-
-    def _current_versions(self) -> list[Version]:
-        """From the newest version back to the last full copy."""
-        versions = []
-        for version in self._versions.newest_first():
-            versions.append(version)
-            if version.label == _FULL:
-                break
-        return versions
+    def _compact(self) -> None:
+        manifest, merged, whole = self._manifest(), [], []
+        for name, stack in manifest["layers"].items():
+            if len(stack) > self._compact_after:
+                sizes = [(self._folder / layer).size() for layer in stack]
+                kept = len(stack) - 2
+                while kept and sizes[kept - 1] <= _GROWTH * sum(sizes[kept:]):
+                    kept -= 1
+                merged += stack[kept:]
+                whole += [] if kept else [name]
+                del stack[kept:]
+        if merged:
+            rows = dedup_keep_last(self._scan(merged, manifest), self._keys, _VERSION)
+            hides_nothing = F.col(_REMOVED) & self.period().isin(whole)
+            self._add_layer(rows.where(~hides_nothing), "merged", manifest["layers"])
+
+    def _add_layer(self, rows: DataFrame, label: str, layers: dict[str, list[str]]) -> DataFrame:
+        version = self._manifests.count() + 1
+        own = OwnFolder(self._folder, f"v{version:08d}-{label}")
+        placed = rows.withColumn(_PERIOD, self.period())
+        ordered = placed.sortWithinPartitions(_PERIOD, "date") if "date" in self._keys else placed
+        ordered.write.partitionBy(_PERIOD).parquet(own.folder.path, mode="append")
+        added = {
+            part.name.removeprefix(f"{_PERIOD}="): f"{own.folder.name}/{part.name}"
+            for part in own.folder.subfolders()
+        }
+        stacked = layers | {name: [*layers.get(name, []), layer] for name, layer in added.items()}
+        manifest = {"schema": rows.schema.jsonValue(), "layers": stacked}
+        self._manifests.add(manifest)
+        self._last_in_use[own] = version
+        self._expire(version, {layer.split("/")[0] for s in stacked.values() for layer in s})
+        return self._scan(list(added.values()), manifest)
+
+    def _expire(self, version: int, in_use: Collection[str]) -> None:
+        retention = self._folder.spark.conf.get(RETENTION_SETTING, None)
+        for own, last in list(self._last_in_use.items()):
+            if own.folder.name in in_use:
+                self._last_in_use[own] = version
+            elif retention is None:
+                del self._last_in_use[own]
+            elif version - last > max(int(retention), 1):
+                del self._last_in_use[own]
+                own.discard()
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_VERSION, F.lit(self._manifests.count() + 1))
+
+    def _scan(self, layers: Sequence[str], manifest: dict) -> DataFrame:
+        spark, schema = self._folder.spark, StructType.fromJson(manifest["schema"])
+        if not layers:
+            return spark.createDataFrame([], schema.toNullable()).limit(0)
+        return spark.read.schema(schema).parquet(*((self._folder / name).path for name in layers))
+
+    def _manifest(self) -> dict:
+        if not (manifest := self._manifests.latest()):
+            raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
+        return manifest
 
 
 def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
+    return rows.where(~F.col(_REMOVED)).drop(_REMOVED, _VERSION)
 
 
 class AppendLog:
     """A table that takes each micro-batch of one stream exactly once."""
 
     def __init__(self, folder: Folder):
-        self._versions = VersionedFolder(folder)
+        self._folder = folder
+        self._batches = Commits(folder / "batches")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add `rows`, unless a restarted stream is offering its last batch again."""
-        label = f"batch{batch_id}"
-        latest = self._versions.latest()
-        if latest is None or latest.label != label:
-            with self._versions.publish(label) as folder:
-                write_parquet(rows, folder)
+        latest = self._batches.latest()
+        if latest is None or latest["batch"] != batch_id:
+            folder = OwnFolder(self._folder, f"batch{batch_id}").folder
+            rows.write.parquet(folder.path, mode="append")
+            self._batches.add({"batch": batch_id, "folder": folder.name})
 
     def read(self) -> DataFrame:
         """All rows added so far."""
-        root = self._versions.root
-        paths = [version.folder.path for version in self._versions.newest_first()]
-        if not paths:
-            raise FileNotFoundError(f"no table has been stored in {root.path}")
-        return root.spark.read.parquet(*paths)
+        batches = [self._batches.get(number + 1) for number in range(self._batches.count())]
+        if not batches:
+            raise FileNotFoundError(f"no table has been stored in {self._folder.path}")
+        paths = [(self._folder / batch["folder"]).path for batch in batches]
+        return self._folder.spark.read.parquet(*paths)
 
 
 class DatedTable:

@@ -10,12 +10,12 @@ from shelfcast.functions.dates import date_constant, week_ending
 from shelfcast.functions.metrics import bias, wape
 from shelfcast.operators.cleaning import SALES_AMOUNTS, all_present, keyed_rows
 from shelfcast.operators.dedup import dedup_keep_first
-from shelfcast.operators.enrichment import join_calendar, join_products, on_dates_of
+from shelfcast.operators.enrichment import join_calendar, join_products
 from shelfcast.operators.plan_history import plan_in_force
 from shelfcast.operators.weekly import by_weekday, first_per_weekday, sum_days
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.schemas import ARRIVAL, LOADED_ON, SALES, SKU_DAY
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.stored_tables import KeyedTable
 from shelfcast.streaming.job import StreamJob, upserting_job
 
@@ -76,16 +76,21 @@ def weekly_demand(sales: DataFrame, output: Folder) -> StreamJob:
 
 
 def plan_tracking(sales: DataFrame, archive: DataFrame, output: Folder) -> StreamJob:
-    """Keep each planned week's error up to date while its sales come in."""
-    plan = materialize(plan_in_force(archive))
-    first_week, last_week = map(date_constant, plan.agg(F.min("date"), F.max("date")).first())
-    planned_sales = sales.where(week_ending("date").between(first_week, last_week))
-    sku_weeks = KeyedTable(output / "sku_weeks", SKU_DAY)
-    table = KeyedTable(output / "table", ["date"])
-
-    def on_batch(weeks: DataFrame, _: int) -> None:
-        changed = sku_weeks.upsert(weeks.join(plan, list(SKU_DAY)))
-        table.upsert(_plan_errors(on_dates_of(sku_weeks.read(), changed)))
+    """Keep each planned week's error up to date while its sales come in.
+
+    A batch reads only its own weeks, of the plan and of the sales so far.
+    """
+    plan = KeyedTable(scratch_folder(output.spark), SKU_DAY, period="week")
+    plan.replace(plan_in_force(archive))
+    span = plan.read().agg(F.min("date"), F.max("date")).first()
+    planned_sales = sales.where(week_ending("date").between(*map(date_constant, span)))
+    sku_weeks = KeyedTable(output / "sku_weeks", SKU_DAY, period="week")
+    table = KeyedTable(output / "table", ["date"], period="year")
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        weeks = materialize(batch, output.spark)
+        changed = sku_weeks.upsert(weeks.join(plan.read_around(weeks), list(SKU_DAY)))
+        table.upsert(_plan_errors(sku_weeks.read_around(changed)))
 
     return StreamJob(counted_weeks(planned_sales), on_batch, output, table)
 

@@ -17,7 +17,7 @@ from shelfcast.sources.scratch import (
     scratch_scope,
     shared_folder,
 )
-from shelfcast.sources.stored_tables import AppendLog, DatedTable, KeyedTable
+from shelfcast.sources.stored_tables import RETENTION_SETTING, AppendLog, DatedTable, KeyedTable
 from shelfcast.sources.versions import VersionedFolder
 from tests.awkward_data import ODD_SKUS
 from tests.compare import assert_same_rows
@@ -137,6 +137,34 @@ def test_a_keyed_table_follows_upserts_deletions_and_compaction(spark, output):
     assert listed(first) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_forty_small_batches_rewrite_nothing_large_and_expire_only_their_own_files(
+    spark, output, set_conf, monkeypatch
+):
+    def rows(n, month, value):
+        return spark.range(n, numPartitions=1).select(
+            F.xxhash64("id").alias("key"),
+            F.make_date(F.lit(2024), F.lit(month), F.lit(1)).alias("date"),
+            F.lit(value).alias("value"),
+        )
+
+    keys = ["key", "date"]
+    KeyedTable(output, keys).replace(rows(5, 3, -2))
+    KeyedTable(output, keys).replace(rows(50_000, 1, -1).union(rows(50_000, 2, -1)))
+    earlier = set(Path(output.path).rglob("*.parquet"))
+    set_conf(RETENTION_SETTING, "2")
+    table = KeyedTable(output, keys, compact_after=8)
+    first_files = set(table.read().inputFiles())
+    for batch in range(40):
+        table.upsert(rows(3, 2, batch))
+    assert earlier < set(Path(output.path).rglob("*.parquet")) and len(output.subfolders()) < 16
+
+    monkeypatch.delattr(Folder, "subfolders")
+    reopened = KeyedTable(output, keys)
+    assert listed(reopened.read().groupBy("value").count()) == [(-1, 99_997), (39, 3)]
+    assert set(reopened.read_around(rows(1, 1, 0)).inputFiles()) < first_files
+    assert first_files < set(reopened.read().inputFiles())
+
+
 def test_a_log_takes_a_repeated_batch_once(spark, output):
     for batch_id in (0, 1, 1):
         AppendLog(output).append(pairs(spark, a=batch_id), batch_id)
