@@ -7,9 +7,11 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.jobs import load
 from shelfcast.jobs.refresh import AnalysisReadyTable, WeeklyDemandTable, loaded_after
+from shelfcast.operators.enrichment import analysis_ready
 from shelfcast.plans.loading import queries
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
@@ -95,14 +97,15 @@ def test_an_earlier_version_arriving_late_can_shorten_a_series(spark, output):
     assert listed(table.read()) == [("A", sunday(1), 2)]
 
 
-@pytest.mark.parametrize("in_folder", ["/summaries/", "/demand/"])
+@pytest.mark.parametrize("in_folder", ["/summaries/", "/demand/", "/spans/"])
 def test_weekly_refresh_survives_a_stop(spark, awkward_dir, output, stopped, in_folder):
     sales, is_new = Inputs(spark, awkward_dir).sales, loaded_after(day(70))
     table = WeeklyDemandTable(output)
     table.rebuild(sales.where(~is_new))
     stopped(lambda: table.refresh(sales.where(is_new)), in_folder)
     kinds = WeeklyDemandTable(output).refresh(sales.where(is_new)).select("change_kind").distinct()
-    assert listed(kinds) == [("deleted",), ("inserted",), ("updated",)]
+    left_to_do = [] if in_folder == "/spans/" else [("deleted",), ("inserted",), ("updated",)]
+    assert listed(kinds) == left_to_do
     assert table.refresh(sales.where(is_new)).isEmpty()
     assert_same_rows(table.read(), expected_table("weekly_demand", awkward_dir))
 
@@ -119,6 +122,26 @@ def test_analysis_ready_refresh_survives_a_stop(spark, awkward_dir, output, stop
     assert_same_rows(table.read(), expected_table("prepare_analysis_ready", awkward_dir))
 
 
+def test_a_series_of_small_deliveries_ends_in_the_rebuilt_weekly_table(spark, awkward_dir, output):
+    sales, table = Inputs(spark, awkward_dir).sales, WeeklyDemandTable(output)
+    table.rebuild(sales.where(~loaded_after(day(30))))
+    for first, last in [(30, 60), (60, 100), (100, 999)]:
+        table.refresh(sales.where(loaded_after(day(first)) & ~loaded_after(day(last))))
+    assert_same_rows(table.read(), expected_table("weekly_demand", awkward_dir))
+
+
+def test_added_corrected_and_withdrawn_calendar_days_restate_sales(spark, awkward_dir, output):
+    raw, table = Inputs(spark, awkward_dir).extracts, AnalysisReadyTable(output)
+    table.rebuild(raw._replace(calendar=raw.calendar.where(F.month("date") != 1)))
+    event = F.when(F.month("date") == 2, "Corrected").otherwise(F.col("promo_event"))
+    calendar = raw.calendar.where(F.month("date") != 3).withColumn("promo_event", event)
+    corrected = raw._replace(calendar=calendar)
+    months = table.refresh(corrected, corrected.map_feeds(lambda rows: rows.limit(0)))
+    restated = listed(months.where("n_changed > 0"), "month_start")
+    assert [start.month for (start,) in restated] == [1, 2, 3]
+    assert_same_rows(table.read(), analysis_ready(corrected))
+
+
 def test_merging_sales_again_changes_nothing(spark, awkward_dir, output, stopped):
     inputs = Inputs(spark, awkward_dir)
     loaded = load.load_feed(inputs.delivered_lines, "sales", output)

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.holdout import model_rows
 from shelfcast.forecasting.model import linear_rule
 from shelfcast.forecasting.recursion import forecast_forward
+from shelfcast.jobs.refresh import clean_again, days_to_clean
 from shelfcast.operators.enrichment import analysis_ready
 from shelfcast.operators.intake import screen_lines
+from shelfcast.operators.joins import possibly_in
 from shelfcast.operators.running import with_rank
 from shelfcast.operators.salting import salted_join
 from shelfcast.operators.weekly import weekly_demand_from_raw
 from shelfcast.plans.catalog import all_queries
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.schemas import SKU_DAY
+from shelfcast.sources.scratch import materialize
 from tests.compare import assert_same_rows, plan_of
 
 QUERIES = all_queries()
@@ -56,6 +60,15 @@ def test_features_take_two_shuffles_no_median_and_only_the_needed_columns(spark,
     assert not re.search("percentile|SortAggregate|promo_flag|loaded_on", plan_of(features))
 
 
+def test_a_refresh_filters_the_sales_below_their_first_shuffle(inputs):
+    delivered = inputs.sales.where("sku_id = 'CMP-03'")
+    days = materialize(days_to_clean(inputs.sales, delivered))
+    plan = plan_of(clean_again(inputs.sales, days))
+    above_first_scan = plan[: re.search("FileScan parquet .ingest_seq", plan).start()]
+    assert "_bits" in above_first_scan.rpartition("Exchange hashpartitioning")[2]
+    assert possibly_in(inputs.sales, days, SKU_DAY).count() < delivered.count() + 100
+
+
 def test_looking_up_one_sku_filters_in_the_scan(spark, inputs, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(QUERIES["sku_demand_explorer"](spark, inputs.folder.path, "X"))
