@@ -1,54 +1,93 @@
-"""What stockouts have cost, and whether reorder points are high enough to prevent them."""
+"""What stockouts have cost, and whether reorder points and rules would prevent them."""
 
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import DAYS_PER_WEEK, shift_weeks
-from shelfcast.functions.numbers import floor_at, total
+from shelfcast.functions.columns import record
+from shelfcast.functions.dates import DAYS_PER_WEEK, date_constant, weeks_between
+from shelfcast.functions.numbers import flag, floor_at, holds, total
 from shelfcast.operators.asof import asof_join
 from shelfcast.operators.enrichment import join_products
+from shelfcast.operators.stock import stockout_episodes
 from shelfcast.operators.weekly import sku_timeline
 
 USUAL_RATE_DAYS = 28
 REVIEW_WEEKS = 13
 SERVICE_LEVEL = 0.95
+COVER_WEEKS = 6
 
 
 def lost_sales(
-    episodes: DataFrame, sales: DataFrame, products: DataFrame, days: int = USUAL_RATE_DAYS
+    stock: DataFrame, sales: DataFrame, products: DataFrame, days: int = USUAL_RATE_DAYS
 ) -> DataFrame:
     """Estimate what each finished stockout cost: sales at the earlier rate, less those made.
 
-    The rate is that of the `days` before the stockout. Units between two dates are a difference
-    of running totals, so an episode needs three as-of lookups however long it lasted.
+    The rate is taken over the `rate_days` among the `days` before the stockout on which the SKU
+    was on sale and in stock. Without any there is no estimate. Totals between two dates are
+    differences of running totals, so an episode needs three as-of lookups however long it lasted.
+    The cleaned `stock` and `sales` should be stored.
     """
-    so_far = sku_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = sales.withColumn("sold_before", F.sum("units_sold").over(so_far)).select(
-        "sku_id", F.date_add("date", 1).alias("date"), "sold_before"
-    )
+    episodes = stockout_episodes(stock).where(F.isnotnull("restocked_on"))
     episode = ["sku_id", "first_date", "restocked_on", "days_out"]
-    marks = [F.date_sub("first_date", days), F.col("first_date"), F.col("restocked_on")]
-    lookups = episodes.where(F.isnotnull("restocked_on")).select(
-        *episode, F.explode(F.array(*marks)).alias("date")
+    rate_from = F.least("first_date", F.greatest(F.date_sub("first_date", days), "on_sale_from"))
+    marks = F.posexplode(F.array(rate_from, "first_date", "restocked_on")).alias("mark", "date")
+    lookups = episodes.join(_on_sale_from(stock, sales, products), "sku_id").select(*episode, marks)
+    so_far = sku_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outages = episodes.withColumnRenamed("first_date", "date").select(
+        "sku_id",
+        "date",
+        F.col("restocked_on").alias("out_until"),
+        F.sum("days_out").over(so_far).alias("out_by_then"),
     )
+    days_out_before = F.col("out_by_then") - floor_at(F.datediff("out_until", "date"))
 
-    def sold_before(mark: Column) -> Column:
-        return total(F.when(F.col("date") == mark, F.col("sold_before")))
+    def growth(running: Column, mark: int) -> Column:
+        before, after = (total(F.when(F.col("mark") == n, running)) for n in (mark, mark + 1))
+        return after - before
 
-    earlier, start, end = map(sold_before, marks)
+    usual_units = F.try_divide(F.col("rate_units") * F.col("days_out"), "rate_days")
+    lost_units = floor_at(usual_units - F.col("sold_units"))
     measured = (
-        asof_join(lookups, running)
+        asof_join(asof_join(lookups, outages), _sold_before(sales, stock))
         .groupBy(*episode)
         .agg(
-            ((start - earlier) * F.col("days_out") / days).alias("usual_units"),
-            (end - start).alias("sold_units"),
+            (growth(F.unix_date("date"), 0) - growth(days_out_before, 0)).alias("rate_days"),
+            growth(F.col("sold_in_stock"), 0).alias("rate_units"),
+            growth(F.col("sold"), 1).alias("sold_units"),
         )
-        .withColumn("lost_units", floor_at(F.col("usual_units") - F.col("sold_units")))
     )
-    lost_revenue = (F.col("lost_units") * F.col("list_price")).alias("lost_revenue")
-    return join_products(measured, products, ["list_price"]).select(*measured.columns, lost_revenue)
+    return join_products(measured, products, ["list_price"]).select(
+        *episode,
+        "rate_days",
+        usual_units.alias("usual_units"),
+        "sold_units",
+        lost_units.alias("lost_units"),
+        (lost_units * F.col("list_price")).alias("lost_revenue"),
+    )
+
+
+def _on_sale_from(stock: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per counted SKU, the day it was first sold, or else both launched and counted."""
+    counted = stock.groupBy("sku_id").agg(F.min("date").alias("counted"))
+    sold = sales.groupBy("sku_id").agg(F.min("date").alias("sold"))
+    known = join_products(counted.join(sold, "sku_id", "left"), products, ["launch_date"])
+    first_day = F.least("sold", F.greatest("counted", "launch_date"))
+    return known.select("sku_id", first_day.alias("on_sale_from"))
+
+
+def _sold_before(sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """From the day after each sale: all units so far, and those sold outside stockouts."""
+    counts = stock.where(F.isnotnull("on_hand_units")).select("sku_id", "date", "on_hand_units")
+    so_far = sku_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_stock = F.when(holds(F.col("on_hand_units") == 0), 0).otherwise(F.col("units_sold"))
+    return asof_join(sales.select("sku_id", "date", "units_sold"), counts).select(
+        "sku_id",
+        F.sum("units_sold").over(so_far).alias("sold"),
+        F.sum(in_stock).over(so_far).alias("sold_in_stock"),
+        F.date_add("date", 1).alias("next_day"),
+    ).withColumnRenamed("next_day", "date")
 
 
 def review_reorder_points(
@@ -57,26 +96,104 @@ def review_reorder_points(
     weeks: int = REVIEW_WEEKS,
     service_level: float = SERVICE_LEVEL,
 ) -> DataFrame:
-    """Hold each selling SKU's reorder point against its demand over the last `weeks`.
+    """Hold the reorder point of every SKU with sales rows in the last `weeks` against its demand.
 
-    The level needed is the mean demand during the lead time, plus the safety stock that covers
-    its variation in `service_level` of all orders. `weekly` should be stored.
+    Demand is taken over all those weeks, or all since the SKU's first, so weeks after its last
+    sale count as 0. The level needed is the mean demand during the lead time, plus the safety
+    stock that covers its variation in `service_level` of all orders. Where that can't be judged,
+    `finding` says what is missing. `weekly` should be stored, and may have gaps.
     """
-    start = weekly.agg(shift_weeks(F.max("date"), -weeks)).scalar()
+    latest = date_constant(weekly.agg(F.max("date")).first()[0])
+    units = F.when(weeks_between("date", latest) < weeks, F.col("weekly_units").cast("double"))
+    n_weeks = F.least(weeks_between(F.min("date"), latest) + 1, F.lit(weeks))
+    squares = floor_at(n_weeks * F.sum(units * units) - F.sum(units) * F.sum(units))
+    variance = F.coalesce(F.try_divide(squares, n_weeks * (n_weeks - 1)), F.lit(0.0))
     recent = (
-        weekly.where(F.col("date") > start)
-        .groupBy("sku_id")
-        .agg(
-            F.avg("weekly_units").alias("weekly_mean"),
-            F.coalesce(F.stddev_samp("weekly_units"), F.lit(0.0)).alias("weekly_std"),
-        )
+        weekly.groupBy("sku_id")
+        .agg((F.sum(units) / n_weeks).alias("weekly_mean"), F.sqrt(variance).alias("weekly_std"))
+        .where(F.isnotnull("weekly_mean"))
     )
-    usable = counts.where(F.col("lead_time_days") >= 0)
-    lead_weeks = F.col("lead_time_days") / DAYS_PER_WEEK
+    lead_weeks = F.when(F.col("lead_time_days") >= 0, F.col("lead_time_days") / DAYS_PER_WEEK)
     safety_stock = NormalDist().inv_cdf(service_level) * F.col("weekly_std") * F.sqrt(lead_weeks)
-    return (
-        recent.join(usable.select("sku_id", "lead_time_days", "reorder_point"), "sku_id")
-        .withColumn("safety_stock", safety_stock)
-        .withColumn("needed_point", F.col("weekly_mean") * lead_weeks + F.col("safety_stock"))
-        .withColumn("units_short", floor_at(F.col("needed_point") - F.col("reorder_point")))
+    needed_point = F.col("weekly_mean") * lead_weeks + safety_stock
+    units_short = floor_at(needed_point - F.col("reorder_point"))
+    finding = (
+        F.when(F.isnull("date"), "no_count")
+        .when(lead_weeks.isNull(), "no_lead_time")
+        .when(F.isnull("reorder_point"), "no_reorder_point")
+        .when(units_short > 0, "too_low")
+        .otherwise("sufficient")
+    )
+    return recent.join(counts, "sku_id", "left").select(
+        *recent.columns,
+        "lead_time_days",
+        "reorder_point",
+        safety_stock.alias("safety_stock"),
+        needed_point.alias("needed_point"),
+        units_short.alias("units_short"),
+        finding.alias("finding"),
+    )
+
+
+def replay_reorder_rule(
+    weeks: DataFrame, stock: DataFrame, cover_weeks: int = COVER_WEEKS
+) -> DataFrame:
+    """How each SKU would have fared if topped up to `cover_weeks` of recent demand every week.
+
+    Each week, due orders come in, the gap to the target is ordered, and demand is served while
+    stock lasts; the rest is lost. A SKU without a positive lead time in its cleaned `stock` can't
+    be replayed. The replay is a fold over the SKU's feature `weeks`, one entry per calendar week.
+    """
+    target = F.ceil(cover_weeks * F.col("roll_mean_4")).alias("target")
+    series = weeks.groupBy("sku_id").agg(
+        F.count("*").cast("int").alias("n_weeks"),
+        F.sum("weekly_units").alias("demand_units"),
+        F.sort_array(F.collect_list(F.struct("date", "weekly_units", target))).alias("weeks"),
+    )
+    lead_weeks = F.ceil(F.max_by("lead_time_days", "date") / DAYS_PER_WEEK).cast("int")
+    usable = stock.where(F.col("lead_time_days") > 0)
+    leads = usable.groupBy("sku_id").agg(lead_weeks.alias("lead_weeks"))
+    zero = F.lit(0).cast("bigint")
+    start = record(
+        on_hand=F.get("weeks", 0)["target"],
+        open_orders=F.array().cast("array<struct<date: date, units: bigint>>"),
+        held_units=zero,
+        lost_units=zero,
+        stockout_weeks=0,
+        n_orders=0,
+        ordered_units=zero,
+    )
+    outcome = F.when(F.isnotnull("lead_weeks"), F.aggregate("weeks", start, _replay_week))
+    replayed = series.join(leads, "sku_id", "left").withColumn("end", outcome)
+    return replayed.select(
+        "sku_id",
+        "n_weeks",
+        "demand_units",
+        "lead_weeks",
+        *(f"end.{name}" for name in ("lost_units", "stockout_weeks", "n_orders", "ordered_units")),
+        (F.col("end.held_units") / F.col("n_weeks")).alias("mean_on_hand"),
+        (1 - F.try_divide("end.lost_units", "demand_units")).alias("fill_rate"),
+    )
+
+
+def _replay_week(state: Column, week: Column) -> Column:
+    def units_in(orders: Column) -> Column:
+        return F.aggregate(orders["units"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    def is_under_way(order: Column) -> Column:
+        return weeks_between(order["date"], week["date"]) < F.col("lead_weeks")
+
+    position = state["on_hand"] + units_in(state["open_orders"])
+    under_way = F.filter(state["open_orders"], is_under_way)
+    ordered = floor_at(week["target"] - position)
+    with_new = F.array_append(under_way, record(date=week["date"], units=ordered))
+    balance = position - units_in(under_way) - week["weekly_units"]
+    return record(
+        on_hand=floor_at(balance),
+        open_orders=F.when(ordered > 0, with_new).otherwise(under_way),
+        held_units=state["held_units"] + floor_at(balance),
+        lost_units=state["lost_units"] + floor_at(-balance),
+        stockout_weeks=state["stockout_weeks"] + flag(balance < 0),
+        n_orders=state["n_orders"] + flag(ordered > 0),
+        ordered_units=state["ordered_units"] + ordered,
     )

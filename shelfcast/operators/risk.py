@@ -96,6 +96,13 @@ def score_forward(forward: DataFrame, raw_stock: DataFrame, repaired: bool = Fal
     return score_risk(horizon_demand(forward), latest_counts(raw_stock, repaired))
 
 
+def score_launches(forward: DataFrame, raw_stock: DataFrame, repaired: bool = False) -> DataFrame:
+    """The risk table of new SKUs. One that was never counted has nothing in stock or on order."""
+    joined = join_demand_and_stock(horizon_demand(forward), latest_counts(raw_stock, repaired))
+    stock = {name: F.when(F.isnull("date"), 0).otherwise(F.col(name)) for name in STOCK_QUANTITIES}
+    return assess(joined.withColumns(stock)).select(*RISK.columns)
+
+
 def action_counts(risk: DataFrame) -> DataFrame:
     """How many SKUs get each action, ranked from the most frequent."""
     counts = risk.groupBy("recommended_action").agg(F.count("*").alias("n_skus"))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import named, sums
 from shelfcast.functions.dates import shift_weeks, week_ending, week_range
 from shelfcast.functions.numbers import total
-from shelfcast.operators.cleaning import clean_stock, keyed_rows
+from shelfcast.operators.cleaning import STOCK_QUANTITIES, clean_stock, keyed_rows
 from shelfcast.operators.enrichment import join_products
 from shelfcast.operators.risk import available_stock, latest_counts
 from shelfcast.operators.weekly import sku_timeline
-from shelfcast.sources.schemas import STOCK
+from shelfcast.sources.schemas import SKU_DAY, STOCK
 
 
 def stock_position(raw_stock: DataFrame) -> DataFrame:
@@ -52,6 +52,42 @@ def stockout_episodes(stock: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_counts(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """Hold each two consecutive counts of cleaned stock against the cleaned sales between them.
+
+    A count precedes its day's sales. A gain is a receipt if the earlier count had open orders.
+    Counts and sales share one timeline, so one shuffle serves the running total and the pairing.
+    """
+    counts = stock.where(F.isnotnull("on_hand_units")).select(*SKU_DAY, *STOCK_QUANTITIES)
+    events = counts.unionByName(sales.select(*SKU_DAY, "units_sold"), allowMissingColumns=True)
+    counts_first = Window.partitionBy("sku_id").orderBy("date", F.isnull("on_hand_units"))
+    sold_before = F.coalesce(F.sum("units_sold").over(counts_first), F.lit(0))
+    pairs = (
+        events.withColumn("sold_before", sold_before)
+        .where(F.isnotnull("on_hand_units"))
+        .withColumn("next", F.lead(F.struct("*")).over(counts_first))
+        .where(F.isnotnull("next"))
+    )
+    sold = F.col("next.sold_before") - F.col("sold_before")
+    gap = F.col("next.on_hand_units") - F.col("on_hand_units") + sold
+    finding = (
+        F.when(gap == 0, "balanced")
+        .when(gap < 0, "loss")
+        .when(F.col("on_order_units") > 0, "receipt")
+        .otherwise("unexplained_gain")
+    )
+    return pairs.select(
+        "sku_id",
+        F.col("date").alias("from_date"),
+        F.col("next.date").alias("to_date"),
+        F.col("on_hand_units").alias("opening_units"),
+        F.col("next.on_hand_units").alias("closing_units"),
+        sold.alias("sold_units"),
+        gap.alias("gap_units"),
+        finding.alias("finding"),
+    )
+
+
 def weekly_stock_value(raw_stock: DataFrame, products: DataFrame) -> DataFrame:
     """Units and cost of stock per category and week. A count stands until the SKU's next one.
 

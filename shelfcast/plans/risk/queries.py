@@ -6,9 +6,11 @@ from shelfcast.forecasting.baselines import naive_horizon_demand
 from shelfcast.jobs.score import backfill_risk_history, publish_scores
 from shelfcast.operators import plan_history, replenishment, risk, stock
 from shelfcast.operators.cleaning import clean_products, clean_sales, clean_stock
+from shelfcast.operators.features import build_features, drop_warmup
 from shelfcast.operators.weekly import weekly_demand_from_raw, weekly_totals_from_raw
 from shelfcast.plans.models.queries import new_sku_forecast
 from shelfcast.sources.inputs import Inputs
+from shelfcast.sources.schemas import SKU_DAY
 from shelfcast.sources.scratch import materialize, scratch_folder
 
 
@@ -27,7 +29,7 @@ def naive_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_sku_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk scores for announced and just-launched SKUs, which the model's forecast skips."""
-    return risk.score_forward(new_sku_forecast(spark, data_dir), Inputs(spark, data_dir).stock)
+    return risk.score_launches(new_sku_forecast(spark, data_dir), Inputs(spark, data_dir).stock)
 
 
 def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,18 +51,31 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and revenue that each finished stockout is likely to have cost."""
     inputs = Inputs(spark, data_dir)
-    episodes = stock.stockout_episodes(clean_stock(inputs.stock))
-    sales, products = clean_sales(inputs.sales), clean_products(inputs.products)
-    return replenishment.lost_sales(episodes, sales, products)
+    counts = materialize(clean_stock(inputs.stock).select(*SKU_DAY, "on_hand_units"))
+    sales = materialize(clean_sales(inputs.sales).select(*SKU_DAY, "units_sold"))
+    return replenishment.lost_sales(counts, sales, clean_products(inputs.products))
 
 
 def reorder_point_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selling SKU's reorder point beside what its recent demand and lead time call for."""
     inputs = Inputs(spark, data_dir)
-    weekly = materialize(weekly_demand_from_raw(inputs.sales))
+    weekly = materialize(weekly_totals_from_raw(inputs.sales))
     return replenishment.review_reorder_points(weekly, risk.latest_counts(inputs.stock))
 
 
+def reorder_policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service and the stock that following the reorder rule every week would have given."""
+    inputs = Inputs(spark, data_dir)
+    weeks = drop_warmup(build_features(weekly_demand_from_raw(inputs.sales)))
+    return replenishment.replay_reorder_rule(weeks, clean_stock(inputs.stock))
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods that vanished or appeared between two stock counts, given the sales in between."""
+    inputs = Inputs(spark, data_dir)
+    return stock.reconcile_counts(clean_stock(inputs.stock), clean_sales(inputs.sales))
+
+
 def weekly_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital locked in stock, per category and week."""
     inputs = Inputs(spark, data_dir)
