@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 
 from shelfcast.forecasting.model import Boosting
 from shelfcast.jobs import stages
+from shelfcast.jobs.deliveries import DeliveredInputs
 from shelfcast.jobs.end_to_end import RunSettings, resume_stages, run_stages
 from shelfcast.jobs.forecast import ForecastRun, ForecastSettings
 from shelfcast.jobs.load import load_and_merge
+from shelfcast.jobs.publish import export_csv, publish_for_planners, published_timeline
 from shelfcast.jobs.refresh import refresh_tables
 from shelfcast.jobs.score import backfill_risk_history, publish_scores
 from shelfcast.operators.planning import ALL_CATEGORIES, Selection, sku_forward_weeks
@@ -23,6 +25,7 @@ from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs, scan
 from shelfcast.sources.schemas import MissingColumnsError
 from shelfcast.sources.sinks import write_csv, write_parquet
+from shelfcast.sources.stored_tables import RETENTION_SETTING
 from shelfcast.streaming.live import STREAM_JOBS, Landing
 
 log = logging.getLogger(__name__)
@@ -79,6 +82,13 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "input", "landing", "output")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
+    stream.add_argument(
+        "--keep-versions", type=int, metavar="N", help="remove own files N writes after their use"
+    )
+
+    add("publish", _publish, "input", "output")
+    add("timeline", _timeline, "output").add_argument("--sku", required=True)
+    add("export", _export, "output")
 
     review = add("review", _review, "output")
     review.add_argument("--sku", help="also show this SKU's past and forecast weeks")
@@ -95,11 +105,12 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
     extent = run.add_mutually_exclusive_group()
     extent.add_argument("--stage", choices=stages.STAGES, action="append", help="run only this")
     extent.add_argument("--resume", action="store_true", help="skip what a stopped run finished")
+    run.add_argument("--incremental", action="store_true", help="refresh instead of preparing anew")
 
     forecast = run.add_argument_group("forecast stage")
     forecast.add_argument("--horizon", type=int, default=ForecastSettings.horizon, metavar="WEEKS")
-    forecast.add_argument("--max-trees", type=int, default=Boosting.max_trees)
-    forecast.add_argument("--all-trees", action="store_true", help="never stop boosting early")
+    forecast.add_argument("--trees", type=int, default=Boosting.n_trees)
+    forecast.add_argument("--season-lag", type=int, default=1, help="the baseline's lag in weeks")
     forecast.add_argument("--importance", choices=["native", "permutation"], default="native")
     forecast.add_argument("--true-lags", action="store_true", help="use the latest actual week")
 
@@ -113,13 +124,15 @@ def _add_run_options(run: argparse.ArgumentParser) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare, forecast, score and plan."""
-    min_gain = None if options.all_trees else Boosting.min_gain
-    boosting = Boosting(max_trees=options.max_trees, min_gain=min_gain)
+    boosting = Boosting(n_trees=options.trees)
     settings = RunSettings(
-        ForecastSettings(boosting, options.horizon, options.importance, options.true_lags),
+        ForecastSettings(
+            boosting, options.horizon, options.importance, options.true_lags, options.season_lag
+        ),
         Selection(options.category, options.action, options.sku_search),
         options.repaired,
         options.new_skus,
+        options.incremental,
     )
     if options.resume:
         resume_stages(spark, options.input, options.output, settings)
@@ -129,19 +142,19 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score any plan or forecast for stockout and overstock risk."""
-    inputs = Inputs(spark, options.input)
+    inputs = _inputs(spark, options)
     forward = scan(Folder(spark, options.forward)) if options.forward else inputs.plan
     publish_scores(forward, inputs.stock, Folder(spark, options.output), options.repaired)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load delivered CSV files and merge them into the stored sales and stock."""
+    """Load delivered CSV files, for all later commands on this output folder to use."""
     load_and_merge(Inputs(spark, options.input), Folder(spark, options.output))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update the stored weekly and analysis-ready tables with the latest deliveries."""
-    raw = Inputs(spark, options.input).extracts
+    raw = _inputs(spark, options).extracts
     refresh_tables(raw, Folder(spark, options.output), options.rebuild)
 
 
@@ -153,6 +166,8 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the files that have landed since it last ran."""
+    if options.keep_versions is not None:
+        spark.conf.set(RETENTION_SETTING, options.keep_versions)
     landing = Landing(Folder(spark, options.landing), Inputs(spark, options.input))
     job = landing.job(options.job, Folder(spark, options.output))
     if options.every:
@@ -161,6 +176,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the timelines, next-week list and reorder list of the last forecast."""
+    publish_for_planners(_inputs(spark, options), Folder(spark, options.output))
+
+
+def _timeline(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show one SKU's published past and forecast weeks."""
+    weeks = published_timeline(Folder(spark, options.output), options.sku)
+    weeks.orderBy("date").show(_SHOWN_WEEKS)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the analysis-ready, weekly and forecast tables as CSV, with control totals."""
+    export_csv(Folder(spark, options.output))
+
+
 def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the last forecast's scorecard and feature importances."""
     run = ForecastRun.latest(Folder(spark, options.output))
@@ -182,6 +213,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         write_parquet(rows, Folder(spark, options.to))
 
 
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
+    return DeliveredInputs(spark, options.input, Folder(spark, options.output))
+
+
 def _list_queries() -> None:
     for subject in catalog.SUBJECTS:
         print(subject)

@@ -3,20 +3,23 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from itertools import product
+from itertools import islice, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import run_together
+from shelfcast.concurrency import MAX_CONCURRENT_ACTIONS, run_together
+from shelfcast.forecasting.baselines import with_mean_fallback
 from shelfcast.forecasting.holdout import Split
 from shelfcast.forecasting.model import Boosting, DemandModel
 from shelfcast.forecasting.recursion import forecast_forward
 from shelfcast.functions.metrics import absolute_error, beats, bias, improvement_pct, wape
-from shelfcast.functions.numbers import holds
 from shelfcast.functions.text import percent_text
 from shelfcast.operators.features import TARGET, drop_warmup, is_warmed_up
+from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.running import with_rank
 from shelfcast.sources.schemas import SKU_DAY
+from shelfcast.sources.scratch import materialize, scratch_folder
 
 ROLLING_FOLDS = 3
 MIN_CATEGORY_ROWS = 1000
@@ -47,7 +50,8 @@ def accuracy(
 def backtest_report(split: Split, model: DemandModel) -> DataFrame:
     """The one-row verdict on a model fitted on `split.train`, reached before any rounding."""
     errors = ["baseline_wape", "baseline_bias", "model_wape", "model_bias"]
-    return accuracy(holdout_predictions(split, model)).select(
+    baseline = with_mean_fallback("naive_pred", split.train)
+    return accuracy(holdout_predictions(split, model).withColumn("naive_pred", baseline)).select(
         F.lit(model.name).alias("model_name"),
         F.lit(split.horizon).alias("horizon_weeks"),
         split.train.agg(F.count("*")).scalar().alias("train_rows"),
@@ -118,23 +122,30 @@ def category_backtest(
 ) -> DataFrame:
     """Predict with a model per category that has `min_rows` to learn from, else the global one.
 
-    Each model is a distributed fit of its own, so a category may be any size.
+    Each model is a distributed fit on its category's own files, so a category may be any size.
+    Its predictions are written as soon as it is fitted, so there may be any number of them.
     """
-    category = F.col("category")
-    sizes = split.train.where(category.isNotNull()).groupBy(category).count()
-    large = sorted(row.category for row in sizes.where(F.col("count") >= min_rows).collect())
-
-    def run_scope(scope: str, train: DataFrame, test: DataFrame) -> DataFrame:
-        predicted = boosting.fit(train).predict(test, "model_pred")
-        model_scope = F.lit(scope).alias("model_scope")
-        return predicted.select(*SKU_DAY, category, model_scope, TARGET, *_COMPARED)
-
-    others = split.test.where(~holds(category.isin(large)))
-    runs = [partial(run_scope, "global", split.train, others)]
-    for name in large:
-        own = replace(split, rows=split.rows.where(category == name))
-        runs.append(partial(run_scope, "category", own.train, own.test))
-    return reduce(DataFrame.unionByName, run_together(split.rows.sparkSession, runs))
+    spark, scratch = split.rows.sparkSession, scratch_folder(split.rows.sparkSession)
+    sizes = split.train.where(F.isnotnull("category")).groupBy("category").count()
+    large = materialize(sizes.where(F.col("count") >= min_rows).select("category"))
+    scopes = materialize(with_rank(large, ["category"], "scope"))
+    scoped = join_lookup(split.rows, scopes, "category", "sku_id", "left").fillna({"scope": 0})
+    scoped.write.partitionBy("scope").parquet((scratch / "rows").path)
+
+    def run_scope(scope: int) -> None:
+        folder = scratch / "rows" / f"scope={scope}"
+        folder.create()
+        own = replace(split, rows=spark.read.schema(split.rows.schema).parquet(folder.path))
+        model = boosting.fit(own.train if scope else split.train)
+        predicted = model.predict(own.test, "model_pred")
+        model_scope = F.lit("category" if scope else "global").alias("model_scope")
+        shown = predicted.select(*SKU_DAY, "category", model_scope, TARGET, *_COMPARED)
+        shown.write.parquet((scratch / "predictions" / str(scope)).path)
+
+    runs = (partial(run_scope, scope) for scope in range(scopes.count() + 1))
+    while batch := list(islice(runs, MAX_CONCURRENT_ACTIONS)):
+        run_together(spark, batch)
+    return spark.read.parquet((scratch / "predictions").path, recursiveFileLookup=True)
 
 
 def tune(
@@ -165,10 +176,11 @@ def tune(
 
 
 def learning_curve(split: Split, boosting: Boosting) -> DataFrame:
-    """Error on the last training weeks after each tree, growing all of `boosting.max_trees`."""
+    """Error on the last training weeks after each tree. `is_production` marks the size in use."""
     validation = split.previous()
-    model = replace(boosting, min_gain=None).fit(validation.train)
+    model = boosting.fit(validation.train)
     errors = F.lit(model.errors_by_size(validation.test)).cast("array<double>")
     baseline = validation.test.agg(F.avg(absolute_error(TARGET, "naive_pred")).alias("naive_mae"))
     curve = baseline.select(F.posexplode(errors).alias("n_trees", "model_mae"), "naive_mae")
-    return curve.withColumn("n_trees", F.col("n_trees") + 1)
+    n_trees = F.col("n_trees") + 1
+    return curve.withColumns({"n_trees": n_trees, "is_production": n_trees == boosting.n_trees})

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_constant, shift_weeks
-from shelfcast.operators.features import build_features, drop_warmup
+from shelfcast.operators.features import build_features, drop_warmup, naive_baseline
+from shelfcast.operators.weekly import fill_missing_weeks, weekly_totals
 from shelfcast.sources.scratch import materialize
 
 # How many weeks are forecast, and how many are held out to test the forecast.
@@ -52,13 +53,21 @@ class Split:
         return Split(self.train, earlier, self.horizon)
 
 
-def model_rows(weekly: DataFrame, cluster_by: str | None = None) -> DataFrame:
-    """The weeks that have all features, stored because fitting and scoring read them often.
+def model_rows(weekly: DataFrame) -> DataFrame:
+    """The weeks that have all features, stored because fitting and scoring read them often."""
+    return materialize(drop_warmup(build_features(weekly)))
 
-    Readers of a single value of `cluster_by` can skip the pages of the others.
+
+def full_week_split(daily: DataFrame, season_lag: int = 1) -> Split:
+    """Split cleaned sales without their last week if that is partial.
+
+    The rows also have `seasonal_pred`, the units `season_lag` weeks before if there are any.
     """
-    rows = drop_warmup(build_features(weekly))
-    return materialize(rows.sortWithinPartitions(cluster_by) if cluster_by else rows)
+    totals = materialize(weekly_totals(daily, F.max("date").alias("last_day")))
+    (last_day,) = totals.agg(F.max("last_day")).first()
+    weekly = fill_missing_weeks(totals.drop("last_day"))
+    seasonal = weekly.withColumn("seasonal_pred", naive_baseline(season_lag))
+    return time_split(model_rows(seasonal.where(F.col("date") <= date_constant(last_day))))
 
 
 def time_split(rows: DataFrame, horizon: int = HORIZON_WEEKS) -> Split:

@@ -5,9 +5,10 @@ steady ones. So training weeks are banded by level and volatility, and each band
 off the percentiles of its relative misses. That takes one aggregation and no iterations.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +16,14 @@ from shelfcast.functions.numbers import floor_at
 from shelfcast.operators.features import TARGET
 
 COVERAGE = 0.8
-MIN_BAND_ROWS = 50
 
+# A band's range is blended with that of the bands around it, which weighs as many weeks.
+NEIGHBOUR_WEIGHT_ROWS = 20
+
+_VOLATILITIES = 3
+# Enough doublings for the largest number of units.
+_LEVELS = 66
+_DECAY_PER_BAND = 0.25
 _PERCENTILE_ACCURACY = 1000
 
 
@@ -28,40 +35,39 @@ def _band() -> Column:
     """A number for the doubling of the level, and for one of three degrees of volatility."""
     doublings = F.floor(F.log2(_expected() * 4 + 1))
     noise = F.col("roll_std_4") / F.pow(F.col("roll_mean_4") + 1, 0.7)
-    return (doublings * 3 + F.least(F.floor(noise * 2), F.lit(2))).cast("int")
+    return (doublings * _VOLATILITIES + F.least(F.floor(noise * 2), F.lit(2))).cast("int")
 
 
 @dataclass(frozen=True)
 class DemandRanges:
-    """The low and high relative miss per band, and those of all weeks for the other bands."""
+    """The low and high relative miss of every band."""
 
-    by_band: Mapping[int, list[float]]
-    overall: list[float]
+    by_band: Sequence[list[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `lower_units` and `upper_units`."""
-        lookup = F.map_from_arrays(
-            F.lit(list(self.by_band)).cast("array<int>"),
-            F.lit(list(self.by_band.values())).cast("array<array<double>>"),
-        )
-        misses = F.coalesce(F.try_element_at(lookup, _band()), F.lit(self.overall))
+        misses = F.lit(list(self.by_band))[_band()]
         lower, upper = (floor_at(_expected() + misses[end] * (_expected() + 1)) for end in (0, 1))
         return rows.withColumns({"lower_units": lower, "upper_units": upper})
 
 
-def fit_ranges(
-    train: DataFrame, coverage: float = COVERAGE, min_band_rows: int = MIN_BAND_ROWS
-) -> DemandRanges:
-    """Learn ranges that hold `coverage` of the weeks. The logarithm keeps the bands under 200."""
+def fit_ranges(train: DataFrame, coverage: float = COVERAGE) -> DemandRanges:
+    """Learn ranges that hold `coverage` of the weeks.
+
+    The fewer weeks a band has, the more it follows the bands nearest to it.
+    """
     tail = (1 - coverage) / 2
     miss = (F.col(TARGET) - _expected()) / (_expected() + 1)
     ends = F.percentile_approx("miss", [tail, 1 - tail], _PERCENTILE_ACCURACY)
-    bands = (
-        train.select(_band().alias("band"), miss.alias("miss"))
-        .rollup("band")
-        .agg(ends.alias("ends"), F.count("*").alias("n_rows"))
-        .where(F.isnull("band") | (F.col("n_rows") >= min_band_rows))
-    )
-    by_band = {row.band: row.ends for row in bands.collect()}
-    overall = by_band.pop(None, [0.0, 0.0])
-    return DemandRanges(by_band, overall)
+    misses = train.select(_band().alias("band"), miss.alias("miss"))
+    n_bands = _LEVELS * _VOLATILITIES
+    sizes, own = np.zeros((n_bands, 1)), np.zeros((n_bands, 2))
+    for band, *found in misses.groupBy("band").agg(F.count("*"), ends).collect():
+        sizes[band], own[band] = found
+    if not sizes.any():
+        return DemandRanges(own.tolist())
+    distance = sum(abs(axis - axis[:, None]) for axis in divmod(np.arange(n_bands), _VOLATILITIES))
+    closeness = _DECAY_PER_BAND**distance
+    around = closeness @ (sizes * own) / (closeness @ sizes)
+    blended = (sizes * own + NEIGHBOUR_WEIGHT_ROWS * around) / (sizes + NEIGHBOUR_WEIGHT_ROWS)
+    return DemandRanges(blended.tolist())

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -10,14 +11,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.training_set import (
-    BIN_PREFIX,
-    MAX_BINS,
-    WEIGHT,
-    TrainingSet,
-    binner,
-    condense,
-)
+from shelfcast.forecasting.training_set import WEIGHT, TrainingSet, condense
 from shelfcast.functions.numbers import floor_at
 from shelfcast.operators.features import FEATURES, TARGET
 from shelfcast.sources.folders import Folder
@@ -25,9 +19,11 @@ from shelfcast.sources.scratch import scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
+MAX_BINS = 255
+
 _VECTOR = "_features"
 _PREDICTION = "_prediction"
-_IS_MONITOR = "_is_monitor"
+_REMEMBERED_FITS = 16
 
 
 @dataclass(frozen=True)
@@ -47,8 +43,8 @@ class DemandModel:
         """The columns that the model may read."""
         if not self.trees:
             return FEATURES
-        _, assembler, _ = self.pipeline.stages
-        return [name.removeprefix(BIN_PREFIX) for name in assembler.getInputCols()]
+        assembler, _ = self.pipeline.stages
+        return assembler.getInputCols()
 
     @property
     def name(self) -> str:
@@ -56,8 +52,8 @@ class DemandModel:
         if not (trees := self.trees):
             return "fixed linear rule"
         return (
-            f"MLlib gradient-boosted trees ({trees.getNumTrees} of at most {trees.getMaxIter()} "
-            f"trees, depth {trees.getMaxDepth()}, learning rate {trees.getStepSize()})"
+            f"MLlib gradient-boosted trees ({trees.getNumTrees} trees, "
+            f"depth {trees.getMaxDepth()}, learning rate {trees.getStepSize()})"
         )
 
     def predict_unfloored(self, rows: DataFrame, name: str) -> DataFrame:
@@ -106,51 +102,37 @@ def linear_rule(weights: Mapping[str, float], intercept: float = 0.0) -> DemandM
 
 @dataclass(frozen=True)
 class Boosting:
-    """How to fit gradient-boosted trees on squared error.
+    """How to fit gradient-boosted trees on squared error. All `n_trees` are grown, on any data.
 
-    Every level of every tree is a pass over the data, and MLlib gives its first tree full weight,
-    so later trees soon add little. Boosting ends before `max_trees` at the first tree that
-    removes less than `min_gain` of the remaining error, beyond what chance would. With
-    `min_gain=None`, all trees are grown.
+    The held-out error falls slowly, with plateaus of dozens of trees, so stopping early would
+    cost accuracy. Every level of every tree is a Spark job, which makes a fit take minutes even
+    on few rows.
     """
 
-    max_trees: int = 300
+    n_trees: int = 300
     max_depth: int = 6
     learning_rate: float = 0.05
     seed: int = 42
-    min_gain: float | None = 0.001
     min_rows_per_leaf: int = 20
-    features: Sequence[str] = FEATURES
+    features: tuple[str, ...] = FEATURES
 
     def fit(self, train: DataFrame) -> DemandModel:
-        """Fit on every row of `train`. Without any, fall back on repeating last week."""
+        """Fit on every row of `train`. Without any there are no trees, and last week is repeated.
+
+        Reports on one model share its fit: asked again for equal rows and settings, the
+        application gets the model it already has.
+        """
         # MLlib cuts the growing lineage of its residuals only if it has a checkpoint folder.
         shared_folder(train.sparkSession)
-        with scratch_scope() as cleanup:
+        with scratch_scope():
             training = condense(train, self.features)
             if training.n_rows == 0:
-                log.warning("no rows to learn from; the model repeats last week")
+                log.warning("no rows to learn from; last week is repeated instead")
                 return linear_rule({"lag_1": 1.0})
-            cleanup.callback(training.groups.persist().unpersist)
-            assembler = VectorAssembler(inputCols=training.bins, outputCol=_VECTOR)
-            trees = self._grow(training, assembler)
-        return DemandModel(PipelineModel([binner(self.features), assembler, trees]))
-
-    def _grow(self, training: TrainingSet, assembler: VectorAssembler) -> GBTRegressionModel:
-        regressor = self._regressor(training.n_rows)
-        if self.min_gain is None:
-            return regressor.fit(assembler.transform(training.groups))
-        # By chance alone, each leaf removes about one row's share of the error.
-        chance_gain = 2**self.max_depth / training.n_rows
-        regressor.setParams(
-            validationIndicatorCol=_IS_MONITOR, validationTol=self.min_gain + chance_gain
-        )
-        # MLlib measures the gain on rows that it doesn't fit, so those are a second copy.
-        monitored = training.with_variance().withColumn(_IS_MONITOR, F.lit(True))
-        fitted = training.groups.withColumn(_IS_MONITOR, F.lit(False)).select(monitored.columns)
-        return regressor.fit(assembler.transform(fitted.union(monitored)))
+            return _grow(self, training)
 
-    def _regressor(self, n_rows: int) -> GBTRegressor:
+    def regressor(self, n_rows: int) -> GBTRegressor:
+        """The MLlib estimator for a training set that stands for `n_rows` weeks."""
         # MLlib takes the smallest leaf as a share of all weight, which must be under a half.
         leaf_share = min((self.min_rows_per_leaf - 0.5) / n_rows, 0.499)
         return GBTRegressor(
@@ -159,10 +141,22 @@ class Boosting:
             weightCol=WEIGHT,
             predictionCol=_PREDICTION,
             lossType="squared",
-            maxIter=self.max_trees,
+            maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             seed=self.seed,
             maxBins=MAX_BINS,
             minWeightFractionPerNode=leaf_share,
         )
+
+
+@lru_cache(_REMEMBERED_FITS)
+def _grow(boosting: Boosting, training: TrainingSet) -> DemandModel:
+    assembler = VectorAssembler(inputCols=list(boosting.features), outputCol=_VECTOR)
+    trees = boosting.regressor(training.n_rows).fit(assembler.transform(training.groups))
+    return DemandModel(PipelineModel([assembler, trees]))
+
+
+def forget_fits() -> None:
+    """Release the models that `Boosting.fit` remembers, so that the next fit starts afresh."""
+    _grow.cache_clear()

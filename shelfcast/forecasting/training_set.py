@@ -1,16 +1,14 @@
-"""Condensing any number of SKU weeks into a training set of bounded size, without sampling.
+"""Condensing SKU weeks into a training set without losing anything.
 
-A tree sees a feature only as the bin it falls in. Under squared error, rows that share all their
-bins therefore act exactly as one row with their mean as its label and their number as its weight.
-So the weeks are aggregated once, and boosting's hundreds of passes go over the bin combinations
-that occur, whose number levels off as the data grows.
+Under squared error, rows with equal features act exactly as one row with their mean as its label
+and their number as its weight. Slow sellers have many such weeks, so they are aggregated once
+rather than read in each of boosting's passes.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,63 +16,33 @@ from shelfcast.functions.numbers import total
 from shelfcast.operators.features import TARGET
 from shelfcast.sources.scratch import materialize
 
-BIN_PREFIX = "_bin_"
 WEIGHT = "_weight"
-MAX_BINS = 255
 
-# Quantities are binned on a log scale, because bins of equal frequency would put all best sellers,
-# which hold most of the error, into one. The mean carries a SKU's level and gets bins 9% wide. The
-# others only adjust that level, and every further bin of theirs multiplies the combinations.
-BINS_PER_DOUBLING = {"roll_mean_4": 8, "lag_1": 4, "lag_2": 2, "lag_4": 1, "roll_std_4": 1}
-
-_MIN_TASK_ROWS = 30_000
-_MAX_TASK_ROWS = 2_000_000
-
-
-def binner(features: Sequence[str]) -> SQLTransformer:
-    """A pipeline stage that adds each feature's bin. Calendar fields and flags are their own."""
-    bins = ", ".join(f"{_bin_of(name)} AS {BIN_PREFIX}{name}" for name in features)
-    return SQLTransformer(statement=f"SELECT *, {bins} FROM __THIS__")
-
-
-def _bin_of(feature: str) -> str:
-    if feature not in BINS_PER_DOUBLING:
-        return feature
-    return f"least(floor(log2(1 + {feature}) * {BINS_PER_DOUBLING[feature]}), {MAX_BINS - 1})"
+# Sending and merging one task's histograms costs about as much as scanning this many rows.
+_TASK_COST_IN_ROWS = 20_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """One weighted row per combination of `bins`, standing for `n_rows` weeks in all."""
-
-    groups: DataFrame
-    bins: list[str]
-    n_rows: int
+    """One weighted row per combination of features, standing for `n_rows` weeks in all.
 
-    def with_variance(self) -> DataFrame:
-        """Rows on which any model has the same mean squared error as on the original weeks.
+    Two sets of one Spark application are equal if their rows are.
+    """
 
-        Each group is split into halves that lie one standard deviation either side of its mean.
-        """
-        mean, deviation = F.col(TARGET), F.col("deviation")
-        labels = F.array_distinct(F.array(mean - deviation, mean + deviation))
-        weight = F.col(WEIGHT) / F.size(labels)
-        return self.groups.select(*self.bins, F.explode(labels).alias(TARGET), weight.alias(WEIGHT))
+    groups: DataFrame = field(compare=False)
+    n_rows: int
+    checksum: int
+    application: str
 
 
 def condense(train: DataFrame, features: Sequence[str]) -> TrainingSet:
     """Aggregate feature rows into their training set."""
-    bins = [BIN_PREFIX + name for name in features]
-    summary = [
-        F.avg(TARGET).alias(TARGET),
-        F.stddev_pop(TARGET).alias("deviation"),
-        F.count("*").alias(WEIGHT),
-    ]
-    groups = materialize(binner(features).transform(train).groupBy(*bins).agg(*summary))
-    n_groups, n_rows = groups.agg(F.count("*"), total(WEIGHT)).first()
-    # Every task is started again for each level of each tree, so none should be tiny. The sort
-    # makes a fit repeatable, since MLlib samples rows by position to find its split points.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (math.ceil(n_groups / size) for size in (_MAX_TASK_ROWS, _MIN_TASK_ROWS))
-    n_tasks = max(1, fewest, min(cores, most))
-    return TrainingSet(groups.repartition(n_tasks, *bins).sortWithinPartitions(*bins), bins, n_rows)
+    summary = [F.avg(TARGET).alias(TARGET), F.count("*").alias(WEIGHT)]
+    groups = materialize(train.groupBy(*features).agg(*summary))
+    totals = groups.agg(F.count("*"), total(WEIGHT), F.bit_xor(F.xxhash64(*groups.columns)))
+    n_groups, n_rows, checksum = totals.first()
+    # The square root balances scanning against merging. MLlib samples rows by position to find
+    # its split points, so the layout depends on the rows alone and any cluster fits the same model.
+    n_tasks = 1 + math.isqrt(n_groups // _TASK_COST_IN_ROWS)
+    laid_out = groups.repartition(n_tasks, *features).sortWithinPartitions(*features)
+    return TrainingSet(laid_out, n_rows, checksum, train.sparkSession.sparkContext.applicationId)

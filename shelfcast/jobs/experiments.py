@@ -2,12 +2,19 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.forecasting.backtest import accuracy
+from shelfcast.forecasting.backtest import accuracy, backtest_report, holdout_predictions
+from shelfcast.forecasting.baselines import with_mean_fallback
+from shelfcast.forecasting.holdout import Split
+from shelfcast.forecasting.model import DemandModel
+from shelfcast.operators.features import TARGET
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.sinks import write_csv, write_parquet
+from shelfcast.sources.schemas import BACKTEST_REPORT, SKU_DAY
+from shelfcast.sources.sinks import write_csv, write_json_report, write_parquet
 from shelfcast.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -25,3 +32,27 @@ def publish_backtest(
         write_csv(accuracy(stored, by, predicted), run / ACCURACY)
     log.info("wrote the backtest's accuracy to %s", (run / ACCURACY).path)
     return stored
+
+
+def publish_seasonal_backtest(split: Split, model: DemandModel, output: Folder) -> DataFrame:
+    """Store the predictions for a `full_week_split`, with the accuracy against both baselines.
+
+    The JSON report takes the seasonal one as the baseline.
+    """
+    predictions = holdout_predictions(split, model, shown=["seasonal_pred"]).select(
+        *SKU_DAY,
+        split.cutoff_day.alias("cutoff"),
+        TARGET,
+        "naive_pred",
+        with_mean_fallback("seasonal_pred", split.train).alias("seasonal_pred"),
+        "model_pred",
+    )
+    seasonal = replace(split, rows=split.rows.withColumn("naive_pred", F.col("seasonal_pred")))
+    with VersionedFolder(output).publish("backtest") as run:
+        stored = write_parquet(predictions, run / PREDICTIONS)
+        baselines = ["naive_pred", "seasonal_pred"]
+        paired = stored.unpivot([TARGET, "model_pred"], baselines, "baseline", "naive_pred")
+        write_csv(accuracy(paired, ["baseline"]), run / ACCURACY)
+        write_json_report(backtest_report(seasonal, model), run / BACKTEST_REPORT.name)
+    log.info("wrote the backtest to %s", run.path)
+    return stored

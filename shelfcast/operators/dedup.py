@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import named
 from shelfcast.sources.schemas import ARRIVAL, LOADER_COLUMNS
 
 
@@ -23,6 +24,11 @@ def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL)
     return _pick(rows, keys, order, F.min_by)
 
 
+def first_with_copies(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key's first row, and under `name` how many rows the key had."""
+    return _pick(rows, keys, ARRIVAL, F.min_by, **{name: F.count("*")})
+
+
 def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL) -> DataFrame:
     """Each key's whole row with the highest `order`, which must be unique and never null."""
     return _pick(rows, keys, order, F.max_by)
@@ -36,8 +42,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _pick(
-    rows: DataFrame, keys: Sequence[str], order: str, choose: Callable[[str, str], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    choose: Callable[[str, str], Column],
+    **further: Column,
 ) -> DataFrame:
     # One aggregate per column keeps numeric tables in a hash aggregate. A struct would be sorted.
     chosen = [choose(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*chosen).select(rows.columns)
+    return rows.groupBy(*keys).agg(*chosen, *named(further)).select(*rows.columns, *further)

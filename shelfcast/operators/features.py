@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_ending
@@ -29,6 +29,8 @@ PROMOTION_FEATURES = ("event_days", "holiday_days", "promo_last_week")
 
 def naive_baseline(season_lag: int = 1) -> Column:
     """The SKU's units `season_lag` weeks earlier. The series must be free of gaps."""
+    if season_lag < 1:
+        raise ValueError(f"the lag must be at least one week, not {season_lag}")
     return F.lag(TARGET, season_lag).over(sku_timeline()).cast("double")
 
 
@@ -74,11 +76,11 @@ def previous_weeks() -> list[Column]:
     return [F.col(name) for name in previous_week_names()]
 
 
-def build_features(weekly: DataFrame) -> DataFrame:
-    """Add `naive_pred` and the `FEATURES` to a gap-free weekly series."""
+def build_features(weekly: DataFrame, season_lag: int = 1) -> DataFrame:
+    """Add the baseline `naive_pred` and the `FEATURES` to a gap-free weekly series."""
     names = previous_week_names()
     lagged = weekly.withColumns({name: naive_baseline(k) for k, name in enumerate(names, start=1)})
-    features = {"naive_pred": F.col(names[0]), **week_features(previous_weeks(), "date")}
+    features = {"naive_pred": naive_baseline(season_lag), **week_features(previous_weeks(), "date")}
     return lagged.withColumns(features).drop(*names)
 
 
@@ -110,3 +112,25 @@ def weekly_demand_with_promotions(daily: DataFrame, calendar: DataFrame) -> Data
         .withColumn("promo_last_week", F.lag("promoted", 1, 0).over(sku_timeline()))
         .select(*SKU_DAY, TARGET, *PROMOTION_FEATURES)
     )
+
+
+def stockout_adjusted_features(weekly: DataFrame, stock: DataFrame) -> DataFrame:
+    """Like `build_features`, but the features don't take empty shelves for low demand.
+
+    A week with an empty count in the cleaned `stock` is `out_of_stock`. In later weeks' features
+    it has at least the mean of the last four weeks that weren't. Target and baseline stay as sold.
+    """
+    empty = stock.where(F.col("on_hand_units") == 0).withColumn("date", week_ending("date"))
+    marks = empty.select(*SKU_DAY, F.lit(True).alias("out_of_stock")).distinct()
+    is_out = F.col("out_of_stock")
+    weeks_alike = Window.partitionBy("sku_id", is_out).orderBy("date")
+    level = F.when(~is_out, F.avg(TARGET).over(weeks_alike.rowsBetween(1 - HISTORY_WEEKS, 0)))
+    usual = F.last("level", ignorenulls=True).over(sku_timeline())
+    corrected = (
+        weekly.join(marks, list(SKU_DAY), "left")
+        .fillna({"out_of_stock": False})
+        .withColumns({"level": level, "sold": F.col(TARGET), "sold_before": naive_baseline()})
+        .withColumn(TARGET, F.greatest("sold", F.when(is_out, usual)))
+    )
+    as_sold = [F.col("sold").alias(TARGET), F.col("sold_before").alias("naive_pred")]
+    return build_features(corrected).select(*SKU_DAY, is_out, *as_sold, *FEATURES)

@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import backtest, importance, recursion
-from shelfcast.forecasting.holdout import Split, model_rows, time_split
+from shelfcast.forecasting.holdout import Split, full_week_split, model_rows, time_split
 from shelfcast.forecasting.intervals import fit_ranges
 from shelfcast.forecasting.launches import forecast_new_skus
 from shelfcast.forecasting.model import Boosting, load_model_if_ready
-from shelfcast.jobs.experiments import publish_backtest
+from shelfcast.jobs.experiments import publish_backtest, publish_seasonal_backtest
 from shelfcast.jobs.forecast import MODEL, publish_forecast
 from shelfcast.operators import features
-from shelfcast.operators.cleaning import clean_products, clean_sales
+from shelfcast.operators.cleaning import clean_products, clean_sales, clean_stock
 from shelfcast.operators.enrichment import join_products
 from shelfcast.operators.weekly import last_weeks, weekly_demand_from_raw, weekly_totals_from_raw
 from shelfcast.sources.inputs import Inputs
@@ -104,8 +104,7 @@ def category_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest with a model for each large category, with accuracy reported per category."""
     products = clean_products(Inputs(spark, data_dir).products)
     weekly = join_products(_weekly(spark, data_dir), products, ["category"])
-    split = time_split(model_rows(weekly, cluster_by="category"))
-    predictions = backtest.category_backtest(split, Boosting())
+    predictions = backtest.category_backtest(time_split(model_rows(weekly)), Boosting())
     return publish_backtest(predictions, scratch_folder(spark), by=["category"])
 
 
@@ -119,14 +118,31 @@ def promo_feature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_backtest(predictions, scratch_folder(spark))
 
 
+def stockout_adjusted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest of a model that doesn't take the weeks of a stockout for low demand."""
+    stock = clean_stock(Inputs(spark, data_dir).stock)
+    weeks = features.stockout_adjusted_features(_weekly(spark, data_dir), stock)
+    split = time_split(materialize(features.drop_warmup(weeks)))
+    model = Boosting().fit(split.train.where("NOT out_of_stock"))
+    shown = [features.TARGET, *features.HISTORY_FEATURES, "naive_pred", "model_pred"]
+    predictions = model.predict(split.test, "model_pred").select(*SKU_DAY, "out_of_stock", *shown)
+    return publish_backtest(predictions, scratch_folder(spark), by=["out_of_stock"])
+
+
+def full_week_backtest(spark: SparkSession, data_dir: str, season_lag: int = 52) -> DataFrame:
+    """The backtest without the last, partial week, against last week and a year before."""
+    split = full_week_split(clean_sales(Inputs(spark, data_dir).sales), season_lag)
+    return publish_seasonal_backtest(split, Boosting().fit(split.train), scratch_folder(spark))
+
+
 def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two tree depths and two learning rates, compared on the six weeks before the holdout."""
     return backtest.tune(_split(spark, data_dir), Boosting())
 
 
-def boosting_learning_curve(spark: SparkSession, data_dir: str, n_trees: int = 25) -> DataFrame:
-    """Validation error after each tree, to check that boosting doesn't stop too early."""
-    return backtest.learning_curve(_split(spark, data_dir), Boosting(max_trees=n_trees))
+def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error after each of the model's trees, to see what fewer of them would cost."""
+    return backtest.learning_curve(_split(spark, data_dir), Boosting())
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.jobs import stages
+from shelfcast.jobs.deliveries import DeliveredInputs, store_delivery
 from shelfcast.jobs.end_to_end import run_stages
+from shelfcast.jobs.forecast import ForecastRun, publish_forecast
 from shelfcast.jobs.plan import current_view, log_kpis
+from shelfcast.jobs.publish import export_csv, publish_for_planners
 from shelfcast.jobs.score import publish_scores
-from shelfcast.operators import planning
-from shelfcast.operators.cleaning import clean_products, first_arrivals
+from shelfcast.operators import markdowns, planning
+from shelfcast.operators.cleaning import clean_products, clean_sales, first_arrivals
 from shelfcast.operators.risk import MARKDOWN, REORDER, latest_counts, score_forward
 from shelfcast.operators.weekly import weekly_demand_from_raw, weekly_totals_from_raw
 from shelfcast.sources.inputs import Inputs
@@ -22,6 +26,29 @@ def plan_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stages(spark, data_dir, scratch_folder(spark).path).drop("subcategory", "quadrant")
 
 
+def replan_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files and run all four stages, so that the advice rests on them too."""
+    output = scratch_folder(spark)
+    store_delivery(Inputs(spark, data_dir), output)
+    view = run_stages(spark, data_dir, output.path).drop("subcategory", "quadrant")
+    counts = latest_counts(DeliveredInputs(spark, data_dir, output).stock)
+    return planning.with_data_used(view, ForecastRun.latest(output).weekly_demand(), counts)
+
+
+def publish_planner_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast, then publish every SKU's timeline, next week and the orders that are called for."""
+    inputs, output = Inputs(spark, data_dir), scratch_folder(spark)
+    publish_forecast(weekly_demand_from_raw(inputs.sales), output)
+    return publish_for_planners(inputs, output)
+
+
+def export_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare and forecast, hand the tables over as CSV, and total the written files per SKU."""
+    output = scratch_folder(spark)
+    run_stages(spark, data_dir, output.path, only=[stages.PREPARE, stages.FORECAST])
+    return export_csv(output)
+
+
 def planning_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the demand plan, then price each stored risk as lost sales or locked capital."""
     inputs, output = Inputs(spark, data_dir), scratch_folder(spark)
@@ -66,6 +93,13 @@ def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.reorder_list(inputs.plan, counts, products)
 
 
+def markdown_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each SKU marked for clearance, the price that would end its overstock."""
+    inputs = Inputs(spark, data_dir)
+    risk, products = score_forward(inputs.plan, inputs.stock), clean_products(inputs.products)
+    return markdowns.markdown_plan(risk, clean_sales(inputs.sales), products)
+
+
 def sku_demand_explorer(
     spark: SparkSession, data_dir: str, sku_id: str = CATCH_ALL_SKU
 ) -> DataFrame:

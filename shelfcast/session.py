@@ -9,6 +9,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, compiling each stage's code asks the master for classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"

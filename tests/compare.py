@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -19,6 +20,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+_printing = Lock()
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB session with a view for every table of a data folder."""
@@ -42,7 +45,7 @@ def expected_frame(name: str, data_dir: str) -> pd.DataFrame:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text, without the numbers that Spark gives to columns."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _printing, redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return re.sub(r"#\d+L?", "", printed.getvalue())
 

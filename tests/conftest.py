@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfcast.forecasting.model import Boosting
 from shelfcast.session import build_session
 from shelfcast.sources.folders import Folder
 from tests import awkward_data
@@ -11,6 +12,20 @@ from tests.compare import AS_IF_LARGE
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
+    parser.addoption("--trees", default=8, type=int, help="how many trees a test's model grows")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def all_trees(request):
+    """Keep the dozens of fits short. The value is the method that grows all trees."""
+    regressor, most = Boosting.regressor, request.config.getoption("--trees")
+
+    def shortened(boosting, n_rows):
+        return regressor(boosting, n_rows).setMaxIter(min(boosting.n_trees, most))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Boosting, "regressor", shortened)
+        yield regressor
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ import pytest
 from shelfcast.cli import main
 from shelfcast.jobs import stages
 from shelfcast.jobs.plan import PLANNING_VIEW, current_view
+from shelfcast.jobs.publish import EXPORT, NEXT_WEEK, REORDER_LIST
 from shelfcast.jobs.refresh import STORED_WEEKLY_DEMAND, WeeklyDemandTable
 from shelfcast.jobs.score import RISK_HISTORY
 from shelfcast.plans.catalog import all_queries
@@ -53,7 +54,7 @@ def test_a_full_run_from_csv_files_and_its_review(folders, output, capsys):
     view = read_parquet(stages.latest_run(output, stages.PLAN).folder / PLANNING_VIEW)
     assert listed(view, "sku_id", "recommended_action", "rupee_value_at_stake") == [
         ("peg", "Markdown / clear", pytest.approx(100)),
-        ("stove", "Healthy", 0),
+        ("stove", "Reorder now", pytest.approx(540)),
         ("tent", "Reorder now", pytest.approx(8000)),
     ]
     assert main(["review", "--output", output.path, "--sku", "tent"]) == 0
@@ -76,6 +77,40 @@ def test_dropped_files_are_loaded_and_merged(shop, folders, output):
     assert listed(merged.where("units_sold = 9"), "date", "origin") == [(day(281), "file")]
 
 
+@pytest.mark.parametrize("preparation", [[], ["--incremental"]])
+def test_loaded_files_renew_the_advice(shop, folders, output, preparation):
+    def planned(table, *columns):
+        return listed(read_parquet(stages.latest_run(output, stages.PLAN).folder / table), *columns)
+
+    run = ["run", *folders, "--trees", "1", *preparation]
+    assert main(run) == 0
+    assert planned(REORDER_LIST, "sku_id", "order_units") == [("tent", 80)]
+
+    write_csv(shop / "sales" / "a.csv", SALES, [f"{day(n)},tent,14,9,1,0" for n in (280, 281)])
+    write_csv(shop / "stock" / "a.csv", STOCK, [f"{day(274)},tent,{n},0,7,9" for n in (1, 100)])
+    for _ in range(2):
+        assert main(["load", *folders]) == 0
+    assert stages.latest_delivery(output).number == 1
+    assert stages.unfinished_stages(output) == stages.STAGES
+
+    assert main([*run, "--resume"]) == 0
+    assert ("tent", "Healthy") in planned(PLANNING_VIEW, "sku_id", "recommended_action")
+    assert planned(REORDER_LIST) == []
+    assert ("tent", sunday(41), 14, sunday(42), 14) in planned(NEXT_WEEK)
+
+
+def test_a_forecast_can_be_published_and_exported(folders, output, capsys, caplog):
+    assert main(["publish", *folders]) == 1 and "run the forecast job first" in caplog.text
+    assert main(["run", *folders, "--stage", "prepare", "--stage", "forecast", "--trees", "1"]) == 0
+    assert main(["publish", *folders]) == main(["export", "--output", output.path]) == 0
+    assert main(["timeline", "--output", output.path, "--sku", "tent"]) == 0
+    shown = capsys.readouterr().out
+    assert shown.count("tent") == 46 and "-80.0" in shown and "peg" not in shown
+    exported = Path(stages.latest_run(output, EXPORT).folder.path)
+    lines = "".join(file.read_text() for file in exported.glob("forecast_forward/part-*"))
+    assert lines.startswith("sku_id,date,forecast\n") and f"tent,{sunday(41)},14.0\n" in lines
+
+
 def test_a_refresh_takes_in_what_came_since_the_last_one(shop, folders, output):
     assert main(["refresh", *folders]) == 0
     with open(shop / "sales_daily.csv", "a") as sales:
@@ -83,7 +118,7 @@ def test_a_refresh_takes_in_what_came_since_the_last_one(shop, folders, output):
     assert main(["refresh", *folders]) == 0
     weekly = WeeklyDemandTable(output / STORED_WEEKLY_DEMAND).read()
     assert listed(weekly)[79:] == [("tent", sunday(40), 14), ("tent", sunday(41), 3)]
-    assert any("-changes/" in file for file in weekly.inputFiles())
+    assert any("-changes-" in file for file in weekly.inputFiles())
 
 
 def test_one_issue_date_can_be_backfilled(awkward_dir, output):

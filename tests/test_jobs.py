@@ -10,7 +10,7 @@ from shelfcast.forecasting.model import Boosting, DemandModel
 from shelfcast.jobs import prepare, stages
 from shelfcast.jobs.end_to_end import RunSettings, resume_stages, run_stages
 from shelfcast.jobs.experiments import publish_backtest
-from shelfcast.jobs.forecast import ForecastRun, ForecastSettings
+from shelfcast.jobs.forecast import ForecastRun, ForecastSettings, publish_forecast
 from shelfcast.jobs.plan import current_view
 from shelfcast.jobs.score import backfill_risk_history, publish_scores
 from shelfcast.operators.planning import Selection
@@ -18,9 +18,9 @@ from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import BACKTEST_REPORT, EXTRACT_TABLES, MissingColumnsError
 from tests import awkward_data
 from tests.compare import assert_same_rows, expected_frame, expected_table
-from tests.rows import frame, listed, sunday
+from tests.rows import frame, listed, sunday, weekly_series
 
-FEW_TREES = RunSettings(ForecastSettings(Boosting(max_trees=2)))
+FEW_TREES = RunSettings(ForecastSettings(Boosting(n_trees=2)))
 
 
 def latest(output, stage) -> Path:
@@ -85,6 +85,11 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(
     assert stages.unfinished_stages(output) == (stages.PLAN,)
 
 
+def test_with_nothing_to_learn_from_the_model_is_not_ready(spark, output):
+    run = publish_forecast(weekly_series(spark, {"A": [1, 2, 3]}), output)
+    assert not run.scorecard().first().model_ready and run.forecast().isEmpty()
+
+
 def test_columns_are_checked_before_any_work(spark, tmp_path, output):
     for table in EXTRACT_TABLES:
         names = [name for name in table.columns if name != "on_order_units"]
