@@ -1,14 +1,16 @@
-"""Annotated sentences to start a model from, where nobody has annotated real ones.
-
-Every value is made up from a hash. In a format, # is a digit, % a digit from 2 to 9, ^ a
-hexadecimal digit and ~ a letter.
-"""
+"""Annotated snippets to start a model from, where nobody has annotated any by hand."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import struct_of
+from shelfcast.llm.pii.candidates import find_all
+from shelfcast.llm.pii.detectors import DETECTORS
+
+# The generator that proposes loose forms of what a strict detector proves.
+_LOOSE_KINDS = {"card": "cardlike", "phone": "phonelike"}
 
+# What each wildcard in a format stands for.
 _ALPHABETS = {"#": "0123456789", "%": "23456789", "^": "0123456789abcdef", "~": "aeilmnorstu"}
 _PLAIN = "|and |see |it was "
 _BUSINESS = "order |invoice no. |tracking |serial |part |ticket |sku "
@@ -79,7 +81,7 @@ _ENDINGS = "|.|, thanks| and so on|!\nNext| (home)"
 
 
 def made_up_annotations(spark: SparkSession, n_examples: int = 12_000, seed: int = 42) -> DataFrame:
-    """Short texts that hold one value each, with the true `spans`: that value, or none."""
+    """Short texts with one made-up value each, with the true `spans`: that value, or none."""
 
     def draw(choices: Column, *purpose: Column) -> Column:
         chance = F.xxhash64(F.lit(seed), F.col("id"), *purpose)
@@ -102,9 +104,32 @@ def made_up_annotations(spark: SparkSession, n_examples: int = 12_000, seed: int
     parts = drawn.select(
         "id", "pattern.kind", lead.alias("lead"), F.array_join(value, "").alias("value")
     )
+    return _annotated(parts, one_of(F.lit(_ENDINGS), "ending"))
+
+
+def proven_annotations(docs: DataFrame, max_examples: int = 4000, seed: int = 42) -> DataFrame:
+    """Up to `max_examples` distinct snippets around what the strict detectors prove in a corpus.
+
+    They show the formats and contexts that are really in use. Cards and phones are true spans of
+    their loose kinds, and an address teaches that it is neither.
+    """
+    found = docs.select(F.inline_outer(find_all(F.col("text"), DETECTORS)))
+    loose = [F.when(F.col("kind") == strict, kind) for strict, kind in _LOOSE_KINDS.items()]
+    parts = found.where(F.isnotnull("value")).select(
+        F.coalesce(*loose).alias("kind"),
+        # Other numbers nearby have no label, so the snippet stops short of them.
+        F.regexp_extract("before", r"[^0-9]*\z", 0).alias("lead"),
+        "value",
+        "after",
+    )
+    snippets = _annotated(parts, F.regexp_extract("after", "^[^0-9]*", 0)).distinct()
+    return snippets.orderBy(F.xxhash64(F.lit(seed), "text"), "spans").limit(max_examples)
+
+
+def _annotated(parts: DataFrame, ending: Column) -> DataFrame:
     start = F.length("lead")
     span = struct_of(start=start, end=start + F.length("value"), kind=F.col("kind"))
     return parts.select(
-        F.concat("lead", "value", one_of(F.lit(_ENDINGS), "ending")).alias("text"),
+        F.concat("lead", "value", ending).alias("text"),
         F.array_compact(F.array(F.when(F.col("kind").isNotNull(), span))).alias("spans"),
     )

@@ -12,8 +12,8 @@ from shelfcast.llm.bpe import BpeCodec
 from shelfcast.llm.corpus import read_documents, read_labels
 from shelfcast.llm.pii.candidates import GENERATORS
 from shelfcast.llm.pii.detectors import DETECTORS
-from shelfcast.llm.pii.examples import made_up_annotations
-from shelfcast.llm.pii.model import SpanBoosting
+from shelfcast.llm.pii.examples import made_up_annotations, proven_annotations
+from shelfcast.llm.pii.model import SpanBoosting, SpanModel
 from shelfcast.llm.pii.redaction import find_personal_data
 from shelfcast.llm.quality import judge_quality
 from shelfcast.llm.secret_scans import BASE_RULES, SecretLedger
@@ -21,6 +21,7 @@ from shelfcast.llm.sharding import assign_shards
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.substrings import repeated_passages
 from shelfcast.llm.toxicity import fit_toxicity
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -31,6 +32,7 @@ SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 TOXIC_SCORE = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
+LEDGER_SETTING = "spark.shelfcast.secretLedger"
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,19 +95,19 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in each document, from a first scan into an empty ledger."""
-    found = SecretLedger(scratch_folder(spark)).scan(read_documents(spark, sf_dir))
+    """The secrets in each document."""
+    found = secret_ledger(spark).scan(read_documents(spark, sf_dir))
     return _span_report(found, [rule.kind for rule in BASE_RULES])
 
 
 def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The personal data in each document, by kind and then by place."""
-    model = SpanBoosting().fit(made_up_annotations(spark))
+    docs = read_documents(spark, sf_dir)
     kinds = F.lit([detector.kind for detector in (*DETECTORS, *GENERATORS)])
     ranked = F.transform(
         "spans", lambda span: struct_of(rank=F.array_position(kinds, span["kind"]), span=span)
     )
-    found = find_personal_data(read_documents(spark, sf_dir), model)
+    found = find_personal_data(docs, personal_data_model(docs))
     by_kind = found.withColumn("spans", F.sort_array(ranked)["span"])
     return _span_report(by_kind, [detector.kind for detector in DETECTORS])
 
@@ -125,6 +127,18 @@ def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def secret_ledger(spark: SparkSession) -> SecretLedger:
+    """The ledger in the folder that `LEDGER_SETTING` names. Without one, everything is unseen."""
+    path = spark.conf.get(LEDGER_SETTING, None)
+    return SecretLedger(Folder(spark, path) if path else scratch_folder(spark))
+
+
+def personal_data_model(docs: DataFrame) -> SpanModel:
+    """A model learned from what is proven in these documents, and from made-up other formats."""
+    annotated = proven_annotations(docs).unionByName(made_up_annotations(docs.sparkSession))
+    return SpanBoosting().fit(annotated)
+
+
 def mixture_plan(sizes: DataFrame) -> DataFrame:
     """The production mixture for documents of these sizes."""
     weights = mixing.cycled_weights(sizes, SOURCE_WEIGHTS)

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.pii.examples import made_up_annotations
+from shelfcast.llm.pii.examples import made_up_annotations, proven_annotations
 from shelfcast.llm.pii.model import SpanBoosting
 from shelfcast.llm.pii.redaction import find_personal_data, redact_personal_data
 from tests.compare import plan_of
@@ -91,6 +91,14 @@ def test_context_decides_between_spans_of_the_same_format(spark, model):
     assert own_columns(redact_personal_data(docs, model), docs) == expected
 
 
+def test_proven_spans_become_distinct_examples_in_their_own_context(spark):
+    text = "no. 7 ring +1 202 555 0143 or ping 192.0.2.1 now"
+    assert listed(proven_annotations(documents(spark, [(1, text), (2, text), (3, None)]))) == [
+        (" or ping 192.0.2.1 now", []),
+        (" ring +1 202 555 0143 or ping ", [(6, 21, "phonelike")]),
+    ]
+
+
 def test_empty_tables(spark, no_documents):
-    untrained = SpanBoosting().fit(made_up_annotations(spark, 0))
+    untrained = SpanBoosting().fit(proven_annotations(no_documents))
     assert find_personal_data(no_documents, untrained).isEmpty() and not untrained.thresholds
