@@ -11,7 +11,6 @@ from shelfcast.llm import queries
 from shelfcast.llm.corpus import limit_python_batches, read_documents, read_labels
 from shelfcast.llm.mixing import document_sizes, mix
 from shelfcast.llm.quality import filter_quality
-from shelfcast.llm.secret_scans import SecretLedger
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.sources.scratch import scratch_folder, scratch_scope
 from shelfcast.sources.sinks import write_parquet
@@ -30,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder. All rows stay, and those without one are unchanged."""
-    return SecretLedger(scratch_folder(spark)).redact(docs)
+    return queries.secret_ledger(spark).redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
