@@ -24,6 +24,9 @@ MAX_BINS = 255
 _VECTOR = "_features"
 _PREDICTION = "_prediction"
 _REMEMBERED_FITS = 16
+# The learning rate is the share of the residual that a tree corrects, but MLlib fits each
+# tree to twice the residual.
+_GRADIENT_PER_RESIDUAL = 2
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ class DemandModel:
             return "fixed linear rule"
         return (
             f"MLlib gradient-boosted trees ({trees.getNumTrees} trees, "
-            f"depth {trees.getMaxDepth()}, learning rate {trees.getStepSize()})"
+            f"depth {trees.getMaxDepth()}, "
+            f"learning rate {trees.getStepSize() * _GRADIENT_PER_RESIDUAL})"
         )
 
     def predict_unfloored(self, rows: DataFrame, name: str) -> DataFrame:
@@ -143,7 +147,7 @@ class Boosting:
             lossType="squared",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
+            stepSize=self.learning_rate / _GRADIENT_PER_RESIDUAL,
             seed=self.seed,
             maxBins=MAX_BINS,
             minWeightFractionPerNode=leaf_share,
