@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="shelfcast-")
+        local = Folder(spark, tempfile.gettempdir())
+        path = OwnFolder(local, "shelfcast", temporary=True).folder.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)
