@@ -46,6 +46,8 @@ LENGTH_PADDING = 50
 # text 95 times out of 100.
 _MARKER_LOG_ODDS = math.log(1 / 2000)
 _MARKER_PRECISION = 0.95
+# Below this, a term's weight would be under 0.02.
+_LEAST_EVIDENCE = -4
 _FAMILIES = 64
 _RARE_WORD_LETTERS = 7
 _LEVEL_BINS_PER_UNIT = 50
@@ -119,10 +121,10 @@ def fit_toxicity(
 
 
 def term_weights(training: DataFrame, toxic_share: float) -> DataFrame:
-    """The words and stems that more likely than not mark toxicity: `term`, `weight`, `evidence`.
+    """The words and stems that may mark toxicity: `term`, `weight`, and `evidence` as log-odds.
 
-    The weight is that likelihood times the term's precision. Near copies are one family and count
-    as one text, or every rare word of a much-copied toxic text would pass for a marker.
+    The weight is the probability of that times the term's precision. Near copies are one family
+    and count as one text, or every rare word of a much-copied toxic text would pass for a marker.
     """
 
     @F.arrow_udf("family int, terms array<string>")
@@ -152,7 +154,7 @@ def term_weights(training: DataFrame, toxic_share: float) -> DataFrame:
         + clean * math.log((1 - marker_rate) / (1 - toxic_share))
     )
     weight = _logistic(evidence) * toxic / (toxic + clean + 1)
-    markers = counts.where(F.col("term").isNotNull() & (evidence > 0))
+    markers = counts.where(F.col("term").isNotNull() & (evidence > _LEAST_EVIDENCE))
     return markers.select("term", weight.alias("weight"), evidence.alias("evidence"))
 
 
