@@ -8,6 +8,8 @@ Null is a source like any other, and texts play no part. Every row gets a slot o
 with equal ids, null included, are interchangeable. An empty table gives no rows.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +48,14 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
     return interleaved.select(placed.alias("row")).select("row.*")
 
 
-def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 42) -> None:
-    """Write the rows with their `slot` to a new Parquet folder, one file per `shard`, in order."""
+def write_shards(
+    docs: DataFrame, path: str, n_shards: int, seed: int = 42, rows_per_file: int = 200_000
+) -> None:
+    """Write the rows with their `slot` to a new Parquet folder, with a subfolder per `shard`.
+
+    A shard's files, in the order of their names, hold its rows in slot order. Each file is
+    written by a task of its own, so a shard may be any size.
+    """
     identity = struct_of(doc_id=F.col("doc_id"), source=F.col("source")).alias("identity")
     places = (
         assign_shards(docs.select("doc_id", "source"), n_shards, seed)
@@ -59,5 +67,7 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 42) -> N
     place = F.element_at("places", F.col("turn"))
     doc = F.col("doc").withField("shard", place["shard"]).withField("slot", place["slot"])
     placed = joined.withColumn("turn", turn).select(doc.alias("doc")).select("doc.*")
-    ordered = placed.repartitionById(n_shards, "shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    files_per_shard = max(1, math.ceil(docs.count() / n_shards / rows_per_file))
+    file = F.col("shard") * files_per_shard + F.floor(F.col("slot") / rows_per_file).cast("int")
+    dealt = placed.repartitionById(n_shards * files_per_shard, file)
+    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

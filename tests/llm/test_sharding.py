@@ -32,10 +32,11 @@ def test_shards_are_even_gapless_and_each_like_the_whole(placed):
 
 
 def test_written_shards_hold_the_assigned_rows_in_slot_order(spark, placed, tmp_path):
-    write_shards(documents(spark, ROWS[::-1]), str(tmp_path / "shards"), 24)
+    write_shards(documents(spark, ROWS[::-1]), str(tmp_path / "shards"), 24, rows_per_file=30)
     for shard in range(24):
-        (file,) = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
-        written = [(r["slot"], r["doc_id"], r["text"]) for r in pq.read_table(file).to_pylist()]
+        first, second = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        rows = pq.read_table(first).to_pylist() + pq.read_table(second).to_pylist()
+        written = [(row["slot"], row["doc_id"], row["text"]) for row in rows]
         assert written == sorted((r.slot, r.doc_id, r.text) for r in placed if r.shard == shard)
 
 
