@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two  WORDS\n",
-    "no break here \x1c\x85 İstanbul ÉTÉ ß",
-    "﻿😀 é 漢字。次の文！ \x00 end",
+    "no\u00a0break\u2003here \x1c\x85 İstanbul ÉTÉ ß",
+    "\ufeff😀 é 漢字。次の文！ \x00 end",
 ]
 
 # Extra columns named like those that the operators make for themselves or return.

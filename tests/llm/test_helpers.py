@@ -24,9 +24,9 @@ def test_overlapping_spans_are_merged_and_replaced_by_code_point(spark):
     spans = F.expr("array((1, 4), (2, 3), (3, 5), (5, 6), (8, 9))").cast(
         "array<struct<start: int, end: int>>"
     )
-    replaced = replace_spans(F.lit("😀12345﻿7é9"), spans, lambda _: F.lit("_"))
+    replaced = replace_spans(F.lit("😀12345\ufeff7é9"), spans, lambda _: F.lit("_"))
     merged, text = spark.range(1).select(merge_spans(spans), replaced).first()
-    assert merged == [(1, 6), (8, 9)] and text == "😀__﻿7_9"
+    assert merged == [(1, 6), (8, 9)] and text == "😀__\ufeff7_9"
 
 
 def test_the_binomial_bound_is_exact(spark):
