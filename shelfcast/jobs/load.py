@@ -1,12 +1,14 @@
 """Loading delivered CSV files, and merging what they hold into stored tables."""
 
 import logging
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.concurrency import run_together
 from shelfcast.jobs.deliveries import QUARANTINE, store_delivery
+from shelfcast.jobs.stages import DELIVERIES
 from shelfcast.operators.changes import DELETED, diff
 from shelfcast.operators.cleaning import (
     STOCK_QUANTITIES,
@@ -29,13 +31,18 @@ log = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 
+_MERGED = "_MERGED"
+
 
 def load_and_merge(inputs: Inputs, output: Folder) -> None:
     """Store the delivered files for later runs, and merge sales and counts into their tables."""
-    if delivery := store_delivery(inputs, output):
-        log.info("the last delivery is in %s", delivery.path)
+    store_delivery(inputs, output)
+    newest_first = (run.folder for run in VersionedFolder(output / DELIVERIES).newest_first())
+    waiting = list(takewhile(lambda delivery: not (delivery / _MERGED).exists(), newest_first))
+    for delivery in reversed(waiting):
         merge_sales(sales_table(inputs.sales, output), read_parquet(delivery / SALES.name))
         upsert_stock(stock_table(inputs.stock, output), read_parquet(delivery / STOCK.name))
+        delivery.add_marker(_MERGED)
 
 
 def load_feed(lines: DataFrame, feed: str, output: Folder) -> DataFrame:

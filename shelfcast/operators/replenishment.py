@@ -82,12 +82,13 @@ def _sold_before(sales: DataFrame, stock: DataFrame) -> DataFrame:
     counts = stock.where(F.isnotnull("on_hand_units")).select("sku_id", "date", "on_hand_units")
     so_far = sku_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_stock = F.when(holds(F.col("on_hand_units") == 0), 0).otherwise(F.col("units_sold"))
-    return asof_join(sales.select("sku_id", "date", "units_sold"), counts).select(
+    totals = asof_join(sales.select("sku_id", "date", "units_sold"), counts).select(
         "sku_id",
+        "date",
         F.sum("units_sold").over(so_far).alias("sold"),
         F.sum(in_stock).over(so_far).alias("sold_in_stock"),
-        F.date_add("date", 1).alias("next_day"),
-    ).withColumnRenamed("next_day", "date")
+    )
+    return totals.withColumn("date", F.date_add("date", 1))
 
 
 def review_reorder_points(
