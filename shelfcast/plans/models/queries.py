@@ -77,7 +77,7 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def native_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the backtest model's splits, weighted by the error they removed."""
     model = Boosting().fit(_split(spark, data_dir).train)
-    return _ranked_and_written(spark, importance.native_importance(model))
+    return _ranked_and_written(spark, importance.native_importance(spark, model))
 
 
 def permutation_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
