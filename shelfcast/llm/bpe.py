@@ -1,13 +1,16 @@
 """BPE encoding in which text that documents share is encoded only once.
 
 A rolling hash cuts each text where its content says so, so a passage gives the same chunks
-wherever it stands. Only digests are shuffled to find the chunks that occur twice. Each of those is
-cut from one document and encoded, and its ids go to all documents that hold it. Everything else
-is encoded in place, and the joins between the pieces are repaired by `Stitcher`.
+wherever it stands. Only digests are shuffled to find the chunks that two documents have. Each of
+those is cut from one document and encoded, and its ids go to all that hold it. Everything else is
+encoded in place, and the joins between the pieces are repaired by `Stitcher`.
+
+Repeats of one row, such as the epochs of a mixture, are one document and cause no shuffle. Those
+that follow each other share their encoding.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,8 +82,8 @@ class BpeCodec:
         chunks = materialize(content_chunks(docs))
         shared = materialize(
             chunks.groupBy("digest")
-            .agg(F.count("*").alias("uses"), F.min(F.struct("key", "start", "end")).alias("first"))
-            .where(F.col("uses") > 1)
+            .agg(F.min(F.struct("key", "start", "end")).alias("first"), F.max("key").alias("last"))
+            .where(F.col("first.key") != F.col("last"))
             .select("digest", "first.*")
         )
         possible = possibly_in(chunks, shared, ["digest"])
@@ -153,7 +156,10 @@ class BpeCodec:
             stitcher = Stitcher(encoding.value, token_bytes.value)
             for batch in batches:
                 rows = zip(batch["data"].to_pylist(), batch["reused"].to_pylist(), strict=True)
-                ids = pa.array([stitched(stitcher, *row) for row in rows], pa.list_(pa.int32()))
+                encoded = []
+                for row, repeats in groupby(rows):
+                    encoded += [stitched(stitcher, *row)] * len(list(repeats))
+                ids = pa.array(encoded, pa.list_(pa.int32()))
                 yield batch.select(["doc_id", "reused_bytes"]).add_column(1, "ids", ids)
 
         reused_bytes = F.aggregate(

@@ -13,7 +13,7 @@ from shelfcast.llm.vocabulary import Stitcher, load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 from tests.rows import listed
 
-FRAGMENTS = ["'", "ll", "'s", " ", "  ", "\n", " ", "a", "é", "漢", "😀", "7", "the", "-"]
+FRAGMENTS = ["'", "ll", "'s", " ", "  ", "\n", "\u00a0", "a", "é", "漢", "😀", "7", "the", "-"]
 FRAGMENTS += ["<|endoftext|>", "<|", "a" * 70, "=" * 90, " " * 50, "0" * 61, "\n" * 45]
 
 
@@ -70,7 +70,7 @@ def test_documents_are_encoded_as_by_the_library_and_come_back(cluster, codec, l
     texts = [*ODD_TEXTS, noise, f"x{noise}y", unspaced, f"前{unspaced}", "a" * 100_000]
     texts += [prose(1, 30_000) + passage, *(prose(n, 50) + passage + " " * n for n in range(2, 9))]
     rows = [*enumerate(texts + [passage] * 200), (7, noise), (7, "another text"), (None, passage)]
-    rows.append((999, prose(99, 300)))
+    rows += [(999, prose(99, 300))] * 5
     docs = documents(cluster, rows)
     encoded = codec.encode(docs).withColumn("text", codec.decode("ids")).collect()
     assert in_order((row.doc_id, row.text, row.ids) for row in encoded) == in_order(
@@ -78,7 +78,7 @@ def test_documents_are_encoded_as_by_the_library_and_come_back(cluster, codec, l
         for doc_id, text in rows
     )
     assert all(row.reused_bytes > len(passage) / 2 for row in encoded if passage in row.text)
-    assert [row.reused_bytes for row in encoded if row.doc_id == 999] == [0]
+    assert [row.reused_bytes for row in encoded if row.doc_id == 999] == [0] * 5
 
 
 def test_any_ids_are_decoded_as_by_the_library(spark, codec, library):
