@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import struct_of
-
 SPACE = r"[\x20\x09-\x0D]"
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
@@ -37,7 +35,9 @@ def worded_lines(text: Column) -> Column:
 
 def row_key() -> Column:
     """A join key named `key` that is never null and tells apart different texts under one id."""
-    return struct_of(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text")).alias("key")
+    # The cast gives it the very type of a stored key, or a join's partitioning couldn't be reused.
+    key = F.struct("doc_id", F.xxhash64("text"))
+    return key.cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def packed(docs: DataFrame) -> DataFrame:
