@@ -18,8 +18,8 @@ GENERATORS = (
         r"[\[( ](?:at[\])]|dot[\]) ]|@ )",
     ),
     Detector("netaddress", r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}", ":"),
-    Detector("cardlike", r"[0-9](?:[ .-]?[0-9]){12,18}", DIGIT),
-    Detector("phonelike", r"[+(0-9](?:[ ()./-]{0,2}[0-9]){6,15}", DIGIT),
+    Detector("cardlike", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])", DIGIT),
+    Detector("phonelike", r"(?<![0-9])[+(0-9](?:[ ()./-]{0,2}[0-9]){6,15}(?!\.?[0-9])", DIGIT),
     Detector("ssn", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", DIGIT),
     Detector("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", DIGIT),
     Detector("birthdate", r"[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}", DIGIT),
@@ -63,7 +63,9 @@ def features(candidate: Column) -> dict[str, Column]:
         "has_gap": value.contains("::"),
         "is_spelled": value.rlike(r"\bdot\b|@"),
         "passes_luhn": passes_luhn(value),
-        "is_fragment": before.rlike(r"(?:\w|[0-9][ .:-])\z") | after.rlike(r"^(?:\w|[ .:-][0-9])"),
+        "is_in_word": before.rlike(r"\w\z") | after.rlike(r"^\w"),
+        "follows_number": before.rlike(r"[0-9][ .:-]\z"),
+        "precedes_number": after.rlike("^[ .:-][0-9]"),
         "has_unit": after.rlike(rf"(?i)^ ?(?:%|(?:{_UNITS})\b)"),
         **{f"cue_{name}": before.rlike(rf"(?i)\b(?:{words})\b") for name, words in CUES.items()},
     }

@@ -34,6 +34,7 @@ _PATTERNS = (
         "################|#### #### #### ####|####-####-####-####|3### ###### #####",
         f"card |visa |paid with |{_PLAIN}",
     ),
+    ("cardlike", "################", "12:30:45.6789 |box 1234 |lot 7-77777 "),
     ("cardlike", "3##############|4############", "card |amex |credit card number "),
     (
         None,

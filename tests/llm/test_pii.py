@@ -82,6 +82,7 @@ def test_context_decides_between_spans_of_the_same_format(spark, model):
         "😀 jo [at] example [dot] org or jo@example.org": "😀 [MAILBOX] or [EMAIL]",
         "ring +1 (202) 555-0143 from 192.0.2.1": "ring [PHONE] from [IP]",
         "it is (202) 555-0143, or 4111111111111111": "it is [PHONELIKE], or [CARD]",
+        "both +1 (202) 555-0143 4111111111111111 here": "both [PHONELIKE] [CARDLIKE] here",
     }
     clean = [*ODD_TEXTS, prose(1, 20_000), "Your order 2025550143 left", "Released on 1984-03-12."]
     clean += ["at 12:30:45, version 2.0.", "commit 04dbebab9185687331eeaaf9ac699e1188f962"]
