@@ -79,7 +79,7 @@ def join_sparse(
     """
     if keys is None and fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    possible, hopeless = _split_by_keys(rows, table if keys is None else keys, [key])
+    possible, hopeless = split_by_keys(rows, table if keys is None else keys, [key])
     joined = possible.join(table.hint("merge"), key, how)
     return joined if how == "inner" else joined.unionByName(hopeless, allowMissingColumns=True)
 
@@ -90,13 +90,14 @@ def possibly_in(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> Dat
     A Bloom filter of at most `FILTER_WORDS` words decides. With so many keys that it would be
     full, every row passes.
     """
-    possible, _ = _split_by_keys(rows, keys, columns)
+    possible, _ = split_by_keys(rows, keys, columns)
     return possible
 
 
-def _split_by_keys(
+def split_by_keys(
     rows: DataFrame, keys: DataFrame, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
+    """The rows that are `possibly_in` the keys, and all others, which certainly aren't."""
     n_keys = keys.count()
     if n_keys == 0:
         return rows.limit(0), rows

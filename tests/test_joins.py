@@ -31,3 +31,11 @@ def test_only_a_measured_small_table_is_broadcast(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert joins.fits_broadcast(frame(spark, "text string", [("short",), (None,)]))
     assert not joins.fits_broadcast(frame(spark, "text string", [("long" * 300,)]))
+
+
+def test_a_split_puts_each_row_on_one_side_and_no_key_among_the_absent(spark):
+    rows = spark.range(2000).select(F.nullif("id", F.lit(7)).alias("key"))
+    keys = spark.range(0, 2000, 40).toDF("key")
+    possible, absent = joins.split_by_keys(rows, keys, ["key"])
+    assert_same_rows(possible.unionByName(absent), rows)
+    assert absent.join(keys, "key").isEmpty()
