@@ -5,19 +5,26 @@ Sorting all rows by that fraction interleaves the sources, so any stretch of the
 a batch inside one, holds them in proportion. Both ranks are distributed prefix counts.
 
 Null is a source like any other, and texts play no part. Every row gets a slot of its own; rows
-with equal ids, null included, are interchangeable. An empty table gives no rows.
+with equal ids, null included, are interchangeable, and are spread over tasks like any others.
+An empty table gives no rows.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import struct_of
-from shelfcast.operators.joins import join_lookup
+from shelfcast.llm.arrays import as_columns, struct_of
+from shelfcast.operators.joins import join_lookup, skewed_join, split_by_keys
 from shelfcast.operators.running import with_rank
 from shelfcast.sources.scratch import materialize
 
+# By default JSON cuts times to milliseconds, which would make different rows look equal.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def assign_shards(rows: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
     """Add `shard` and a gapless `slot` from 0, in place of any columns with those names.
@@ -30,15 +37,16 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
         rows.select(
             struct_of(source=F.col("source")).alias("group"),
             F.xxhash64(F.lit("shard"), F.lit(seed), "doc_id").alias("shuffle"),
+            F.monotonically_increasing_id().alias("serial"),
             F.struct("*").alias("row"),
         )
     )
     counts = materialize(keyed.groupBy("group").count())
-    ranked = with_rank(keyed, ["shuffle"], "rank", by=["group"])
+    ranked = with_rank(keyed, ["shuffle", "serial"], "rank", by=["group"])
     fraction = (F.col("rank") - 0.5) / F.col("count")
-    spaced = join_lookup(ranked, counts, "group", spread="shuffle")
-    stored = materialize(spaced.select("row", "shuffle", fraction.alias("fraction")))
-    interleaved = with_rank(stored, ["fraction", "shuffle"], "rank")
+    spaced = join_lookup(ranked, counts, "group", spread="serial")
+    stored = materialize(spaced.select("row", "shuffle", "serial", fraction.alias("fraction")))
+    interleaved = with_rank(stored, ["fraction", "shuffle", "serial"], "rank")
 
     position, total = F.col("rank") - 1, F.lit(max(keyed.count(), 1))
     shard = F.call_function("div", position * n_shards, total)
@@ -54,20 +62,21 @@ def write_shards(
     """Write the rows with their `slot` to a new Parquet folder, with a subfolder per `shard`.
 
     A shard's files, in the order of their names, hold its rows in slot order. Each file is
-    written by a task of its own, so a shard may be any size.
+    written by a task of its own, so a shard may be any size. Repeats of a row travel as one, and
+    are copied out again to their slots.
     """
-    identity = struct_of(doc_id=F.col("doc_id"), source=F.col("source")).alias("identity")
-    places = (
-        assign_shards(docs.select("doc_id", "source"), n_shards, seed)
-        .groupBy(identity)
-        .agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
-    )
-    joined = docs.select(identity, F.struct("*").alias("doc")).join(places, "identity")
-    turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64("doc.text")))
-    place = F.element_at("places", F.col("turn"))
-    doc = F.col("doc").withField("shard", place["shard"]).withField("slot", place["slot"])
-    placed = joined.withColumn("turn", turn).select(doc.alias("doc")).select("doc.*")
-    files_per_shard = max(1, math.ceil(docs.count() / n_shards / rows_per_file))
+    content = F.unhex(F.md5(F.to_json(F.struct("*"), _EXACT_TIMES)))
+    # As a plain column, a filter on it would double the planning time with each column of `docs`.
+    rows = docs.select(as_columns(struct_of(content=content)), F.struct(docs["*"]).alias("doc"))
+    keys = rows.select("content", "doc.doc_id", "doc.source")
+    places = materialize(assign_shards(keys, n_shards, seed).select("content", "shard", "slot"))
+    repeated = materialize(places.groupBy("content").count().where(F.col("count") > 1))
+    doubtful, single = split_by_keys(rows, repeated, ["content"])
+    distinct = single.unionByName(doubtful.dropDuplicates(["content"]))
+    joined = skewed_join(places, distinct, "content", spread=F.struct("shard", "slot"))
+    doc = F.col("doc").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    placed = joined.select(doc.alias("doc")).select("doc.*")
+    files_per_shard = max(1, math.ceil(places.count() / n_shards / rows_per_file))
     file = F.col("shard") * files_per_shard + F.floor(F.col("slot") / rows_per_file).cast("int")
     dealt = placed.repartitionById(n_shards * files_per_shard, file)
     dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
@@ -40,6 +41,22 @@ def test_written_shards_hold_the_assigned_rows_in_slot_order(spark, placed, tmp_
         assert written == sorted((r.slot, r.doc_id, r.text) for r in placed if r.shard == shard)
 
 
+def test_rows_without_ids_and_a_much_repeated_row_are_all_written(cluster, tmp_path):
+    number = F.greatest("id", F.lit(1000))
+    docs = cluster.range(3000).select(
+        F.lit(None).cast("long").alias("doc_id"),
+        F.lit("web").alias("source"),
+        (number % 5).cast("string").alias("text"),
+        F.timestamp_micros(number).alias("fetched"),
+        F.create_map(F.lit("kind"), F.lit("page")).alias("content"),
+    )
+    write_shards(docs, str(tmp_path / "shards"), 4)
+    written = cluster.read.parquet(str(tmp_path / "shards"))
+    assert listed(written, "shard", "slot") == [divmod(place, 750) for place in range(3000)]
+    assert listed(written, "fetched", "text") == listed(docs, "fetched", "text")
+    assert written.first().content == {"kind": "page"}
+
+
 def test_another_seed_deals_differently(spark, placed):
     other = assign_shards(documents(spark, ROWS), 24, seed=1)
     stayed = set(listed(other, "doc_id", "shard")) & {(row.doc_id, row.shard) for row in placed}
