@@ -4,14 +4,19 @@ A span starts at every sentence. All spans of the corpus are joined on their dig
 sentence under a span that isn't the first of its kind goes. First means the lowest `doc_id`, with
 null last, and then the earliest place in the text. Only digests and offsets are shuffled, and of
 the texts only those that lose something.
+
+Transcripts and scraped lists run on without stops. Such a sentence counts as several, cut where
+its words say so, so that a passage gets the same cuts wherever it stands.
 """
 
 import re
 from bisect import bisect_left
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +25,42 @@ from shelfcast.llm.text import packed, row_key, text_or_empty, unpacked
 from shelfcast.operators.joins import join_lookup, join_sparse, possibly_in
 from shelfcast.sources.scratch import materialize
 
+RUN_ON_WORDS = 50
+
+# Two clauses and a span of 20 words fit into any passage of `RUN_ON_WORDS`, so none is missed.
+_CLAUSE_WORDS = 15
+_WORD = re.compile(r"\S+")
 # A stop before white space, an ideographic stop or a line break, with closing quotes and blanks.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<![.!?])\s*|["')\]”»]{0,3}\s+)""")
 _LAST_ID = 2**63 - 1
 
 
+def sentence_bounds(text: str) -> list[int]:
+    """The offsets at which sentences start, and the end of the text.
+
+    A sentence of over `RUN_ON_WORDS` words is cut into clauses, which count as sentences.
+    """
+    first = len(text) - len(text.lstrip())
+    stops = [first, *(found.end() for found in _SENTENCE_END.finditer(text, first))]
+    if stops[-1] < len(text):
+        stops.append(len(text))
+    bounds = [first]
+    for start, end in pairwise(stops):
+        if end - start > 2 * RUN_ON_WORDS and len(text[start:end].split()) > RUN_ON_WORDS:
+            bounds += _clause_starts(text, start, end)
+        bounds.append(end)
+    return bounds
+
+
+def _clause_starts(text: str, start: int, end: int) -> list[int]:
+    """Of any `_CLAUSE_WORDS` words after the first, the one with the lowest hash opens a clause."""
+    words = _WORD.finditer(text, start, end)
+    hashed = ((word.start(), xxhash.xxh32_intdigest(word[0].encode())) for word in words)
+    offsets, hashes = np.fromiter(hashed, (np.int64, 2))[1:].T
+    lowest = sliding_window_view(hashes, _CLAUSE_WORDS).argmin(axis=1)
+    return offsets[np.unique(lowest + np.arange(len(lowest)))].tolist()
+
+
 def sentence_spans(
     text: str, min_sentences: int, min_words: int
 ) -> list[tuple[int, int, bytes, bool]]:
@@ -33,10 +69,7 @@ def sentence_spans(
     A run is (start, end, digest, whether the text had it before). White space doesn't affect the
     digest, and a sentence includes the white space after it.
     """
-    first = len(text) - len(text.lstrip())
-    bounds = [first, *(found.end() for found in _SENTENCE_END.finditer(text, first))]
-    if bounds[-1] < len(text):
-        bounds.append(len(text))
+    bounds = sentence_bounds(text)
     sentences = [text[start:end].split() for start, end in pairwise(bounds)]
     words_before = [0, *accumulate(map(len, sentences))]
     plain = [" ".join(tokens).encode() for tokens in sentences]

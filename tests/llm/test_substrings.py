@@ -50,5 +50,28 @@ def test_the_first_occurrence_and_unrelated_rows_stay(spark):
     assert own_columns(remove_repeated_passages(docs), docs) == expected
 
 
+def test_a_passage_of_over_fifty_words_without_stops_always_shares_a_span():
+    chance = random.Random(2)
+    for _ in range(500):
+        vocabulary = [f"wörd{number}" for number in range(chance.choice([1, 5, 5000]))]
+        passage = chance.choices(vocabulary, k=51)
+        digests = []
+        for _ in range(2):
+            words = [str(chance.random()) for _ in range(chance.randint(0, 40))]
+            place = chance.randint(0, len(words))
+            text = " ".join(words[:place] + passage + words[place:])
+            digests.append({digest for _, _, digest, _ in sentence_spans(text, 2, 20)})
+        assert digests[0] & digests[1]
+
+
+def test_run_on_text_loses_only_words_of_the_repeated_passage(spark):
+    passage, before, after = (" ".join(f"{stem}{n}" for n in range(120)) for stem in "pba")
+    rows = [(1, passage), (2, f"Own.\n{passage}\nEnd."), (3, f"{before} {passage} {after}")]
+    first, whole, inside = sorted(repeated_passages(documents(spark, rows)).collect())
+    assert (first.text, whole.text) == (passage, "Own.\nEnd.")
+    assert inside.text.startswith(before) and inside.text.endswith(after)
+    assert inside.text.count("p") <= 45
+
+
 def test_an_empty_table(no_documents):
     assert repeated_passages(no_documents).isEmpty()
