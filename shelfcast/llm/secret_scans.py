@@ -5,6 +5,9 @@ each version of each rule found in each blob, also when that was nothing. A scan
 blob and rule pairs that the ledger lacks, and joins the findings back to every row with that
 content. The ledger holds offsets, never the secrets.
 
+In a first scan nearly every text is new, and is scanned where it lies. In a later one nearly every
+text is known, and is dropped before the shuffle.
+
 A null text is the empty blob. Ids may be null or repeated, also with different texts, and each row
 gets its own text's findings. An empty table gives no rows.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import struct_of
 from shelfcast.llm.spans import matches, replace_spans
 from shelfcast.llm.text import packed, row_key, text_or_empty, unpacked
-from shelfcast.operators.joins import join_lookup, join_sparse
+from shelfcast.operators.joins import join_lookup, join_sparse, split_by_keys
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.sinks import write_parquet
@@ -129,8 +132,7 @@ class SecretLedger:
         return unpacked(join_sparse(packed(versions), notes, "key"), redacted)
 
     def _findings(self, versions: DataFrame, path: Column) -> DataFrame:
-        blob = F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
-        paths = materialize(versions.select(path.alias("path"), row_key(), blob))
+        paths = materialize(versions.select(path.alias("path"), row_key(), _blob()))
         self._scan_unseen(versions, paths)
 
         rank = F.array_position(self._versions(), F.col("rule")).alias("rank")
@@ -165,8 +167,7 @@ class SecretLedger:
         )
         if pending.isEmpty():
             return
-        texts = versions.select(row_key(), text_or_empty().alias("text"))
-        blobs = join_sparse(texts, pending, "key", "inner").dropDuplicates(["key"])
+        blobs = self._contents(versions, paths, pending)
         found = [
             F.when(F.array_contains("rules", _version(rule)), rule.spans(F.col("text")))
             for rule in self._rules
@@ -175,9 +176,29 @@ class SecretLedger:
         with self._scans.publish("scan") as folder:
             write_parquet(blobs.select("blob", "rules", spans.alias("spans")), folder)
 
+    def _contents(self, versions: DataFrame, paths: DataFrame, pending: DataFrame) -> DataFrame:
+        """Each pending `blob` once, with its missing `rules` and its `text`."""
+        # A row needs no lookup if it stands for a blob that no rule has seen, and isn't repeated.
+        exceptions = materialize(
+            paths.groupBy("key")
+            .count()
+            .join(pending.where(F.size("rules") == len(self._rules)), "key", "left")
+            .where(F.col("blob").isNull() | (F.col("count") > 1))
+            .select("key")
+        )
+        texts = versions.select(row_key(), text_or_empty().alias("text"))
+        doubtful, new = split_by_keys(texts, exceptions, ["key"])
+        looked_up = join_sparse(doubtful, pending, "key", "inner").dropDuplicates(["key"])
+        in_place = new.select(_blob(), self._versions().alias("rules"), "text")
+        return in_place.unionByName(looked_up.drop("key"))
+
     def _versions(self) -> Column:
         return F.array(*map(_version, self._rules))
 
 
+def _blob() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("blob")
+
+
 def _version(rule: SecretRule) -> Column:
     return F.lit(rule.version).cast("long")

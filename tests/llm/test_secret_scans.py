@@ -67,6 +67,17 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, output):
     assert scanned_pairs(revised) == 3 * 2 + 3
 
 
+def test_new_copied_repeated_and_known_texts_each_enter_the_ledger_once(cluster, output):
+    ledger = SecretLedger(output, [SecretRule("pin", "pin [0-9]+")])
+    known = [(n, f"pin {n}") for n in range(10)]
+    ledger.scan(documents(cluster, known))
+    new = [(n, f"pin {n}") for n in range(10, 300)]
+    rows = [*known, *new, *new[:20], *((-n, text) for n, text in new[10:40])]
+    found = ledger.scan(documents(cluster, rows))
+    assert listed(found, "doc_id", "spans") == in_order((n, [(0, len(t), "pin")]) for n, t in rows)
+    assert scanned_pairs(ledger) == 300
+
+
 def test_redaction_covers_all_kinds_and_leaves_clean_rows_alone(spark, output):
     secrets = [
         f'token = "{"ab12" * 10}',
