@@ -164,11 +164,14 @@ def calibrate(
     Equal texts are one trial, and a good one if any of their labels says so. Of equally good
     steps the middle one is taken, which leaves a margin on both sides.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    valid = labels.where(F.col("quality").isin(0, 1))
+    known = valid.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     trials = (
         measured.where(~F.col("base_failed"))
+        .select("doc_id", "stratum", "first_step", "key.text_hash")
+        .distinct()
         .join(known, "doc_id")
-        .groupBy("stratum", "first_step", "key.text_hash")
+        .groupBy("stratum", "first_step", "text_hash")
         .agg(F.max("quality").alias("good"))
     )
     histogram = materialize(
