@@ -219,7 +219,7 @@ def filter_quality(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    rejected = _verdicts(docs, labels, control).where(~F.col("kept")).select("key")
+    rejected = _verdicts(docs, labels, control).where(~F.col("kept")).select("key").distinct()
     return unpacked(join_sparse(packed(docs), materialize(rejected), "key", "left_anti"))
 
 

@@ -114,7 +114,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     counted = firsts.groupBy("root").agg(F.min("key").alias("key"), F.count("*").alias("n_rows"))
     tied = materialize(counted.where(F.col("n_rows") > 1))
     others = members.where(~is_first).unionByName(firsts.join(tied, "root", "left_semi"))
-    alone = join_sparse(packed(docs), materialize(others.select("key")), "key", "left_anti")
+    other_keys = materialize(others.select("key").distinct())
+    alone = join_sparse(packed(docs), other_keys, "key", "left_anti")
     picked = (
         join_sparse(packed(docs), tied.select("key"), "key", "inner")
         .groupBy("key")
