@@ -2,9 +2,12 @@ import hashlib
 import os
 from collections import Counter
 
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfcast.llm import quality, simhash
+from shelfcast.operators.joins import join_sparse
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
 
 
@@ -37,5 +40,28 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert words == {"a": 22_500, None: 7500}
 
 
+@pytest.mark.parametrize(
+    ("module", "stage", "kept"),
+    [
+        (quality, corpus_pipeline.keep_good_documents, {1: 1}),
+        (simhash, corpus_pipeline.keep_one_of_each_group, {1: 1, None: 1}),
+    ],
+)
+def test_filters_look_up_a_much_repeated_row_under_one_key(
+    spark, tmp_path, monkeypatch, module, stage, kept
+):
+    table_sizes = []
+
+    def counting_join(rows, table, *arguments):
+        table_sizes.append(table.count())
+        return join_sparse(rows, table, *arguments)
+
+    monkeypatch.setattr(module, "join_sparse", counting_join)
+    rows = [(1, prose(1, 100)), *[(None, "")] * 500]
+    result = stage(spark, documents(spark, rows), store(spark, tmp_path, rows, []))
+    assert Counter(row.doc_id for row in result.collect()) == kept
+    assert set(table_sizes) == {1}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, [], [])).isEmpty()
