@@ -3,29 +3,37 @@
 A span starts at every sentence. All spans of the corpus are joined on their digests, and every
 sentence under a span that isn't the first of its kind goes. First means the lowest `doc_id`, with
 null last, and then the earliest place in the text. Only digests and offsets are shuffled, and of
-the texts only those that lose something.
+the texts only those that share something.
 
 Transcripts and scraped lists run on without stops. Such a sentence counts as several, cut where
 its words say so, so that a passage gets the same cuts wherever it stands.
+
+A passage of `PASSAGE_WORDS` or more goes to the word, wherever its stops fall, because every window
+of that many words is a span too. Equal windows have the same anchor, so windows are hashed only
+around the anchors that recur somewhere outside the sentences that go anyway.
 """
 
 import re
 from bisect import bisect_left
+from collections.abc import Callable
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfcast.llm.spans import merge_spans, replace_spans
+from shelfcast.llm.arrays import struct_of
+from shelfcast.llm.spans import merge_spans, replace_spans, with_reach
 from shelfcast.llm.text import packed, row_key, text_or_empty, unpacked
 from shelfcast.operators.joins import join_lookup, join_sparse, possibly_in
 from shelfcast.sources.scratch import materialize
 
 RUN_ON_WORDS = 50
+PASSAGE_WORDS = 51
 
 # Two clauses and a span of 20 words fit into any passage of `RUN_ON_WORDS`, so none is missed.
 _CLAUSE_WORDS = 15
@@ -33,6 +41,10 @@ _WORD = re.compile(r"\S+")
 # A stop before white space, an ideographic stop or a line break, with closing quotes and blanks.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<![.!?])\s*|["')\]”»]{0,3}\s+)""")
 _LAST_ID = 2**63 - 1
+# A window has 2 ** 5 runs of words to choose its anchor from.
+_ANCHOR_BITS = 5
+# By code point. The last entry stands for all higher ones, none of which is white space.
+_IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
 
 def sentence_bounds(text: str) -> list[int]:
@@ -84,11 +96,65 @@ def sentence_spans(
     return spans
 
 
+def anchored_regions(text: str, weights: np.ndarray) -> list[tuple[int, int, int, bool]]:
+    """The stretches of neighbouring windows with one anchor, as spans with the anchor's digest.
+
+    A window's anchor is its run of words with the lowest hash, by the `_anchor_weights`.
+    """
+    offsets, hashes = _hashed_words(text)
+    n_words = len(weights) + 2**_ANCHOR_BITS - 1
+    if len(hashes) < n_words:
+        return []
+    runs = np.correlate(hashes, weights).view(np.int64)
+    # With its place in the lower half of each hash, a minimum also tells where it lies.
+    lowest = runs >> 32 << 32 | np.arange(len(runs))
+    for power in range(_ANCHOR_BITS):
+        lowest = np.minimum(lowest[: -(2**power)], lowest[2**power :])
+    cuts = np.concatenate([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [len(lowest)]])
+    starts, ends = offsets[cuts[:-1]].tolist(), offsets[cuts[1:] + n_words - 1].tolist()
+    digests = runs[lowest[cuts[:-1]] & 0xFFFFFFFF].tolist()
+    regions, seen = [], set()
+    for start, end, digest in zip(starts, ends, digests, strict=True):
+        regions.append((start, end, digest, digest in seen))
+        seen.add(digest)
+    return regions
+
+
+def _anchor_weights(n_words: int) -> np.ndarray:
+    """An odd factor for each word of an anchor, for windows of `n_words`."""
+    places = range(n_words - 2**_ANCHOR_BITS + 1)
+    return np.array([xxhash.xxh3_64_intdigest(b"%d" % place) | 1 for place in places], np.uint64)
+
+
+def word_windows(
+    text: str, regions: list[dict], n_words: int
+) -> list[tuple[int, int, bytes, bool]]:
+    """Every run of `n_words` words in sorted, disjoint regions, in the form of `sentence_spans`."""
+    windows, seen = [], set()
+    for region in regions:
+        offsets, hashes = _hashed_words(text[region["start"] : region["end"]])
+        bounds, data = (offsets + region["start"]).tolist(), hashes.tobytes()
+        for first in range(len(hashes) - n_words + 1):
+            digest = xxhash.xxh3_128_digest(data[8 * first : 8 * (first + n_words)])
+            windows.append((bounds[first], bounds[first + n_words], digest, digest in seen))
+            seen.add(digest)
+    return windows
+
+
+def _hashed_words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets at which words start, followed by the end of the text, and the words' hashes."""
+    is_space = _IS_SPACE.take(np.frombuffer(f" {text}".encode("utf-32-le"), "<u4"), mode="clip")
+    starts = np.flatnonzero(is_space[:-1] > is_space[1:])
+    hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, text.split()))
+    return np.append(starts, len(text)), np.fromiter(hashes, np.uint64, len(starts))
+
+
 def repeated_passages(docs: DataFrame, min_sentences: int = 2, min_words: int = 20) -> DataFrame:
     """One row per input row: `doc_id`, the `text` without repeats, and the spans `removed`.
 
     A span has at least `min_sentences` sentences, and more until it has `min_words` words, so
-    that short sentences which meet by chance don't count. Texts without a span stay as they are,
+    that short sentences which meet by chance don't count. Any `PASSAGE_WORDS` words in a row, or
+    `min_words` if that is more, are a span as well. Texts without a span stay as they are,
     null included, and a text that is all repeats becomes empty. Rows with equal ids tie for first
     and take nothing from each other. Other columns are ignored, and an empty table gives no rows.
     """
@@ -108,7 +174,57 @@ def remove_repeated_passages(
 
 
 def _with_removals(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
-    spans = materialize(_all_spans(docs, min_sentences, min_words))
+    if min_sentences < 1:
+        raise ValueError("a span needs at least one sentence")
+    texts = docs.select(row_key(), text_or_empty().alias("text"))
+    spans = _all_spans(texts, lambda t: sentence_spans(t, min_sentences, min_words), pa.binary())
+    sentences = materialize(_stretches(_repeats(spans)))
+    windows = _unsettled_windows(texts, sentences, max(PASSAGE_WORDS, min_words))
+    covered = sentences.select("key", F.inline("stretches")).unionByName(
+        _repeats(windows).select("key", "start", "end")
+    )
+    removals = _stretches(covered).withColumnRenamed("stretches", "removed")
+    shortened = replace_spans(F.col("doc.text"), F.col("removed"), lambda _: F.lit(""))
+    noted = join_sparse(packed(docs), materialize(removals), "key")
+    return noted.withColumn("shortened", shortened)
+
+
+def _unsettled_windows(texts: DataFrame, settled: DataFrame, n_words: int) -> DataFrame:
+    """All occurrences of each window that may be a repeat outside the `settled` stretches."""
+    weights = _anchor_weights(n_words)
+    regions = _all_spans(texts, lambda text: anchored_regions(text, weights), pa.int64())
+    anchors = materialize(_digests_outside(_repeats(regions), settled))
+    possible = possibly_in(regions, anchors, ["digest"])
+    suspect = materialize(_stretches(join_lookup(possible, anchors, "digest", spread="key")))
+    marked = join_sparse(texts, suspect, "key", "inner").select("key", "text", "stretches")
+    return _all_spans(marked, lambda text, parts: word_windows(text, parts, n_words), pa.binary())
+
+
+def _digests_outside(spans: DataFrame, settled: DataFrame) -> DataFrame:
+    """The distinct digests of the spans that lie within none of their text's stretches."""
+
+    def entry(span: Column, end: Column, digest: Column) -> Column:
+        return struct_of(start=span["start"], digest=digest, end=end, needed=span["end"])
+
+    def if_outside(span: Column, reach: Column) -> Column:
+        return F.when(reach.isNull() | (span["needed"] > reach), span["digest"])
+
+    # Stretches have no digest, so they sort first at their start. Only they extend the reach.
+    stretches = F.transform("stretches", lambda s: entry(s, s["end"], F.lit(None).cast("long")))
+    asked = F.transform("spans", lambda s: entry(s, F.lit(0), s["digest"]))
+    ordered = F.sort_array(F.concat(F.coalesce(stretches, F.array()), asked))
+    return (
+        spans.groupBy("key")
+        .agg(F.collect_set(F.struct("start", "end", "digest")).alias("spans"))
+        .join(settled, "key", "left")
+        .select(F.explode_outer(with_reach(ordered, if_outside)).alias("digest"))
+        .where(F.col("digest").isNotNull())
+        .distinct()
+    )
+
+
+def _repeats(spans: DataFrame) -> DataFrame:
+    """The stored spans that aren't the first with their digest."""
     order = F.coalesce("key.doc_id", F.lit(_LAST_ID))
     leading = spans.where(~F.col("again"))
     firsts = materialize(
@@ -119,23 +235,23 @@ def _with_removals(docs: DataFrame, min_sentences: int, min_words: int) -> DataF
     )
     possible = possibly_in(leading, firsts, ["digest"])
     later = join_lookup(possible, firsts, "digest", spread="key").where(order > F.col("first"))
-    covered = later.drop("first").unionByName(spans.where("again"))
-    listed = covered.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    removals = listed.select("key", merge_spans(F.sort_array("spans")).alias("removed"))
-    shortened = replace_spans(F.col("doc.text"), F.col("removed"), lambda _: F.lit(""))
-    noted = join_sparse(packed(docs), materialize(removals), "key")
-    return noted.withColumn("shortened", shortened)
+    return later.drop("first").unionByName(spans.where("again"))
 
 
-def _all_spans(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
-    if min_sentences < 1:
-        raise ValueError("a span needs at least one sentence")
+def _stretches(spans: DataFrame) -> DataFrame:
+    """For each `key`, the `stretches` that its spans cover."""
+    listed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return listed.select("key", merge_spans(F.sort_array("spans")).alias("stretches"))
+
+
+def _all_spans(rows: DataFrame, find: Callable[..., list[tuple]], digest: pa.DataType) -> DataFrame:
+    """A stored table of each `key` with the spans that `find` makes of its row's other columns."""
+    fields = dict(start=pa.int32(), end=pa.int32(), digest=digest, again=pa.bool_())
+    kind = pa.list_(pa.struct(fields))
 
-    @F.arrow_udf("array<struct<start: int, end: int, digest: binary, again: boolean>>")
-    def spans(texts: pa.Array) -> pa.Array:
-        fields = dict(start=pa.int32(), end=pa.int32(), digest=pa.binary(), again=pa.bool_())
-        found = [sentence_spans(text, min_sentences, min_words) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.struct(fields)))
+    @F.arrow_udf(from_arrow_type(kind))
+    def spans(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(find, *(column.to_pylist() for column in columns))), kind)
 
-    listed = docs.select(row_key(), F.inline_outer(spans(text_or_empty())))
-    return listed.where(F.col("digest").isNotNull())
+    listed = rows.select("key", F.inline_outer(spans(*rows.drop("key").columns)))
+    return materialize(listed.where(F.col("digest").isNotNull()))

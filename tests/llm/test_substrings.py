@@ -1,4 +1,6 @@
 import random
+import re
+from itertools import accumulate
 
 from shelfcast.llm.substrings import remove_repeated_passages, repeated_passages, sentence_spans
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, own_columns, prose
@@ -9,8 +11,8 @@ def sentence(number: int, n_words: int) -> str:
 
 
 def without_repeats(corpus: list[list[str]]) -> list[str]:
-    """Walk through all runs of the corpus in order, and strike those that were seen before."""
-    seen, texts = set(), []
+    """Walk through all runs and 51-word windows in order, and strike those seen before."""
+    seen, seen_windows, texts = set(), set(), []
     for sentences in corpus:
         struck = set()
         for start in range(len(sentences)):
@@ -18,7 +20,14 @@ def without_repeats(corpus: list[list[str]]) -> list[str]:
             if run := next((run for run in runs if len("".join(run).split()) >= 20), None):
                 struck |= set(range(start, start + len(run))) if run in seen else set()
                 seen.add(run)
-        texts.append("".join(s for place, s in enumerate(sentences) if place not in struck))
+        words = re.findall(r"\S+\s*", "".join(sentences))
+        before = [0, *accumulate(len(s.split()) for s in sentences)]
+        gone = {word for place in struck for word in range(before[place], before[place + 1])}
+        for start in range(len(words) - 50):
+            window = tuple(words[start : start + 51])
+            gone |= set(range(start, start + 51)) if window in seen_windows else set()
+            seen_windows.add(window)
+        texts.append("".join(word for place, word in enumerate(words) if place not in gone))
     return texts
 
 
@@ -73,5 +82,34 @@ def test_run_on_text_loses_only_words_of_the_repeated_passage(spark):
     assert inside.text.count("p") <= 45
 
 
+def test_a_punctuated_passage_planted_mid_sentence_goes_to_the_word(cluster):
+    chance, rows, expected = random.Random(3), [], []
+
+    def own_words() -> str:
+        return "".join(f"😀{chance.random()} " for _ in range(chance.randint(1, 9)))
+
+    for case in range(300):
+        lengths = [[30, 21], [25, 11, 1, 1, 13], [20, 30, 20], chance.choices(range(9, 40), k=6)]
+        stops = set(accumulate(lengths[case % 4]))
+        words = [f"p{case}w{n}" + "." * (n in stops) for n in range(1, max(stops))] + ["on"]
+        first, copy = (gap.join([*words, ""]) for gap in (" ", chance.choice(" \t\n\u3000")))
+        original, before, after = own_words() + first + own_words(), own_words(), own_words()
+        if case % 3:
+            rows += [original, before + copy + after]
+            expected += [original, before + after]
+        else:
+            rows.append(original + before + copy + after)
+            expected.append(original + before + after)
+    found = sorted(repeated_passages(documents(cluster, enumerate(rows))).collect())
+    assert [row.text for row in found] == expected
+
+
+def test_fifty_words_without_whole_sentences_stay_and_one_more_goes(spark):
+    fifty = " ".join(f"p{n}" + "." * (n == 25) for n in range(50))
+    rows = [(1, f"a {fifty} b"), (2, f"c {fifty} more d"), (3, f"e {fifty} more f")]
+    found = sorted(repeated_passages(documents(spark, rows)).collect())
+    assert [row.text for row in found] == [rows[0][1], rows[1][1], "e f"]
+
+
 def test_an_empty_table(no_documents):
     assert repeated_passages(no_documents).isEmpty()
