@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import struct_of
 from shelfcast.llm.pii.candidates import find_all
 from shelfcast.llm.pii.detectors import DETECTORS
+from shelfcast.sources.scratch import materialize
 
 # The generator that proposes loose forms of what a strict detector proves.
 _LOOSE_KINDS = {"card": "cardlike", "phone": "phonelike"}
@@ -108,8 +109,8 @@ def made_up_annotations(spark: SparkSession, n_examples: int = 12_000, seed: int
     return _annotated(parts, one_of(F.lit(_ENDINGS), "ending"))
 
 
-def proven_annotations(docs: DataFrame, max_examples: int = 4000, seed: int = 42) -> DataFrame:
-    """Up to `max_examples` distinct snippets around what the strict detectors prove in a corpus.
+def proven_annotations(docs: DataFrame) -> DataFrame:
+    """All distinct snippets around what the strict detectors prove in a corpus.
 
     They show the formats and contexts that are really in use. Cards and phones are true spans of
     their loose kinds, and an address teaches that it is neither.
@@ -123,8 +124,20 @@ def proven_annotations(docs: DataFrame, max_examples: int = 4000, seed: int = 42
         "value",
         "after",
     )
-    snippets = _annotated(parts, F.regexp_extract("after", "^[^0-9]*", 0)).distinct()
-    return snippets.orderBy(F.xxhash64(F.lit(seed), "text"), "spans").limit(max_examples)
+    return _annotated(parts, F.regexp_extract("after", "^[^0-9]*", 0)).distinct()
+
+
+def starting_annotations(docs: DataFrame) -> DataFrame:
+    """The proven and the made-up annotations, each with a `weight`.
+
+    Only the made-up ones show look-alikes and the other kinds, so their weight grows with the
+    corpus, which would otherwise drown them out.
+    """
+    proven, made_up = materialize(proven_annotations(docs)), made_up_annotations(docs.sparkSession)
+    weight = 1 + proven.count() // made_up.count()
+    return proven.withColumn("weight", F.lit(1)).unionByName(
+        made_up.withColumn("weight", F.lit(weight))
+    )
 
 
 def _annotated(parts: DataFrame, ending: Column) -> DataFrame:

@@ -50,9 +50,11 @@ class SpanModel:
 class SpanBoosting:
     """How to learn a `SpanModel` from rows with a `text` and its true `spans`.
 
-    A candidate is right if a true span has its kind and offsets. The trees learn from at most
-    `max_candidates` candidates of two thirds of the texts. All candidates of the other third set
-    the thresholds: the highest recall that keeps a kind's precision at `min_precision`.
+    A candidate is right if a true span has its kind and offsets. A row with an integer `weight`
+    counts that many times. The trees learn from two thirds of the texts: candidates with equal
+    features and label are pooled, and the `max_candidates` heaviest pools are used. All candidates
+    of the other third set the thresholds: the highest recall that keeps a kind's precision at
+    `min_precision`.
     """
 
     n_trees: int = 12
@@ -69,10 +71,11 @@ class SpanBoosting:
             training = examples.where(~F.col("held_out"))
             if training.isEmpty():
                 return SpanModel("0D", {})
-            sample = training.orderBy("draw", "candidate").limit(self.max_candidates)
-            rows = sample.select("label", "candidate.features.*")
-            names = rows.columns[1:]
-            distinct = materialize(rows.groupBy(rows.columns).count())
+            rows = training.select("weight", "label", "candidate.features.*")
+            names = rows.columns[2:]
+            pools = rows.groupBy("label", *names).agg(F.sum("weight").alias("count"))
+            heaviest = pools.orderBy(F.desc("count"), F.xxhash64(F.lit(self.seed), "label", *names))
+            distinct = materialize(heaviest.limit(self.max_candidates))
             trees = GBTClassifier(
                 weightCol="count",
                 maxIter=self.n_trees,
@@ -86,11 +89,11 @@ class SpanBoosting:
         return SpanModel(uncalibrated.log_odds, thresholds)
 
     def _examples(self, annotated: DataFrame) -> DataFrame:
-        texts = annotated.select("spans", text_or_empty().alias("text"))
+        weight = F.col("weight") if "weight" in annotated.columns else F.lit(1)
+        texts = annotated.select("spans", weight.alias("weight"), text_or_empty().alias("text"))
         draw = F.xxhash64(F.lit(self.seed), "text")
-        proposed = texts.select(
-            "spans", draw.alias("draw"), F.explode(propose(F.col("text"))).alias("candidate")
-        )
+        candidate = F.explode(propose(F.col("text"))).alias("candidate")
+        proposed = texts.select("spans", "weight", draw.alias("draw"), candidate)
 
         def is_candidate(span: Column) -> Column:
             start, end, kind = (span[n] == F.col("candidate")[n] for n in ("start", "end", "kind"))
@@ -98,17 +101,18 @@ class SpanBoosting:
 
         return proposed.select(
             "candidate",
-            "draw",
+            "weight",
             (F.col("draw") % 3 == 0).alias("held_out"),
             F.when(F.exists("spans", is_candidate), 1).otherwise(0).alias("label"),
         )
 
     def _thresholds(self, held_out: DataFrame, model: SpanModel) -> dict[str, float]:
         level = F.floor(F.expr(model.score_sql) * _THRESHOLD_STEPS).alias("level")
+        right = F.col("label") * F.col("weight")
         curve = (
-            held_out.select("candidate.kind", level, "label")
+            held_out.select("candidate.kind", level, "weight", right.alias("right"))
             .groupBy("kind", "level")
-            .agg(F.count("*").alias("spans"), F.sum("label").alias("right"))
+            .agg(F.sum("weight").alias("spans"), F.sum("right").alias("right"))
             .withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), "level")))
             .groupBy("kind", "step")
             .agg(F.sum("spans").alias("spans"), F.sum("right").alias("right"))

@@ -12,7 +12,7 @@ from shelfcast.llm.bpe import BpeCodec
 from shelfcast.llm.corpus import read_documents, read_labels
 from shelfcast.llm.pii.candidates import GENERATORS
 from shelfcast.llm.pii.detectors import DETECTORS
-from shelfcast.llm.pii.examples import made_up_annotations, proven_annotations
+from shelfcast.llm.pii.examples import starting_annotations
 from shelfcast.llm.pii.model import SpanBoosting, SpanModel
 from shelfcast.llm.pii.redaction import find_personal_data
 from shelfcast.llm.quality import judge_quality
@@ -22,7 +22,7 @@ from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.substrings import repeated_passages
 from shelfcast.llm.toxicity import fit_toxicity
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import scratch_folder, scratch_scope
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_VOLUME = 1.5
@@ -135,8 +135,8 @@ def secret_ledger(spark: SparkSession) -> SecretLedger:
 
 def personal_data_model(docs: DataFrame) -> SpanModel:
     """A model learned from what is proven in these documents, and from made-up other formats."""
-    annotated = proven_annotations(docs).unionByName(made_up_annotations(docs.sparkSession))
-    return SpanBoosting().fit(annotated)
+    with scratch_scope():
+        return SpanBoosting().fit(starting_annotations(docs))
 
 
 def mixture_plan(sizes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.pii.examples import made_up_annotations, proven_annotations
+from shelfcast.llm.pii.examples import made_up_annotations, proven_annotations, starting_annotations
 from shelfcast.llm.pii.model import SpanBoosting
 from shelfcast.llm.pii.redaction import find_personal_data, redact_personal_data
 from tests.compare import plan_of
@@ -100,6 +100,16 @@ def test_proven_spans_become_distinct_examples_in_their_own_context(spark):
     ]
 
 
+def test_all_proven_snippets_are_used_and_do_not_drown_out_the_look_alikes(spark):
+    corpus = documents(spark, [(n, f"ring +1 202 5{n:06d} now") for n in range(30_000)])
+    annotated = starting_annotations(corpus)
+    assert listed(annotated.groupBy("weight").count()) == [(1, 30_000), (3, 12_000)]
+    texts = ["Please call 2025550143 today", "Your order 2025550143 left", "born 1984-03-12"]
+    found = find_personal_data(documents(spark, enumerate(texts)), SpanBoosting().fit(annotated))
+    kinds = [[span.kind for span in spans] for _, spans in listed(found)]
+    assert kinds == [["phonelike"], [], ["birthdate"]]
+
+
 def test_empty_tables(spark, no_documents):
     untrained = SpanBoosting().fit(proven_annotations(no_documents))
     assert find_personal_data(no_documents, untrained).isEmpty() and not untrained.thresholds
