@@ -15,7 +15,7 @@ GENERATORS = (
     Detector(
         "mailbox",
         rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[A-Za-z][\w-]{{1,62}}+){{1,4}}",
-        r"[\[( ](?:at[\])]|dot[\]) ]|@ )",
+        r"[\[( ](?:at[\])]|at [\w-]{1,63}+\.[A-Za-z]|dot[\]) ]|@ )",
     ),
     Detector("netaddress", r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}", ":"),
     Detector("cardlike", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])", DIGIT),

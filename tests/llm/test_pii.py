@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm.pii.candidates import propose
 from shelfcast.llm.pii.examples import made_up_annotations, proven_annotations, starting_annotations
 from shelfcast.llm.pii.model import SpanBoosting
 from shelfcast.llm.pii.redaction import find_personal_data, redact_personal_data
@@ -92,6 +93,15 @@ def test_context_decides_between_spans_of_the_same_format(spark, model):
     assert own_columns(redact_personal_data(docs, model), docs) == expected
 
 
+def test_every_spelling_of_a_mailbox_is_proposed(spark):
+    ats, dots = [" at ", " @ ", "(at)", " [at] "], [".", " dot ", "(dot)", " [dot] "]
+    texts = [f"write to jane{at}my-example{dot}com" for at in ats for dot in dots]
+    found = documents(spark, enumerate(texts)).select("doc_id", F.inline(propose(F.col("text"))))
+    assert listed(found, "doc_id", "start", "end", "kind") == [
+        (doc_id, 9, len(text), "mailbox") for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_proven_spans_become_distinct_examples_in_their_own_context(spark):
     text = "no. 7 ring +1 202 555 0143 or ping 192.0.2.1 now"
     assert listed(proven_annotations(documents(spark, [(1, text), (2, text), (3, None)]))) == [
