@@ -4,6 +4,7 @@ The weights of a text's hits, outside exception phrases, are added up and divide
 A logistic curve turns that density into a score.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -52,6 +53,8 @@ _FAMILIES = 64
 _RARE_WORD_LETTERS = 7
 _LEVEL_BINS_PER_UNIT = 50
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -96,11 +99,12 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     exceptions: Sequence[str] = EXCEPTIONS,
-    max_terms: int = 100_000,
+    max_terms: int | None = None,
 ) -> ToxicityModel:
     """Learn a lexicon and its curve from all documents whose label `toxic` is 0 or 1.
 
-    `max_terms` bounds the model, which goes to every executor. Of an id's conflicting labels the
+    The model goes to every executor and holds all `term_weights`. With `max_terms` it holds only
+    those with the most evidence, and a warning says what is lost. Of an id's conflicting labels the
     toxic one counts. Unless both labels occur, the lexicon is empty and nothing scores as toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1))
@@ -109,9 +113,10 @@ def fit_toxicity(
     toxic_share = training.agg(F.avg("toxic")).first()[0]
     if toxic_share in (None, 0, 1):
         return ToxicityModel({}, exceptions)
-    strongest = term_weights(training, toxic_share).orderBy(F.desc("evidence"), "term")
-    lexicon = {row.term: row.weight for row in strongest.limit(max_terms).collect()}
-    model = ToxicityModel(lexicon, exceptions)
+    terms = term_weights(training, toxic_share)
+    if max_terms is not None:
+        terms = _strongest(materialize(terms), max_terms)
+    model = ToxicityModel(dict(sorted(terms.select("term", "weight").collect())), exceptions)
 
     level = F.round(F.log1p("density") * _LEVEL_BINS_PER_UNIT) / _LEVEL_BINS_PER_UNIT
     scored = model.score(training).join(stored, "doc_id")
@@ -158,6 +163,14 @@ def term_weights(training: DataFrame, toxic_share: float) -> DataFrame:
     return markers.select("term", weight.alias("weight"), evidence.alias("evidence"))
 
 
+def _strongest(terms: DataFrame, max_terms: int) -> DataFrame:
+    kept = terms.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    dropped, heaviest = terms.join(kept, "term", "anti").agg(F.count("*"), F.max("weight")).first()
+    if dropped:
+        _log.warning("max_terms drops %d terms with weights up to %.3f", dropped, heaviest)
+    return kept
+
+
 def _family_and_terms(text: str) -> tuple[int, list[str]]:
     """A MinHash of the text's long words, which near copies share, and its words and stems."""
     tokens = set(folded_words(text))
