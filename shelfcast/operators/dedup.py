@@ -1,16 +1,24 @@
 """Choosing one row per key.
 
-All of these are aggregations rather than windows. Every task reduces its own rows before the
-shuffle, so a key that holds a third of the table costs one row per task.
+The `dedup` functions are aggregations. Every task reduces its own rows before the shuffle, so a
+key that holds a third of the table costs one row per task. But most days of sales come only once,
+and an aggregation would hold, spill and shuffle them all for nothing. So `thin_floods` aggregates
+only the SKUs that could swamp a task, and `first_per_day` settles the rest in the sort by SKU.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import named
-from shelfcast.sources.schemas import ARRIVAL, LOADER_COLUMNS
+from shelfcast.operators.joins import HOT_KEYS
+from shelfcast.sources.schemas import ARRIVAL, LOADER_COLUMNS, SKU_DAY
+from shelfcast.sources.scratch import materialize
+
+FLOOD_ROWS = 50_000
+
+_SKU_BUCKETS = 1 << 16
 
 
 def dedup_exact(rows: DataFrame) -> DataFrame:
@@ -24,6 +32,36 @@ def dedup_keep_first(rows: DataFrame, keys: Sequence[str], order: str = ARRIVAL)
     return _pick(rows, keys, order, F.min_by)
 
 
+def thin_floods(rows: DataFrame, copies: str | None = None) -> DataFrame:
+    """Raw rows with whole keys, in which flooding SKUs have only the first row of each day.
+
+    Any other SKU has at most `FLOOD_ROWS` rows or one `HOT_KEYS`th of all, so the result is safe
+    to shuffle by SKU. A column named `copies` says how many raw rows each row stands for.
+    """
+    bucket = F.pmod(F.hash("sku_id"), F.lit(_SKU_BUCKETS))
+    large = rows.groupBy(bucket.alias("_bucket")).count().where(F.col("count") > FLOOD_ROWS)
+    flooded = materialize(large.orderBy(F.desc("count")).limit(HOT_KEYS).select("_bucket"))
+    calm, floods = (
+        rows.join(F.broadcast(flooded), bucket == F.col("_bucket"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    if copies is None:
+        return calm.unionByName(dedup_keep_first(floods, SKU_DAY))
+    counted = _pick(floods, SKU_DAY, ARRIVAL, F.min_by, **{copies: F.count("*")})
+    return calm.withColumn(copies, F.lit(1)).unionByName(counted)
+
+
+def first_per_day(thinned: DataFrame, copies: str | None = None) -> DataFrame:
+    """Each SKU day's first row of what `thin_floods` left, with the sum of the day's `copies`."""
+    sku = Window.partitionBy("sku_id")
+    previous = F.lag("date").over(sku.orderBy("date", ARRIVAL))
+    marked = thinned.withColumn("_is_repeat", previous.eqNullSafe(F.col("date")))
+    if copies is not None:
+        same_day = sku.orderBy("date").rangeBetween(Window.currentRow, Window.currentRow)
+        marked = marked.withColumn(copies, F.sum(copies).over(same_day))
+    return marked.where("NOT _is_repeat").drop("_is_repeat")
+
+
 def first_with_copies(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Each key's first row, and under `name` how many rows the key had."""
     return _pick(rows, keys, ARRIVAL, F.min_by, **{name: F.count("*")})

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_constant, week_ending
 from shelfcast.functions.metrics import bias, wape
 from shelfcast.operators.cleaning import SALES_AMOUNTS, all_present, keyed_rows
-from shelfcast.operators.dedup import dedup_keep_first
-from shelfcast.operators.enrichment import join_calendar, join_products
+from shelfcast.operators.dedup import first_per_day, thin_floods
+from shelfcast.operators.enrichment import join_calendar, join_products, on_dates_of
+from shelfcast.operators.joins import possibly_in
 from shelfcast.operators.plan_history import plan_in_force
 from shelfcast.operators.weekly import by_weekday, first_per_weekday, sum_days
 from shelfcast.sources.folders import Folder
@@ -42,17 +43,25 @@ def deduplicated_sales(
 ) -> StreamJob:
     """Keep the first arrival of every SKU day, with its category and calendar day.
 
-    `dropDuplicates` would keep whichever copy in a batch it met first, so this is an aggregation.
+    No repeat is too late, so Spark's state would be a second copy of the whole table. Instead a
+    batch is held against the stored rows of its own dates, and the earlier arrival wins.
     """
-    first = dedup_keep_first(keyed_rows(sales, SALES).select(*SALES.columns, ARRIVAL), SKU_DAY)
     categories = materialize(products.select("sku_id", "category"))
     table = KeyedTable(output / "table", SKU_DAY)
 
-    def on_batch(days: DataFrame, _: int) -> None:
+    def on_batch(batch: DataFrame, _: int) -> None:
+        rivals = thin_floods(batch).withColumn("is_new", F.lit(True))
+        if table.exists():
+            keys = batch.where(table.period().isin(table.periods())).select(*SKU_DAY)
+            keys = materialize(keys, output.spark)
+            stored = possibly_in(on_dates_of(table.read_around(keys), keys), keys, SKU_DAY)
+            rivals = rivals.unionByName(stored.select(*SKU_DAY, ARRIVAL), allowMissingColumns=True)
+        days = first_per_day(rivals).where("is_new")
         described = join_calendar(join_products(days, categories), calendar)
-        table.upsert(described.select(*days.columns, "category", "is_holiday", "promo_event"))
+        table.upsert(described.select(*batch.columns, "category", "is_holiday", "promo_event"))
 
-    return StreamJob(first, on_batch, output, table)
+    arrivals = keyed_rows(sales, SALES).select(*SALES.columns, ARRIVAL)
+    return StreamJob(arrivals, on_batch, output, table)
 
 
 def counted_weeks(rows: DataFrame, *further: Column) -> DataFrame:
