@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import floor_at
 from shelfcast.functions.text import strip_space, title_case
-from shelfcast.operators.dedup import dedup_keep_first, dedup_keep_last
+from shelfcast.operators.dedup import dedup_keep_first, dedup_keep_last, first_per_day, thin_floods
 from shelfcast.sources.schemas import LOADER_COLUMNS, PRODUCTS, SALES, STOCK, Table
 
 # The share of the list price that a product without a known cost is assumed to cost.
@@ -40,6 +40,16 @@ def first_arrivals(raw: DataFrame, table: Table) -> DataFrame:
     return dedup_keep_first(keyed_rows(raw, table), table.keys).drop(*LOADER_COLUMNS)
 
 
+def thinned_sales(raw: DataFrame) -> DataFrame:
+    """The raw sales that have a key, safe to shuffle by SKU. Days may still be repeated."""
+    return thin_floods(keyed_rows(raw, SALES))
+
+
+def first_sales(thinned: DataFrame) -> DataFrame:
+    """The `first_arrivals` among `thinned_sales`, partitioned by SKU and in date order."""
+    return first_per_day(thinned).drop(*LOADER_COLUMNS)
+
+
 def tidy_label(label: Column | str) -> Column:
     """The one spelling that a label's padded and wrongly cased variants share."""
     return title_case(strip_space(label))
@@ -131,7 +141,7 @@ def clean_days(days: DataFrame) -> DataFrame:
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """At most one complete, non-negative row per SKU and day."""
-    return clean_days(first_arrivals(raw, SALES))
+    return clean_days(first_sales(thinned_sales(raw)))
 
 
 def clean_products(raw: DataFrame, cost_ratio: float = ASSUMED_COST_RATIO) -> DataFrame:
