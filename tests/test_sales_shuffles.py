@@ -15,6 +15,7 @@ from tests.rows import day, listed
 QUERIES = [
     "clean_sales",
     "prepare_analysis_ready",
+    "sales_repair_ledger",
 ]
 
 
