@@ -6,7 +6,6 @@ from shelfcast.jobs.prepare import ANALYSIS_READY, CLEANING_LOG, run_prepare
 from shelfcast.operators import audit, checks, cleaning, enrichment
 from shelfcast.operators.dedup import dedup_exact
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.schemas import SALES
 from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.sinks import write_text_log
 
@@ -39,8 +38,9 @@ def clean_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_stock_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned sale with the stock count in force that day, and that count's age."""
     inputs = Inputs(spark, data_dir)
-    days, stock = cleaning.first_arrivals(inputs.sales, SALES), cleaning.clean_stock(inputs.stock)
-    return cleaning.clean_days(enrichment.stock_in_force(days, stock)).select(
+    sales, stock = cleaning.thinned_sales(inputs.sales), cleaning.clean_stock(inputs.stock)
+    days = cleaning.first_sales(enrichment.stock_in_force(sales, stock))
+    return cleaning.clean_days(days).select(
         "date", "sku_id", "units_sold", "snapshot_date", "age_days", *cleaning.STOCK_QUANTITIES
     )
 

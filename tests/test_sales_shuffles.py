@@ -16,6 +16,7 @@ QUERIES = [
     "clean_sales",
     "prepare_analysis_ready",
     "sales_repair_ledger",
+    "sales_stock_asof",
 ]
 
 
