@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.asof import asof_join
-from shelfcast.operators.cleaning import clean_days, clean_products, clean_stock, first_arrivals
-from shelfcast.sources.schemas import SALES, SKU_DAY, Extracts
+from shelfcast.operators.cleaning import (
+    clean_days,
+    clean_products,
+    clean_stock,
+    first_sales,
+    thinned_sales,
+)
+from shelfcast.sources.schemas import LOADER_COLUMNS, SKU_DAY, Extracts
 
 
 def join_products(
@@ -48,8 +54,8 @@ def stock_in_force(sales: DataFrame, stock: DataFrame) -> DataFrame:
 
 def analysis_ready(raw: Extracts) -> DataFrame:
     """Repair the extracts and join them into one row per SKU and sales day."""
-    days = first_arrivals(raw.sales, SALES)
-    return enrich_days(days, clean_products(raw.products), raw.calendar, clean_stock(raw.stock))
+    known = clean_products(raw.products), raw.calendar, clean_stock(raw.stock)
+    return enrich_days(thinned_sales(raw.sales), *known, lambda rows: clean_days(first_sales(rows)))
 
 
 def enrich_days(
@@ -59,14 +65,15 @@ def enrich_days(
     stock: DataFrame,
     clean: Callable[[DataFrame], DataFrame] = clean_days,
 ) -> DataFrame:
-    """Clean deduplicated sales, and widen them with product, calendar and stock columns.
+    """`clean` sales, by default deduplicated ones, and add product, calendar and stock columns.
 
     The as-of join comes first, while rows are narrow. Its shuffle and sort by SKU then also serve
     the median price and the product join. A column whose name is already taken gets the suffix
     `_sku`, `_cal` or `_stock`.
     """
-    products = _rename_clashes(products, days.columns, ["sku_id"], "_sku")
-    taken = [*days.columns, *products.columns]
+    taken = days.drop(*LOADER_COLUMNS).columns
+    products = _rename_clashes(products, taken, ["sku_id"], "_sku")
+    taken += products.columns
     calendar = _rename_clashes(calendar, taken, ["date"], "_cal")
     taken += calendar.columns
     stock = _rename_clashes(stock, taken, SKU_DAY, "_stock")

@@ -17,6 +17,7 @@ QUERIES = [
     "prepare_analysis_ready",
     "sales_repair_ledger",
     "sales_stock_asof",
+    "refresh_analysis_ready",
 ]
 
 
