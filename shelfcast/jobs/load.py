@@ -14,7 +14,8 @@ from shelfcast.operators.cleaning import (
     STOCK_QUANTITIES,
     clean_stock,
     clip_negatives,
-    first_arrivals,
+    first_sales,
+    thinned_sales,
 )
 from shelfcast.operators.dedup import dedup_keep_first, dedup_keep_last
 from shelfcast.operators.enrichment import on_dates_of
@@ -70,7 +71,7 @@ def sales_table(raw_sales: DataFrame, output: Folder) -> KeyedTable:
     """The stored first version of every SKU day, started from `raw_sales` if there is none yet."""
     table = KeyedTable(output / SALES.name, SKU_DAY)
     if not table.exists():
-        first = first_arrivals(raw_sales, SALES)
+        first = first_sales(thinned_sales(raw_sales))
         table.replace(first.select(*SALES.columns, F.lit("stored").alias("origin")))
     return table
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.dedup import dedup_keep_last
+from shelfcast.operators.joins import split_by_keys
 from shelfcast.sources.commits import Commits
 from shelfcast.sources.folders import Folder, OwnFolder
 from shelfcast.sources.versions import VersionedFolder
@@ -82,11 +83,14 @@ class KeyedTable:
             for name, stack in manifest["layers"].items()
             if periods is None or name in periods
         ]
-        rows = self._scan([stack[0] for stack in stacks], manifest)
-        if later := [layer for stack in stacks for layer in stack[1:]]:
-            changes = self._scan(later, manifest)
-            untouched = rows.join(changes, self._keys, "left_anti").select(rows.columns)
-            rows = untouched.unionByName(dedup_keep_last(changes, self._keys, _VERSION))
+        rows = self._scan([stack[0] for stack in stacks if len(stack) == 1], manifest)
+        if amended := [sorted(stack, key=self._size) for stack in stacks if len(stack) > 1]:
+            # Of a period's largest layer, only rows that may have another version are shuffled.
+            largest = self._scan([stack[-1] for stack in amended], manifest)
+            others = self._scan([layer for stack in amended for layer in stack[:-1]], manifest)
+            contested, alone = split_by_keys(largest, others, self._keys)
+            newest = dedup_keep_last(contested.unionByName(others), self._keys, _VERSION)
+            rows = rows.unionByName(alone).unionByName(newest)
         return _present(rows)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ class KeyedTable:
         manifest, merged, whole = self._manifest(), [], []
         for name, stack in manifest["layers"].items():
             if len(stack) > self._compact_after:
-                sizes = [(self._folder / layer).size() for layer in stack]
+                sizes = [self._size(layer) for layer in stack]
                 kept = len(stack) - 2
                 while kept and sizes[kept - 1] <= _GROWTH * sum(sizes[kept:]):
                     kept -= 1
@@ -146,6 +150,9 @@ class KeyedTable:
                 del self._last_in_use[own]
                 own.discard()
 
+    def _size(self, layer: str) -> int:
+        return (self._folder / layer).size()
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_VERSION, F.lit(self._manifests.count() + 1))
 

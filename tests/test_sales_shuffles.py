@@ -18,6 +18,7 @@ QUERIES = [
     "sales_repair_ledger",
     "sales_stock_asof",
     "refresh_analysis_ready",
+    "merge_sales_files",
 ]
 
 
