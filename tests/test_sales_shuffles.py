@@ -19,6 +19,7 @@ QUERIES = [
     "sales_stock_asof",
     "refresh_analysis_ready",
     "merge_sales_files",
+    "stockout_lost_sales",
 ]
 
 
