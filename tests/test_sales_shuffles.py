@@ -20,6 +20,7 @@ QUERIES = [
     "refresh_analysis_ready",
     "merge_sales_files",
     "stockout_lost_sales",
+    "promo_and_calendar_uplift",
 ]
 
 
