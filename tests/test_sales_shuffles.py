@@ -21,6 +21,7 @@ QUERIES = [
     "merge_sales_files",
     "stockout_lost_sales",
     "promo_and_calendar_uplift",
+    "sales_integrity_checks",
 ]
 
 
