@@ -22,6 +22,7 @@ QUERIES = [
     "stockout_lost_sales",
     "promo_and_calendar_uplift",
     "sales_integrity_checks",
+    "stock_reconciliation",
 ]
 
 
