@@ -50,7 +50,8 @@ def plan_vs_naive_by_category(
 ) -> DataFrame:
     """Plan error per category beside that of repeating the week the plan was issued in."""
     mentioned = archive.select(F.explode(F.array("date", "issued_on")).alias("date"))
-    weekly = materialize(on_dates_of(weekly, mentioned))
+    # Stored weeks compress so well that millions of them look small enough to broadcast.
+    weekly = materialize(on_dates_of(weekly, mentioned)).hint("merge")
     at_issue = weekly.withColumnsRenamed({"date": "issued_on", "weekly_units": "naive_units"})
     scored = (
         distinct_plans(archive).join(weekly, list(SKU_DAY)).join(at_issue, ["sku_id", "issued_on"])

@@ -97,3 +97,8 @@ def test_a_huge_file_is_screened_by_many_tasks(lopsided):
 def test_a_huge_group_is_ranked_by_many_tasks(lopsided, set_conf):
     set_conf("spark.sql.shuffle.partitions", "32")
     assert largest_share(with_rank(lopsided, ["line_id"], "rank", by=["file_name"])) < 0.25
+
+
+def test_stored_weeks_are_never_broadcast_to_the_plans(spark, awkward_dir):
+    plan = plan_of(QUERIES["plan_vs_naive_by_category"](spark, awkward_dir))
+    assert re.findall(r"(\w+Join) \[sku_id, (?:date|issued_on)\]", plan) == ["SortMergeJoin"] * 2
