@@ -33,7 +33,9 @@ def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
     splits = placed.groupBy(_SPLIT).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
     starts = sum_before(splits, [_SPLIT], F.col("_n"), "_earlier")
     number = F.col("_earlier") + F.col("_place") - F.col("_first") + 1
-    return placed.join(starts, _SPLIT).withColumn(name, number).drop("_place", *starts.columns)
+    # There is one start per split, but Spark estimates their size from that of the rows.
+    numbered = placed.join(F.broadcast(starts), _SPLIT).withColumn(name, number)
+    return numbered.drop("_place", *starts.columns)
 
 
 def scan_csv(source: Folder) -> DataFrame:
