@@ -7,15 +7,16 @@ from functools import lru_cache
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting.boosting import GRADIENT_PER_RESIDUAL, HistogramRegressor
 from shelfcast.forecasting.training_set import WEIGHT, TrainingSet, condense
 from shelfcast.functions.numbers import floor_at
 from shelfcast.operators.features import FEATURES, TARGET
 from shelfcast.sources.folders import Folder
-from shelfcast.sources.scratch import scratch_scope, shared_folder
+from shelfcast.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +25,6 @@ MAX_BINS = 255
 _VECTOR = "_features"
 _PREDICTION = "_prediction"
 _REMEMBERED_FITS = 16
-# The learning rate is the share of the residual that a tree corrects, but MLlib fits each
-# tree to twice the residual.
-_GRADIENT_PER_RESIDUAL = 2
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,7 @@ class DemandModel:
         return (
             f"MLlib gradient-boosted trees ({trees.getNumTrees} trees, "
             f"depth {trees.getMaxDepth()}, "
-            f"learning rate {trees.getStepSize() * _GRADIENT_PER_RESIDUAL})"
+            f"learning rate {trees.getStepSize() * GRADIENT_PER_RESIDUAL})"
         )
 
     def predict_unfloored(self, rows: DataFrame, name: str) -> DataFrame:
@@ -126,8 +124,6 @@ class Boosting:
         Reports on one model share its fit: asked again for equal rows and settings, the
         application gets the model it already has.
         """
-        # MLlib cuts the growing lineage of its residuals only if it has a checkpoint folder.
-        shared_folder(train.sparkSession)
         with scratch_scope():
             training = condense(train, self.features)
             if training.n_rows == 0:
@@ -135,11 +131,11 @@ class Boosting:
                 return linear_rule({"lag_1": 1.0})
             return _grow(self, training)
 
-    def regressor(self, n_rows: int) -> GBTRegressor:
-        """The MLlib estimator for a training set that stands for `n_rows` weeks."""
+    def regressor(self, n_rows: int) -> HistogramRegressor:
+        """The estimator for a training set that stands for `n_rows` weeks."""
         # MLlib takes the smallest leaf as a share of all weight, which must be under a half.
         leaf_share = min((self.min_rows_per_leaf - 0.5) / n_rows, 0.499)
-        return GBTRegressor(
+        return HistogramRegressor(
             featuresCol=_VECTOR,
             labelCol=TARGET,
             weightCol=WEIGHT,
@@ -147,7 +143,7 @@ class Boosting:
             lossType="squared",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate / _GRADIENT_PER_RESIDUAL,
+            stepSize=self.learning_rate / GRADIENT_PER_RESIDUAL,
             seed=self.seed,
             maxBins=MAX_BINS,
             minWeightFractionPerNode=leaf_share,
