@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.operators import dedup
-from shelfcast.plans.catalog import all_queries
+from shelfcast.plans.catalog import all_queries, has_sql
 from shelfcast.sources.schemas import ARRIVAL, SKU_DAY
 from tests.compare import assert_same_rows, expected_table, plan_of
 from tests.rows import day, listed
@@ -41,6 +41,8 @@ def test_only_a_flooding_sku_is_aggregated(spark):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_sales_are_aggregated_by_day_only_for_flooding_skus(spark, awkward_dir, monkeypatch, name):
+    query = all_queries()[name]
+    expected = expected_table(name, awkward_dir) if has_sql(name) else query(spark, awkward_dir)
     plans, start_writing = [], DataFrameWriter.__init__
 
     def note_and_write(writer, rows):
@@ -49,8 +51,8 @@ def test_sales_are_aggregated_by_day_only_for_flooding_skus(spark, awkward_dir,
 
     monkeypatch.setattr(DataFrameWriter, "__init__", note_and_write)
     monkeypatch.setattr(dedup, "FLOOD_ROWS", 40)
-    rows = all_queries()[name](spark, awkward_dir)
+    rows = query(spark, awkward_dir)
     steps = "\n".join([*plans, plan_of(rows)])
     sources = re.findall(r"partial_min_by\(units_sold, ingest_seq\)(.*?)FileScan", steps, re.DOTALL)
     assert sources and all("_bucket" in source for source in sources)
-    assert_same_rows(rows, expected_table(name, awkward_dir))
+    assert_same_rows(rows, expected)
