@@ -12,6 +12,7 @@ from shelfcast.operators.asof import asof_join
 from shelfcast.operators.enrichment import join_products
 from shelfcast.operators.stock import stockout_episodes
 from shelfcast.operators.weekly import sku_timeline
+from shelfcast.sources.schemas import SKU_DAY
 
 USUAL_RATE_DAYS = 28
 REVIEW_WEEKS = 13
@@ -27,13 +28,18 @@ def lost_sales(
     The rate is taken over the `rate_days` among the `days` before the stockout on which the SKU
     was on sale and in stock. Without any there is no estimate. Totals between two dates are
     differences of running totals, so an episode needs three as-of lookups however long it lasted.
-    The cleaned `stock` and `sales` should be stored.
+    The cleaned `stock` should be stored. The cleaned `sales` are read once.
     """
     episodes = stockout_episodes(stock).where(F.isnotnull("restocked_on"))
     episode = ["sku_id", "first_date", "restocked_on", "days_out"]
-    rate_from = F.least("first_date", F.greatest(F.date_sub("first_date", days), "on_sale_from"))
-    marks = F.posexplode(F.array(rate_from, "first_date", "restocked_on")).alias("mark", "date")
-    lookups = episodes.join(_on_sale_from(stock, sales, products), "sku_id").select(*episode, marks)
+    earliest = F.least("first_date", F.date_sub("first_date", days))
+    marks = F.posexplode(F.array(earliest, "first_date", "restocked_on")).alias("mark", "date")
+    totals = _with_sold_before(episodes.select(*episode, marks), sales, stock)
+    # Nothing sells before a SKU is on sale, so moving the first mark up to then changes no total.
+    rate_from = F.least("first_date", F.greatest("date", F.least("first_sold", "offered_from")))
+    lookups = totals.join(_offered_from(stock, products), "sku_id").withColumn(
+        "date", F.when(F.col("mark") == 0, rate_from).otherwise(F.col("date"))
+    )
     so_far = sku_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outages = episodes.withColumnRenamed("first_date", "date").select(
         "sku_id",
@@ -50,7 +56,7 @@ def lost_sales(
     usual_units = F.try_divide(F.col("rate_units") * F.col("days_out"), "rate_days")
     lost_units = floor_at(usual_units - F.col("sold_units"))
     measured = (
-        asof_join(asof_join(lookups, outages), _sold_before(sales, stock))
+        asof_join(lookups, outages)
         .groupBy(*episode)
         .agg(
             (growth(F.unix_date("date"), 0) - growth(days_out_before, 0)).alias("rate_days"),
@@ -68,27 +74,42 @@ def lost_sales(
     )
 
 
-def _on_sale_from(stock: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Per counted SKU, the day it was first sold, or else both launched and counted."""
+def _offered_from(stock: DataFrame, products: DataFrame) -> DataFrame:
+    """Per counted SKU, the day from which it was both launched and counted."""
     counted = stock.groupBy("sku_id").agg(F.min("date").alias("counted"))
-    sold = sales.groupBy("sku_id").agg(F.min("date").alias("sold"))
-    known = join_products(counted.join(sold, "sku_id", "left"), products, ["launch_date"])
-    first_day = F.least("sold", F.greatest("counted", "launch_date"))
-    return known.select("sku_id", first_day.alias("on_sale_from"))
+    known = join_products(counted, products, ["launch_date"])
+    return known.select("sku_id", F.greatest("counted", "launch_date").alias("offered_from"))
 
 
-def _sold_before(sales: DataFrame, stock: DataFrame) -> DataFrame:
-    """From the day after each sale: all units so far, and those sold outside stockouts."""
-    counts = stock.where(F.isnotnull("on_hand_units")).select("sku_id", "date", "on_hand_units")
-    so_far = sku_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _with_sold_before(lookups: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """Add the units sold before each date, those outside stockouts, and the SKU's first sale.
+
+    Within a day, lookups come first, then the count, then the sales. Cleaning leaves the sales
+    partitioned by SKU, so the other rows are brought to them and the sales stay put.
+    """
+    counts = stock.select(*SKU_DAY, "on_hand_units", F.lit(1).alias("_turn")).dropna()
+    days = sales.select(*SKU_DAY, "units_sold", F.lit(2).alias("_turn"))
+    timeline = (
+        lookups.withColumn("_turn", F.lit(0))
+        .unionByName(counts, allowMissingColumns=True)
+        .repartition("sku_id")
+        .unionByName(days, allowMissingColumns=True)
+    )
+    in_turn = Window.partitionBy("sku_id").orderBy("date", "_turn")
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ever = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_stock = F.when(holds(F.col("on_hand_units") == 0), 0).otherwise(F.col("units_sold"))
-    totals = asof_join(sales.select("sku_id", "date", "units_sold"), counts).select(
-        "sku_id",
-        "date",
-        F.sum("units_sold").over(so_far).alias("sold"),
-        F.sum(in_stock).over(so_far).alias("sold_in_stock"),
+    totals = {
+        "sold": F.sum("units_sold").over(so_far),
+        "sold_in_stock": F.sum(in_stock).over(so_far),
+        "first_sold": F.min(F.when(F.col("_turn") == 2, F.col("date"))).over(ever),
+    }
+    return (
+        timeline.withColumn("on_hand_units", F.last("on_hand_units", ignorenulls=True).over(so_far))
+        .withColumns(totals)
+        .where(F.col("_turn") == 0)
+        .select(*lookups.columns, *totals)
     )
-    return totals.withColumn("date", F.date_add("date", 1))
 
 
 def review_reorder_points(

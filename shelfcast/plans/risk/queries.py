@@ -52,7 +52,7 @@ def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and revenue that each finished stockout is likely to have cost."""
     inputs = Inputs(spark, data_dir)
     counts = materialize(clean_stock(inputs.stock).select(*SKU_DAY, "on_hand_units"))
-    sales = materialize(clean_sales(inputs.sales).select(*SKU_DAY, "units_sold"))
+    sales = clean_sales(inputs.sales)
     return replenishment.lost_sales(counts, sales, clean_products(inputs.products))
 
 

@@ -56,3 +56,21 @@ def test_sales_are_aggregated_by_day_only_for_flooding_skus(spark, awkward_dir,
     sources = re.findall(r"partial_min_by\(units_sold, ingest_seq\)(.*?)FileScan", steps, re.DOTALL)
     assert sources and all("_bucket" in source for source in sources)
     assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stockout_lost_sales",
+    ],
+)
+def test_daily_sales_cross_one_shuffle(spark, awkward_dir, as_if_large, monkeypatch, capsys, name):
+    start_writing = DataFrameWriter.__init__
+
+    def explain_and_write(writer, rows):
+        rows.explain("formatted")
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_write)
+    all_queries()[name](spark, awkward_dir).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\bunits_sold#", capsys.readouterr().out)) == 1
