@@ -56,10 +56,13 @@ def reconcile_counts(stock: DataFrame, sales: DataFrame) -> DataFrame:
     """Hold each two consecutive counts of cleaned stock against the cleaned sales between them.
 
     A count precedes its day's sales. A gain is a receipt if the earlier count had open orders.
-    Counts and sales share one timeline, so one shuffle serves the running total and the pairing.
+    Counts and sales share one timeline, which serves the running total and the pairing. Cleaning
+    leaves the sales partitioned by SKU, so the counts are brought to them and the sales stay put.
     """
     counts = stock.where(F.isnotnull("on_hand_units")).select(*SKU_DAY, *STOCK_QUANTITIES)
-    events = counts.unionByName(sales.select(*SKU_DAY, "units_sold"), allowMissingColumns=True)
+    events = counts.repartition("sku_id").unionByName(
+        sales.select(*SKU_DAY, "units_sold"), allowMissingColumns=True
+    )
     counts_first = Window.partitionBy("sku_id").orderBy("date", F.isnull("on_hand_units"))
     sold_before = F.coalesce(F.sum("units_sold").over(counts_first), F.lit(0))
     pairs = (
