@@ -1,11 +1,16 @@
 """Fitting MLlib's boosted regression trees from histograms that Spark sums block by block."""
 
+from __future__ import annotations
+
 import json
 import math
+import sys
 import time
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +19,9 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.histograms import Residuals, Splits, bin_edges
 from shelfcast.sources.scratch import scratch_folder, scratch_scope
 
+# Tasks carry the functions they need, so executors needn't have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The learning rate is the share of the residual that a tree corrects, but in an MLlib model each
 # tree after the first is fitted to twice the residual.
 GRADIENT_PER_RESIDUAL = 2
@@ -58,13 +66,8 @@ class HistogramRegressor(GBTRegressor):
             edges = bin_edges(rows, n_features, min(self.getMaxBins(), n_rows), weight)
             residuals = Residuals(rows, edges)
             scope.callback(residuals.release)
-            trees = [_grow_tree(residuals, 1, self.getMaxDepth(), least)]
-            for share in shares[:-1]:
-                last = trees[-1]
-                leaves = {at: share * node.mean for at, node in enumerate(last) if not node.split}
-                residuals.subtract(_splits(last), leaves)
-                tree = _grow_tree(residuals, GRADIENT_PER_RESIDUAL, self.getMaxDepth(), least)
-                trees.append(tree)
+            grown = residuals.run(partial(_grow_trees, shares, self.getMaxDepth(), least))
+            trees = [[_Node(**fields) for fields in tree] for tree in grown]
             return self._as_model(dataset.sparkSession, trees, shares, edges)
 
     def _as_model(
@@ -94,6 +97,20 @@ class HistogramRegressor(GBTRegressor):
         return GBTRegressionModel.read().session(spark).load(saved.path)
 
 
+def _grow_trees(
+    shares: list[float], depth: int, least: float, residuals: Residuals
+) -> list[list[dict]]:
+    """The fields of every node, in one tree for each of the `shares` with which they count."""
+    trees = [_grow_tree(residuals, 1, depth, least)]
+    for share in shares[:-1]:
+        last = trees[-1]
+        leaves = {at: share * node.mean for at, node in enumerate(last) if not node.split}
+        _, largest = max((last[at].weight, at) for at in leaves)
+        residuals.subtract(_splits(last), leaves, largest)
+        trees.append(_grow_tree(residuals, GRADIENT_PER_RESIDUAL, depth, least))
+    return [list(map(vars, tree)) for tree in trees]
+
+
 def _grow_tree(residuals: Residuals, scale: int, depth: int, least: float) -> list[_Node]:
     """A tree for `scale` times the residuals, whose leaves weigh `least` or more."""
     (root,) = residuals.histograms({}, [0])

@@ -5,10 +5,11 @@ never leave the executors. Only histograms do, whose size doesn't depend on the
 """
 
 import sys
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice, pairwise
 from operator import add
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Splits = Mapping[int, tuple[int, int, int]]
 
 _BATCHES_PER_BLOCK = 10
+_TREES_PER_REWRITE = 10
 _TREES_PER_LINEAGE = 50
 _TASKS_PER_MERGE = 64
+_LEAVES_PER_WORD = 64
+_ROWS_PER_LOOKUP = 4096
 
 
 def bin_edges(rows: DataFrame, n_features: int, n_bins: int, weight: int) -> list[list[float]]:
@@ -57,43 +61,99 @@ def _edges(entries: Sequence[Sequence[float]], n_bins: int, stride: float) -> li
 
 
 class Residuals:
-    """What the trees so far leave of each row's `label`. `release` gives back the cache."""
+    """What the trees so far leave of each row's `label`. `release` gives back the cache.
+
+    Rewriting the cache costs more than summing a level, so it is done once for several trees.
+    Until then they are taken off only the rows that a level sums.
+    """
 
     def __init__(self, rows: DataFrame, edges: Sequence[Sequence[float]]):
         self._spark = rows.sparkSession
         self._shape = (2, len(edges), max(map(len, edges)) + 1)
         self._cached: list[RDD] = []
         self._n_trees = 0
+        self._pending: list[tuple] = []
+        self._root: np.ndarray | None = None
         schema = "bins binary, weights binary, labels binary"
         self._keep(rows.mapInArrow(partial(_binned, edges), schema).rdd.mapPartitions(_blocks))
 
+    def run(self, work: Callable) -> Any:
+        """Call `work` with the residuals.
+
+        A lone partition has no sums to merge with others, so its task needn't report each level.
+        """
+        blocks, shape = self._cached[-1], self._shape
+        if blocks.getNumPartitions() > 1:
+            return work(self)
+        (result,) = blocks.mapPartitions(lambda own: [work(_OwnResiduals(own, shape))]).collect()
+        return result
+
     def histograms(self, splits: Splits, nodes: Sequence[int]) -> np.ndarray:
         """For each of `nodes`, its rows' weights and weighted residuals per feature and bin."""
-        parts = self._cached[-1].mapPartitions(partial(_histograms, splits, nodes, self._shape))
+        summing = partial(_histograms, splits, nodes, self._shape, tuple(self._pending))
+        if splits:
+            return self._sum(summing)
+        if self._root is None:
+            self._root = self._sum(summing)
+        return self._root.copy()
+
+    def subtract(self, splits: Splits, corrections: Mapping[int, float], largest: int) -> None:
+        """Take each leaf's correction off the residuals of its rows.
+
+        The `largest` leaf's is taken off the root's sums as a whole, so its rows aren't summed.
+        """
+        words = _leaf_words(splits, corrections, self._shape)
+        self._pending += words
+        self._n_trees += 1
+        if self._n_trees % _TREES_PER_REWRITE == 0 or self._n_trees % _TREES_PER_LINEAGE == 0:
+            self._rewrite()
+        elif self._root is not None:
+            weights, residuals = self._root[0]
+            usual = corrections[largest]
+            residuals -= usual * weights
+            if splits:
+                box = _boxes(splits, self._shape)[largest]
+                residuals -= self._sum(partial(_excess, words, usual, box, self._shape))
+
+    def release(self, keep: int = 0) -> None:
+        """Drop all cached blocks but the `keep` newest."""
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+    def _sum(self, summing: Callable) -> np.ndarray:
+        parts = self._cached[-1].mapPartitions(summing)
         is_wide = parts.getNumPartitions() > _TASKS_PER_MERGE
         sums = parts.treeReduce(add) if is_wide else sum(parts.collect())
         self.release(keep=1)
         return sums
 
-    def subtract(self, splits: Splits, corrections: Mapping[int, float]) -> None:
-        """Take each leaf's correction off the residuals of its rows."""
-        blocks = self._cached[-1].map(partial(_corrected, splits, corrections))
-        self._n_trees += 1
+    def _rewrite(self) -> None:
+        blocks = self._cached[-1].map(partial(_corrected, self._pending))
+        self._pending, self._root = [], None
         if self._n_trees % _TREES_PER_LINEAGE == 0:
             stored = (scratch_folder(self._spark) / "blocks").path
             blocks.saveAsPickleFile(stored, batchSize=1)
             blocks = blocks.context.pickleFile(stored, 1).coalesce(blocks.getNumPartitions())
         self._keep(blocks)
 
-    def release(self, keep: int = 0) -> None:
-        """Drop all cached blocks but the `keep` newest."""
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-
     def _keep(self, blocks: RDD) -> None:
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
 
 
+class _OwnResiduals:
+    """`Residuals` within the task that holds their blocks."""
+
+    def __init__(self, blocks: Iterator, shape: tuple):
+        self._blocks, self._shape = list(blocks), shape
+
+    def histograms(self, splits: Mapping, nodes: Sequence) -> np.ndarray:
+        return next(_histograms(splits, nodes, self._shape, (), self._blocks))
+
+    def subtract(self, splits: Mapping, corrections: Mapping, largest: int) -> None:
+        words = _leaf_words(splits, corrections, self._shape)
+        self._blocks = [_corrected(words, block) for block in self._blocks]
+
+
 def _binned(edges: Sequence, batches: Iterator) -> Iterator:
     for batch in batches:
         columns = batch["features"].flatten().to_numpy().reshape(-1, len(edges)).T
@@ -116,30 +176,97 @@ def _members(bins: np.ndarray, splits: Mapping, nodes: Collection) -> Iterator:
     pending = [(0, np.ones(bins.shape[1], bool))]
     while pending:
         node, is_member = pending.pop()
+        if not is_member.any():
+            continue
         if node in nodes:
-            yield node, np.flatnonzero(is_member) if node else slice(None)
+            yield node, np.flatnonzero(is_member)
         elif node in splits:
             feature, last_bin, left = splits[node]
             goes_left = is_member & (bins[feature] <= last_bin)
             pending += [(left, goes_left), (left + 1, is_member ^ goes_left)]
 
 
-def _histograms(splits: Mapping, nodes: Sequence, shape: tuple, blocks: Iterator) -> Iterator:
-    sums = np.zeros((len(nodes), *shape))
-    by_node = dict(zip(nodes, sums, strict=True))
-    for bins, weights, residuals in blocks:
-        for node, places in _members(bins, splits, by_node):
-            amounts = weights[places].astype(float), residuals[places]
-            for feature, column in enumerate(bins):
-                own_bins = column[places].astype(np.intp)
-                for totals, amount in zip(by_node[node], amounts, strict=True):
-                    totals[feature] += np.bincount(own_bins, amount, shape[-1])
+def _histograms(
+    splits: Mapping, nodes: Sequence, shape: tuple, pending: Sequence, blocks: Iterator
+) -> Iterator:
+    _, n_features, n_bins = shape
+    starts = {node: number * n_bins for number, node in enumerate(nodes)}
+    # As one complex number, a row's weight and residual are added in a single step.
+    sums = np.zeros((n_features, len(nodes) * n_bins), complex)
+    for block in blocks:
+        start = np.zeros(1, np.intp)
+        if splits:
+            if not (members := dict(_members(block[0], splits, starts))):
+                continue
+            start = np.repeat([starts[node] for node in members], list(map(len, members.values())))
+            places = np.concatenate(list(members.values()))
+            block = [array.take(places, axis=-1) for array in block]
+        bins, weights, residuals = _corrected(pending, block)
+        amounts = weights + 1j * residuals
+        for totals, column in zip(sums, bins, strict=True):
+            np.add.at(totals, start + column, amounts)
+    by_node = sums.reshape(n_features, len(nodes), n_bins).swapaxes(0, 1)
+    yield np.stack([by_node.real, by_node.imag], axis=1)
+
+
+def _excess(words: Sequence, usual: float, box: tuple, shape: tuple, blocks: Iterator) -> Iterator:
+    """Per feature and bin, what a tree corrects beyond `usual`, its correction within `box`."""
+    sums = np.zeros(shape[1:])
+    first, last = np.array(box, np.uint8).T[..., None]
+    for bins, weights, _ in blocks:
+        places = np.flatnonzero(((bins < first) | (bins > last)).any(axis=0))
+        outside = bins.take(places, axis=1)
+        amounts = weights[places] * (_corrections(words, outside) - usual)
+        for totals, column in zip(sums, outside, strict=True):
+            totals += np.bincount(column, amounts, shape[-1])
     yield sums
 
 
-def _corrected(splits: Mapping, corrections: Mapping, block: tuple) -> tuple:
+def _boxes(splits: Mapping, shape: tuple) -> dict[int, tuple]:
+    """Each node's first and last bin of every feature."""
+    boxes = {0: ((0, shape[2] - 1),) * shape[1]}
+    for node, (feature, last_bin, left) in sorted(splits.items()):
+        box = boxes[node]
+        first, last = box[feature]
+        for child, side in enumerate([(first, last_bin), (last_bin + 1, last)], start=left):
+            boxes[child] = (*box[:feature], side, *box[feature + 1 :])
+    return boxes
+
+
+def _leaf_words(splits: Mapping, corrections: Mapping, shape: tuple) -> list[tuple]:
+    """A tree as tables: per feature and bin a bit for each leaf that allows it, and their values.
+
+    A row's leaf is the one bit that all its bins share. The values start with a 0 for no bit.
+    """
+    boxes, leaves, words = _boxes(splits, shape), iter(corrections), []
+    while some := list(islice(leaves, _LEAVES_PER_WORD)):
+        allowed, values = np.zeros(shape[1:], np.uint64), np.zeros(_LEAVES_PER_WORD + 1)
+        for bit, leaf in enumerate(some):
+            values[bit + 1] = corrections[leaf]
+            for feature, (first, last) in enumerate(boxes[leaf]):
+                allowed[feature, first : last + 1] |= np.uint64(1 << bit)
+        words.append((allowed, values))
+    return words
+
+
+def _corrections(words: Sequence, bins: np.ndarray) -> np.ndarray:
+    """Each row's total correction by the trees behind `words`."""
+    allowed = np.stack([table for table, _ in words], axis=-1)
+    values = np.concatenate([own for _, own in words])
+    starts = np.arange(len(words)) * (_LEAVES_PER_WORD + 1)
+    totals = np.empty(bins.shape[1])
+    for at in range(0, len(totals), _ROWS_PER_LOOKUP):
+        rows = slice(at, at + _ROWS_PER_LOOKUP)
+        shared = allowed[0].take(bins[0, rows], axis=0)
+        for table, column in zip(allowed[1:], bins[1:, rows], strict=True):
+            shared &= table.take(column, axis=0)
+        _, places = np.frexp(shared.astype(float))
+        totals[rows] = np.einsum("ij->i", values.take(starts + places))
+    return totals
+
+
+def _corrected(words: Sequence, block: Sequence) -> Sequence:
+    if not words:
+        return block
     bins, weights, residuals = block
-    taken = np.empty_like(residuals)
-    for leaf, places in _members(bins, splits, corrections):
-        taken[places] = corrections[leaf]
-    return bins, weights, residuals - weights * taken
+    return bins, weights, residuals - weights * _corrections(words, bins)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -49,3 +50,49 @@ def test_below_the_root_at_most_half_of_the_rows_are_summed(examples, monkeypatc
     HistogramRegressor(maxIter=1, maxDepth=4, **SETTINGS).fit(examples)
     root, *levels = summed
     assert root == 6000 and len(levels) == 3 and max(levels) <= 3000
+
+
+@pytest.fixture
+def calls(monkeypatch):
+    """Note each call of a method, as a list that grows."""
+
+    def watch(owner, name):
+        noted, method = [], getattr(owner, name)
+
+        def noting(*args, **options):
+            noted.append(args)
+            return method(*args, **options)
+
+        monkeypatch.setattr(owner, name, noting)
+        return noted
+
+    return watch
+
+
+def test_the_cache_is_rewritten_once_in_ten_trees_which_stay_those_of_mllib(examples, calls):
+    cached = calls(RDD, "persist")
+    own, plain = (
+        kind(maxIter=13, maxDepth=3, predictionCol=name, **SETTINGS).fit(examples)
+        for kind, name in ((HistogramRegressor, "own"), (GBTRegressor, "plain"))
+    )
+    assert [blocks.getNumPartitions() > 1 for blocks, _ in cached] == [True, True]
+    assert own.transform(plain.transform(examples)).where("abs(own - plain) > 1e-9").isEmpty()
+
+
+def test_a_lone_partition_grows_the_same_trees_in_one_job(examples, calls):
+    settings = {"maxIter": 4, "maxDepth": 3, **SETTINGS}
+    spread = HistogramRegressor(predictionCol="spread", **settings).fit(examples)
+    jobs = calls(RDD, "collect")
+    lone = HistogramRegressor(predictionCol="lone", **settings).fit(examples.coalesce(1))
+    assert len(jobs) == 1
+    assert lone.transform(spread.transform(examples)).where("abs(lone - spread) > 1e-9").isEmpty()
+
+
+@pytest.mark.parametrize("n_partitions", [1, 3])
+def test_a_tree_with_hundreds_of_leaves_corrects_every_row(spark, n_partitions):
+    value = F.col("id") % 200
+    rows = spark.range(0, 600, 1, n_partitions).select(value.alias("label"), F.lit(1).alias("n"))
+    rows = VectorAssembler(inputCols=["label"], outputCol="features").transform(rows)
+    model = HistogramRegressor(maxIter=2, maxDepth=8, maxBins=255, weightCol="n").fit(rows)
+    assert model.trees[0].numNodes == 399
+    assert model.transform(rows).where("abs(prediction - label) > 1e-9").isEmpty()
