@@ -13,13 +13,14 @@ from shelfcast.forecasting.baselines import with_mean_fallback
 from shelfcast.forecasting.holdout import Split
 from shelfcast.forecasting.model import Boosting, DemandModel
 from shelfcast.forecasting.recursion import forecast_forward
+from shelfcast.forecasting.training_set import TrainingSet, condense
 from shelfcast.functions.metrics import absolute_error, beats, bias, improvement_pct, wape
 from shelfcast.functions.text import percent_text
 from shelfcast.operators.features import TARGET, drop_warmup, is_warmed_up
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.running import with_rank
 from shelfcast.sources.schemas import SKU_DAY
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, scratch_folder, scratch_scope
 
 ROLLING_FOLDS = 3
 MIN_CATEGORY_ROWS = 1000
@@ -156,21 +157,22 @@ def tune(
 ) -> DataFrame:
     """Score each depth and learning rate on the last training weeks. The holdout stays unseen."""
     validation = split.previous()
-    fit_rows = validation.train.count()
 
-    def score(depth: int, rate_pct: int) -> DataFrame:
+    def score(training: TrainingSet, depth: int, rate_pct: int) -> DataFrame:
         candidate = replace(boosting, max_depth=depth, learning_rate=rate_pct / 100)
-        return accuracy(holdout_predictions(validation, candidate.fit(validation.train))).select(
+        return accuracy(holdout_predictions(validation, candidate.fit_condensed(training))).select(
             F.lit(depth).alias("max_depth"),
             F.lit(rate_pct).alias("rate_pct"),
-            F.lit(fit_rows).cast("bigint").alias("fit_rows"),
+            F.lit(training.n_rows).cast("bigint").alias("fit_rows"),
             F.col("test_rows").alias("validation_rows"),
             "baseline_wape",
             "model_wape",
         )
 
-    runs = [partial(score, *setting) for setting in product(depths, rate_percents)]
-    scores = reduce(DataFrame.unionByName, run_together(split.rows.sparkSession, runs))
+    with scratch_scope():
+        training = condense(validation.train, boosting.features)
+        runs = [partial(score, training, *setting) for setting in product(depths, rate_percents)]
+        scores = reduce(DataFrame.unionByName, run_together(split.rows.sparkSession, runs))
     grid_by_merit = Window.orderBy(F.asc_nulls_last("model_wape"), "max_depth", "rate_pct")
     return scores.withColumn("is_best", F.row_number().over(grid_by_merit) == 1)
 

@@ -125,11 +125,14 @@ class Boosting:
         application gets the model it already has.
         """
         with scratch_scope():
-            training = condense(train, self.features)
-            if training.n_rows == 0:
-                log.warning("no rows to learn from; last week is repeated instead")
-                return linear_rule({"lag_1": 1.0})
-            return _grow(self, training)
+            return self.fit_condensed(condense(train, self.features))
+
+    def fit_condensed(self, training: TrainingSet) -> DemandModel:
+        """Like `fit`, on rows that were condensed once for several settings."""
+        if training.n_rows == 0:
+            log.warning("no rows to learn from; last week is repeated instead")
+            return linear_rule({"lag_1": 1.0})
+        return _grow(self, training)
 
     def regressor(self, n_rows: int) -> HistogramRegressor:
         """The estimator for a training set that stands for `n_rows` weeks."""
