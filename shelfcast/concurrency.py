@@ -16,11 +16,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
 
     A boosted fit is a long chain of short stages, and a write ends in a commit. Both leave the
     executors idle in between, which the other actions can use. They keep the caller's job group,
-    scheduler pool and scratch scope.
+    scheduler pool and scratch scope. Those still waiting for a thread when an error is raised
+    don't start.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
-        return [action.result() for action in running]
+        try:
+            return [action.result() for action in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

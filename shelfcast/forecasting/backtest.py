@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from itertools import islice, product
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.concurrency import MAX_CONCURRENT_ACTIONS, run_together
+from shelfcast.concurrency import run_together
 from shelfcast.forecasting.baselines import with_mean_fallback
 from shelfcast.forecasting.holdout import Split
 from shelfcast.forecasting.model import Boosting, DemandModel
@@ -143,9 +143,7 @@ def category_backtest(
         shown = predicted.select(*SKU_DAY, "category", model_scope, TARGET, *_COMPARED)
         shown.write.parquet((scratch / "predictions" / str(scope)).path)
 
-    runs = (partial(run_scope, scope) for scope in range(scopes.count() + 1))
-    while batch := list(islice(runs, MAX_CONCURRENT_ACTIONS)):
-        run_together(spark, batch)
+    run_together(spark, (partial(run_scope, scope) for scope in range(scopes.count() + 1)))
     return spark.read.parquet((scratch / "predictions").path, recursiveFileLookup=True)
 
 
