@@ -4,6 +4,7 @@ A block is three arrays: a byte per feature and row, the weights, and the weight
 never leave the executors. Only histograms do, whose size doesn't depend on the number of rows.
 """
 
+import gc
 import sys
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
@@ -32,6 +33,7 @@ _TREES_PER_LINEAGE = 50
 _TASKS_PER_MERGE = 64
 _LEAVES_PER_WORD = 64
 _ROWS_PER_LOOKUP = 4096
+_OBJECTS_PER_SWEEP = 20_000
 
 
 def bin_edges(rows: DataFrame, n_features: int, n_bins: int, weight: int) -> list[list[float]]:
@@ -121,7 +123,7 @@ class Residuals:
             self._cached.pop(0).unpersist()
 
     def _sum(self, summing: Callable) -> np.ndarray:
-        parts = self._cached[-1].mapPartitions(summing)
+        parts = self._cached[-1].mapPartitions(partial(_with_short_sweeps, summing))
         is_wide = parts.getNumPartitions() > _TASKS_PER_MERGE
         sums = parts.treeReduce(add) if is_wide else sum(parts.collect())
         self.release(keep=1)
@@ -154,6 +156,17 @@ class _OwnResiduals:
         self._blocks = [_corrected(words, block) for block in self._blocks]
 
 
+def _with_short_sweeps(summing: Callable, blocks: Iterator) -> Iterator:
+    """Call `summing`, and let the garbage collector pass over the worker's imported modules.
+
+    A worker sweeps after every task, and walking them takes longer than summing a level.
+    """
+    if len(gc.get_objects()) > _OBJECTS_PER_SWEEP:
+        gc.collect()
+        gc.freeze()
+    return summing(blocks)
+
+
 def _binned(edges: Sequence, batches: Iterator) -> Iterator:
     for batch in batches:
         columns = batch["features"].flatten().to_numpy().reshape(-1, len(edges)).T

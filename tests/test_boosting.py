@@ -1,5 +1,7 @@
 """The histogram fit, held against MLlib's own."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -96,3 +98,21 @@ def test_a_tree_with_hundreds_of_leaves_corrects_every_row(spark, n_partitions):
     model = HistogramRegressor(maxIter=2, maxDepth=8, maxBins=255, weightCol="n").fit(rows)
     assert model.trees[0].numNodes == 399
     assert model.transform(rows).where("abs(prediction - label) > 1e-9").isEmpty()
+
+
+@pytest.fixture
+def residuals(spark):
+    value = (F.col("id") % 200).cast("double")
+    columns = {"features": F.array(*[value] * 7), "weight": F.lit(1).cast("bigint"), "label": value}
+    rows = spark.range(600).repartition(3).withColumns(columns)
+    held = histograms.Residuals(rows, [np.arange(199) + 0.5] * 7)
+    yield held
+    held.release()
+
+
+def test_workers_have_little_to_sweep_between_passes(residuals):
+    def count_objects(blocks):
+        list(blocks)
+        yield len(gc.get_objects())
+
+    assert residuals._sum(count_objects) < 3 * 21_000
