@@ -8,6 +8,7 @@ import sys
 import time
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -16,7 +17,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.histograms import Residuals, Splits, bin_edges
+from shelfcast.forecasting.histograms import Level, Residuals, Splits, bin_edges
 from shelfcast.sources.scratch import scratch_folder, scratch_scope
 
 # Tasks carry the functions they need, so executors needn't have this package.
@@ -101,36 +102,56 @@ def _grow_trees(
     shares: list[float], depth: int, least: float, residuals: Residuals
 ) -> list[list[dict]]:
     """The fields of every node, in one tree for each of the `shares` with which they count."""
-    trees = [_grow_tree(residuals, 1, depth, least)]
-    for share in shares[:-1]:
-        last = trees[-1]
-        leaves = {at: share * node.mean for at, node in enumerate(last) if not node.split}
+    last, expected = _grow_tree(residuals, 1, shares[0], depth, least)
+    trees = [last]
+    for last_share, share in pairwise(shares):
+        leaves = {at: last_share * node.mean for at, node in enumerate(last) if not node.split}
         _, largest = max((last[at].weight, at) for at in leaves)
-        residuals.subtract(_splits(last), leaves, largest)
-        trees.append(_grow_tree(residuals, GRADIENT_PER_RESIDUAL, depth, least))
+        residuals.subtract(_splits(last), leaves, largest, _first_level(expected, least))
+        last, expected = _grow_tree(residuals, GRADIENT_PER_RESIDUAL, share, depth, least)
+        trees.append(last)
     return [list(map(vars, tree)) for tree in trees]
 
 
-def _grow_tree(residuals: Residuals, scale: int, depth: int, least: float) -> list[_Node]:
-    """A tree for `scale` times the residuals, whose leaves weigh `least` or more."""
+def _grow_tree(
+    residuals: Residuals, scale: int, share: float, depth: int, least: float
+) -> tuple[list[_Node], np.ndarray]:
+    """A tree for `scale` times the residuals, whose leaves weigh `least` or more.
+
+    With it comes an estimate of the root's sums once `share` of the tree is taken off.
+    """
     (root,) = residuals.histograms({}, [0])
-    tree, level = [_leaf(root[:, 0], scale)], {0: root}
+    tree, level, expected = [_leaf(root[:, 0], scale)], {0: root}, root.copy()
     for remaining in reversed(range(depth)):
         children = []
         for at, sums in level.items():
+            means = np.full(sums[0].shape, tree[at].mean)
             if best := _best_split(sums, least):
                 gain, feature, last_bin = best
                 left = len(tree)
                 tree[at].gain, tree[at].split = gain * scale**2, (feature, last_bin, left)
                 tree += [_leaf(side, scale) for side in np.hsplit(sums[:, feature], [last_bin + 1])]
                 children.append((*sorted([left, left + 1], key=lambda n: tree[n].weight), sums))
+                means[feature, : last_bin + 1] = tree[left].mean
+                means[feature, last_bin + 1 :] = tree[left + 1].mean
+            if not (best and remaining):
+                expected[1] -= share * means * sums[0]
         if not (children and remaining):
             break
         summed = residuals.histograms(_splits(tree), [smaller for smaller, _, _ in children])
         level = {}
         for (smaller, larger, parent), sums in zip(children, summed, strict=True):
             level |= {smaller: sums, larger: np.where(parent[0] > sums[0], parent - sums, 0)}
-    return tree
+    return tree, expected
+
+
+def _first_level(root: np.ndarray, least: float) -> Level | None:
+    """The best split of a root with these sums, and its smaller child."""
+    if not (best := _best_split(root, least)):
+        return None
+    _, feature, last_bin = best
+    left, right = (side.sum() for side in np.split(root[0, feature], [last_bin + 1]))
+    return {0: (feature, last_bin, 1)}, [1 if left <= right else 2]
 
 
 def _best_split(sums: np.ndarray, least: float) -> tuple[float, int, int] | None:

@@ -26,8 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Per inner node: its feature, the last bin that goes left, and its left child. The right is next.
 Splits = Mapping[int, tuple[int, int, int]]
+# The splits of a tree so far, and the nodes whose rows are to be summed.
+Level = tuple[Splits, Sequence[int]]
 
 _BATCHES_PER_BLOCK = 10
+_BLOCKS_AT_ONCE = 4
 _TREES_PER_REWRITE = 10
 _TREES_PER_LINEAGE = 50
 _TASKS_PER_MERGE = 64
@@ -76,6 +79,7 @@ class Residuals:
         self._n_trees = 0
         self._pending: list[tuple] = []
         self._root: np.ndarray | None = None
+        self._ahead: tuple[Level | None, np.ndarray | None] = None, None
         schema = "bins binary, weights binary, labels binary"
         self._keep(rows.mapInArrow(partial(_binned, edges), schema).rdd.mapPartitions(_blocks))
 
@@ -92,36 +96,53 @@ class Residuals:
 
     def histograms(self, splits: Splits, nodes: Sequence[int]) -> np.ndarray:
         """For each of `nodes`, its rows' weights and weighted residuals per feature and bin."""
-        summing = partial(_histograms, splits, nodes, self._shape, tuple(self._pending))
+        guess, sums = self._ahead
+        if guess == (splits, nodes):
+            return sums
         if splits:
-            return self._sum(summing)
+            return self._sum(self._summing(splits, nodes))
         if self._root is None:
-            self._root = self._sum(summing)
+            self._root = self._sum(self._summing(splits, nodes))
         return self._root.copy()
 
-    def subtract(self, splits: Splits, corrections: Mapping[int, float], largest: int) -> None:
+    def subtract(
+        self, splits: Splits, corrections: Mapping[int, float], largest: int, guess: Level | None
+    ) -> None:
         """Take each leaf's correction off the residuals of its rows.
 
         The `largest` leaf's is taken off the root's sums as a whole, so its rows aren't summed.
+        The same pass sums a `guess` at the next tree's first level, which is used only if right.
         """
         words = _leaf_words(splits, corrections, self._shape)
         self._pending += words
         self._n_trees += 1
+        self._ahead = None, None
         if self._n_trees % _TREES_PER_REWRITE == 0 or self._n_trees % _TREES_PER_LINEAGE == 0:
             self._rewrite()
+            self._root = self._sum_with(guess, self._summing({}, [0]))
         elif self._root is not None:
             weights, residuals = self._root[0]
             usual = corrections[largest]
             residuals -= usual * weights
             if splits:
                 box = _boxes(splits, self._shape)[largest]
-                residuals -= self._sum(partial(_excess, words, usual, box, self._shape))
+                residuals -= self._sum_with(guess, partial(_excess, words, usual, box, self._shape))
 
     def release(self, keep: int = 0) -> None:
         """Drop all cached blocks but the `keep` newest."""
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
 
+    def _summing(self, splits: Splits, nodes: Sequence[int]) -> Callable:
+        return partial(_histograms, splits, nodes, self._shape, tuple(self._pending))
+
+    def _sum_with(self, guess: Level | None, summing: Callable) -> np.ndarray:
+        if guess is None:
+            return self._sum(summing)
+        sums, guessed = self._sum(partial(_side_by_side, [summing, self._summing(*guess)]))
+        self._ahead = guess, guessed
+        return sums
+
     def _sum(self, summing: Callable) -> np.ndarray:
         parts = self._cached[-1].mapPartitions(partial(_with_short_sweeps, summing))
         is_wide = parts.getNumPartitions() > _TASKS_PER_MERGE
@@ -151,7 +172,7 @@ class _OwnResiduals:
     def histograms(self, splits: Mapping, nodes: Sequence) -> np.ndarray:
         return next(_histograms(splits, nodes, self._shape, (), self._blocks))
 
-    def subtract(self, splits: Mapping, corrections: Mapping, largest: int) -> None:
+    def subtract(self, splits: Mapping, corrections: Mapping, *_: Any) -> None:
         words = _leaf_words(splits, corrections, self._shape)
         self._blocks = [_corrected(words, block) for block in self._blocks]
 
@@ -167,6 +188,15 @@ def _with_short_sweeps(summing: Callable, blocks: Iterator) -> Iterator:
     return summing(blocks)
 
 
+def _side_by_side(summings: Sequence[Callable], blocks: Iterator) -> Iterator:
+    """The sums of each of `summings`, from one reading of the blocks."""
+    sums = np.zeros(len(summings), object)
+    while some := list(islice(blocks, _BLOCKS_AT_ONCE)):
+        for at, summing in enumerate(summings):
+            sums[at] += next(summing(some))
+    yield sums
+
+
 def _binned(edges: Sequence, batches: Iterator) -> Iterator:
     for batch in batches:
         columns = batch["features"].flatten().to_numpy().reshape(-1, len(edges)).T

@@ -107,7 +107,7 @@ class Boosting:
     """How to fit gradient-boosted trees on squared error. All `n_trees` are grown, on any data.
 
     The held-out error falls slowly, with plateaus of dozens of trees, so stopping early would
-    cost accuracy. Every level of every tree is a Spark job, which makes a fit take minutes,
+    cost accuracy. Nearly every level of a tree is a Spark job, which makes a fit take minutes,
     unless the rows are so few that they fill only one partition.
     """
 

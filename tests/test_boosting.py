@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import histograms
+from shelfcast.forecasting import boosting, histograms
 from shelfcast.forecasting.boosting import HistogramRegressor
 from shelfcast.sources.scratch import materialize
 
@@ -116,3 +116,13 @@ def test_workers_have_little_to_sweep_between_passes(residuals):
         yield len(gc.get_objects())
 
     assert residuals._sum(count_objects) < 3 * 21_000
+
+
+def test_a_right_guess_saves_a_pass_and_a_wrong_one_changes_nothing(examples, calls, monkeypatch):
+    settings, jobs = {"maxIter": 6, "maxDepth": 3, **SETTINGS}, calls(RDD, "collect")
+    guessed = HistogramRegressor(predictionCol="guessed", **settings).fit(examples)
+    assert len(jobs) < 6 * 3
+    monkeypatch.setattr(boosting, "_first_level", lambda *_: ({0: (0, 0, 1)}, [1]))
+    misled = HistogramRegressor(predictionCol="misled", **settings).fit(examples)
+    both = misled.transform(guessed.transform(examples))
+    assert both.where("abs(misled - guessed) > 1e-9").isEmpty()
