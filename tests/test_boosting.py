@@ -4,7 +4,7 @@ import gc
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -126,3 +126,10 @@ def test_a_right_guess_saves_a_pass_and_a_wrong_one_changes_nothing(examples, ca
     misled = HistogramRegressor(predictionCol="misled", **settings).fit(examples)
     both = misled.transform(guessed.transform(examples))
     assert both.where("abs(misled - guessed) > 1e-9").isEmpty()
+
+
+def test_a_pass_carries_little_for_the_trees_since_the_last_rewrite(residuals, calls):
+    passes = calls(histograms.Residuals, "_sum")
+    boosting._grow_trees([1.0] + [0.1] * 8, 3, 1, residuals)
+    first, *_, last = (len(cloudpickle.dumps(summing)) for _, summing in passes)
+    assert last - first < 8 * 1000
