@@ -133,3 +133,10 @@ def test_a_pass_carries_little_for_the_trees_since_the_last_rewrite(residuals, c
     boosting._grow_trees([1.0] + [0.1] * 8, 3, 1, residuals)
     first, *_, last = (len(cloudpickle.dumps(summing)) for _, summing in passes)
     assert last - first < 8 * 1000
+
+
+def test_no_pass_carries_the_query_behind_the_rows(residuals, calls):
+    jobs = calls(RDD, "collect")
+    assert residuals.histograms({}, [0])[0, 0, 0].sum() == 600
+    ((summed,),) = jobs
+    assert b"Shuffled" not in summed.toDebugString()
