@@ -6,6 +6,7 @@ import json
 import math
 import sys
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.histograms import Level, Residuals, Splits, bin_edges
@@ -54,11 +55,21 @@ class HistogramRegressor(GBTRegressor):
     """
 
     def _fit(self, dataset: DataFrame) -> GBTRegressionModel:
-        rows = dataset.select(
-            vector_to_array(F.col(self.getFeaturesCol())).alias("features"),
+        return self._fit_rows(self._rows(dataset, vector_to_array(F.col(self.getFeaturesCol()))))
+
+    def fit_columns(self, table: DataFrame, features: Sequence[str]) -> GBTRegressionModel:
+        """Like `fit` on a vector of the columns `features`, without the cost of assembling it."""
+        values = F.array(*(F.col(name).cast("double") for name in features))
+        return self._fit_rows(self._rows(table, values))
+
+    def _rows(self, table: DataFrame, features: Column) -> DataFrame:
+        return table.select(
+            features.alias("features"),
             F.col(self.getWeightCol()).cast("bigint").alias("weight"),
             F.col(self.getLabelCol()).cast("double").alias("label"),
         )
+
+    def _fit_rows(self, rows: DataFrame) -> GBTRegressionModel:
         sizes = rows.agg(F.count("*"), F.sum("weight"), F.max(F.size("features")))
         n_rows, weight, n_features = sizes.first()
         least = max(1, weight * self.getMinWeightFractionPerNode())
@@ -69,7 +80,7 @@ class HistogramRegressor(GBTRegressor):
             scope.callback(residuals.release)
             grown = residuals.run(partial(_grow_trees, shares, self.getMaxDepth(), least))
             trees = [[_Node(**fields) for fields in tree] for tree in grown]
-            return self._as_model(dataset.sparkSession, trees, shares, edges)
+            return self._as_model(rows.sparkSession, trees, shares, edges)
 
     def _as_model(
         self, spark: SparkSession, trees: list[list[_Node]], shares: list[float], edges: list

@@ -5,6 +5,7 @@ never leave the executors. Only histograms do, whose size doesn't depend on the
 """
 
 import gc
+import math
 import sys
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
@@ -52,6 +53,8 @@ def bin_edges(rows: DataFrame, n_features: int, n_bins: int, weight: int) -> lis
     near = placed.withColumn("is_near", is_near).where("is_near")
     candidates = [[] for _ in range(n_features)]
     for feature, *entry in near.select("feature", "value", "before", "weight").collect():
+        if entry[0] is None or math.isnan(entry[0]):
+            raise ValueError(f"feature {feature} has missing values")
         candidates[feature].append(entry)
     return [_edges(sorted(entries), n_bins, stride) for entries in candidates]
 

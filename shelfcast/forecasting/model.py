@@ -156,7 +156,7 @@ class Boosting:
 @lru_cache(_REMEMBERED_FITS)
 def _grow(boosting: Boosting, training: TrainingSet) -> DemandModel:
     assembler = VectorAssembler(inputCols=list(boosting.features), outputCol=_VECTOR)
-    trees = boosting.regressor(training.n_rows).fit(assembler.transform(training.groups))
+    trees = boosting.regressor(training.n_rows).fit_columns(training.groups, boosting.features)
     return DemandModel(PipelineModel([assembler, trees]))
 
 
