@@ -55,12 +55,19 @@ class HistogramRegressor(GBTRegressor):
     """
 
     def _fit(self, dataset: DataFrame) -> GBTRegressionModel:
-        return self._fit_rows(self._rows(dataset, vector_to_array(F.col(self.getFeaturesCol()))))
+        rows = self._rows(dataset, vector_to_array(F.col(self.getFeaturesCol())))
+        return self._fit_rows(rows, rows)
 
-    def fit_columns(self, table: DataFrame, features: Sequence[str]) -> GBTRegressionModel:
-        """Like `fit` on a vector of the columns `features`, without the cost of assembling it."""
+    def fit_columns(
+        self, table: DataFrame, features: Sequence[str], n_tasks: int
+    ) -> GBTRegressionModel:
+        """Like `fit` on a vector of the columns `features`, without the cost of assembling it.
+
+        Bins are found on the stored `table` as it lies. Only then is it dealt out to `n_tasks`.
+        """
         values = F.array(*(F.col(name).cast("double") for name in features))
-        return self._fit_rows(self._rows(table, values))
+        dealt = table.repartition(n_tasks, *features).sortWithinPartitions(*features)
+        return self._fit_rows(self._rows(table, values), self._rows(dealt, values))
 
     def _rows(self, table: DataFrame, features: Column) -> DataFrame:
         return table.select(
@@ -69,14 +76,14 @@ class HistogramRegressor(GBTRegressor):
             F.col(self.getLabelCol()).cast("double").alias("label"),
         )
 
-    def _fit_rows(self, rows: DataFrame) -> GBTRegressionModel:
+    def _fit_rows(self, rows: DataFrame, dealt: DataFrame) -> GBTRegressionModel:
         sizes = rows.agg(F.count("*"), F.sum("weight"), F.max(F.size("features")))
         n_rows, weight, n_features = sizes.first()
         least = max(1, weight * self.getMinWeightFractionPerNode())
         shares = [1.0] + [self.getStepSize()] * (self.getMaxIter() - 1)
         with scratch_scope() as scope:
             edges = bin_edges(rows, n_features, min(self.getMaxBins(), n_rows), weight)
-            residuals = Residuals(rows, edges)
+            residuals = Residuals(dealt, edges)
             scope.callback(residuals.release)
             grown = residuals.run(partial(_grow_trees, shares, self.getMaxDepth(), least))
             trees = [[_Node(**fields) for fields in tree] for tree in grown]

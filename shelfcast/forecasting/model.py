@@ -156,7 +156,8 @@ class Boosting:
 @lru_cache(_REMEMBERED_FITS)
 def _grow(boosting: Boosting, training: TrainingSet) -> DemandModel:
     assembler = VectorAssembler(inputCols=list(boosting.features), outputCol=_VECTOR)
-    trees = boosting.regressor(training.n_rows).fit_columns(training.groups, boosting.features)
+    regressor = boosting.regressor(training.n_rows)
+    trees = regressor.fit_columns(training.groups, boosting.features, training.n_tasks)
     return DemandModel(PipelineModel([assembler, trees]))
 
 

@@ -30,6 +30,7 @@ class TrainingSet:
     """
 
     groups: DataFrame = field(compare=False)
+    n_tasks: int = field(compare=False)
     n_rows: int
     checksum: int
     application: str
@@ -45,5 +46,4 @@ def condense(train: DataFrame, features: Sequence[str]) -> TrainingSet:
     # of tasks would double their time.
     context = train.sparkSession.sparkContext
     n_tasks = min(1 + math.isqrt(n_groups // _TASK_COST_IN_ROWS), context.defaultParallelism)
-    laid_out = groups.repartition(n_tasks, *features).sortWithinPartitions(*features)
-    return TrainingSet(laid_out, n_rows, checksum, context.applicationId)
+    return TrainingSet(groups, n_tasks, n_rows, checksum, context.applicationId)
