@@ -16,7 +16,7 @@ from shelfcast.forecasting.recursion import forecast_forward
 from shelfcast.forecasting.training_set import TrainingSet, condense
 from shelfcast.functions.metrics import absolute_error, beats, bias, improvement_pct, wape
 from shelfcast.functions.text import percent_text
-from shelfcast.operators.features import TARGET, drop_warmup, is_warmed_up
+from shelfcast.operators.features import TARGET, is_warmed_up
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.running import with_rank
 from shelfcast.sources.schemas import SKU_DAY
@@ -85,9 +85,10 @@ def forecast_vs_actual(features: DataFrame, model: DemandModel | None) -> DataFr
     if model is None:
         scored = features.withColumn("ml_forecast", F.lit(None).cast("double"))
     else:
-        scored = model.predict(drop_warmup(features), "ml_forecast").unionByName(
-            features.where(~is_warmed_up()), allowMissingColumns=True
-        )
+        # Warm-up weeks are scored on stand-ins and blanked, so `features` is computed only once.
+        filled = features.withColumn("_is_warm", is_warmed_up()).fillna(0, list(model.features))
+        fitted = F.when(F.col("_is_warm"), F.col("ml_forecast"))
+        scored = model.predict(filled, "ml_forecast").withColumn("ml_forecast", fitted)
     return scored.select(*SKU_DAY, TARGET, "naive_pred", "ml_forecast")
 
 
