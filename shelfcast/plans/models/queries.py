@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import run_together
 from shelfcast.forecasting import backtest, importance, recursion
 from shelfcast.forecasting.holdout import Split, full_week_split, model_rows, time_split
 from shelfcast.forecasting.intervals import fit_ranges
@@ -42,7 +43,10 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_with_true_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A six-week forecast that uses the latest actual week and shows each step's features."""
     rows = model_rows(_weekly(spark, data_dir))
-    return recursion.forecast_with_true_lags(last_weeks(rows), Boosting().fit(rows))
+    origins, model = run_together(
+        spark, [lambda: materialize(last_weeks(rows)), lambda: Boosting().fit(rows)]
+    )
+    return recursion.forecast_with_true_lags(origins, model)
 
 
 def new_sku_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
