@@ -12,6 +12,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -31,11 +32,21 @@ GRADIENT_PER_RESIDUAL = 2
 # Figures this close count as equal, so that the order of summing never decides a split.
 _ROUNDING = 1e-9
 
-_SAVED_TREES = "treeID int, metadata string, weights double"
-_SAVED_NODES = """treeID int, nodeData struct<
-    id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint,
-    gain double, leftChild int, rightChild int,
-    split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"""
+_INT, _DOUBLE, _DOUBLES = pa.int32(), pa.float64(), pa.list_(pa.float64())
+_SPLIT = {"featureIndex": _INT, "leftCategoriesOrThreshold": _DOUBLES, "numCategories": _INT}
+_NODE = {
+    "id": _INT,
+    "prediction": _DOUBLE,
+    "impurity": _DOUBLE,
+    "impurityStats": _DOUBLES,
+    "rawCount": pa.int64(),
+    "gain": _DOUBLE,
+    "leftChild": _INT,
+    "rightChild": _INT,
+    "split": pa.struct(_SPLIT),
+}
+_SAVED_TREES = pa.struct({"treeID": _INT, "metadata": pa.string(), "weights": _DOUBLE})
+_SAVED_NODES = pa.struct({"treeID": _INT, "nodeData": pa.struct(_NODE)})
 
 
 @dataclass
@@ -111,8 +122,8 @@ class HistogramRegressor(GBTRegressor):
         ]
         saved = scratch_folder(spark)
         spark.range(0, 1, 1, 1).select(F.lit(whole)).write.text((saved / "metadata").path)
-        spark.createDataFrame(listed, _SAVED_TREES).write.parquet((saved / "treesMetadata").path)
-        spark.createDataFrame(nodes, _SAVED_NODES).write.parquet((saved / "data").path)
+        _frame(spark, listed, _SAVED_TREES).write.parquet((saved / "treesMetadata").path)
+        _frame(spark, nodes, _SAVED_NODES).write.parquet((saved / "data").path)
         return GBTRegressionModel.read().session(spark).load(saved.path)
 
 
@@ -194,6 +205,11 @@ def _splits(tree: list[_Node]) -> Splits:
     return {at: node.split for at, node in enumerate(tree) if node.split}
 
 
+def _frame(spark: SparkSession, rows: list[tuple], kind: pa.StructType) -> DataFrame:
+    """Arrow hands a model's nodes over in bulk, where Python workers would convert each."""
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, kind))).coalesce(1)
+
+
 def _saved_node(at: int, node: _Node, edges: list) -> tuple:
     # Gains need no sums of squares, so a node's own variance isn't known.
     moments = [node.weight, node.weight * node.mean, math.nan]

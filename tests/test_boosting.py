@@ -4,7 +4,7 @@ import gc
 
 import numpy as np
 import pytest
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, SparkContext, cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -140,3 +140,9 @@ def test_no_pass_carries_the_query_behind_the_rows(residuals, calls):
     assert residuals.histograms({}, [0])[0, 0, 0].sum() == 600
     ((summed,),) = jobs
     assert b"Shuffled" not in summed.toDebugString()
+
+
+def test_the_trees_reach_mllib_without_python_workers(examples, calls):
+    shipped = calls(SparkContext, "parallelize")
+    model = HistogramRegressor(maxIter=2, maxDepth=1, **SETTINGS).fit(examples)
+    assert not shipped and model.totalNumNodes == 6
