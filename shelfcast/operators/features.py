@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_ending
-from shelfcast.functions.numbers import flag
+from shelfcast.functions.numbers import flag, holds
 from shelfcast.operators.enrichment import join_by_date
 from shelfcast.operators.weekly import fill_missing_weeks, sku_timeline, weekly_totals
 from shelfcast.sources.schemas import SKU_DAY
@@ -121,14 +121,15 @@ def stockout_adjusted_features(weekly: DataFrame, stock: DataFrame) -> DataFrame
     it has at least the mean of the last four weeks that weren't. Target and baseline stay as sold.
     """
     empty = stock.where(F.col("on_hand_units") == 0).withColumn("date", week_ending("date"))
-    marks = empty.select(*SKU_DAY, F.lit(True).alias("out_of_stock")).distinct()
+    # With one row per SKU, the weeks are joined where they already are.
+    marks = empty.groupBy("sku_id").agg(F.collect_set("date").alias("empty_weeks"))
     is_out = F.col("out_of_stock")
     weeks_alike = Window.partitionBy("sku_id", is_out).orderBy("date")
     level = F.when(~is_out, F.avg(TARGET).over(weeks_alike.rowsBetween(1 - HISTORY_WEEKS, 0)))
     usual = F.last("level", ignorenulls=True).over(sku_timeline())
     corrected = (
-        weekly.join(marks, list(SKU_DAY), "left")
-        .fillna({"out_of_stock": False})
+        weekly.join(marks, "sku_id", "left")
+        .withColumn("out_of_stock", holds(F.array_contains("empty_weeks", F.col("date"))))
         .withColumns({"level": level, "sold": F.col(TARGET), "sold_before": naive_baseline()})
         .withColumn(TARGET, F.greatest("sold", F.when(is_out, usual)))
     )
