@@ -220,33 +220,44 @@ def _blocks(batches: Iterator) -> Iterator:
         yield bins.reshape(len(weights), -1).T.copy(), narrow, weights * labels
 
 
+def _leading_to(splits: Mapping, nodes: Collection) -> dict:
+    """The splits on the way to any of `nodes`."""
+    needed = {}
+    for node, (feature, last_bin, left) in sorted(splits.items(), reverse=True):
+        if any(child in nodes or child in needed for child in (left, left + 1)):
+            needed[node] = feature, last_bin, left
+    return needed
+
+
 def _members(bins: np.ndarray, splits: Mapping, nodes: Collection) -> Iterator:
     """Each of `nodes` with the places of its rows in a block."""
     pending = [(0, np.ones(bins.shape[1], bool))]
     while pending:
         node, is_member = pending.pop()
-        if not is_member.any():
-            continue
         if node in nodes:
             yield node, np.flatnonzero(is_member)
-        elif node in splits:
+        elif node in splits and is_member.any():
             feature, last_bin, left = splits[node]
-            goes_left = is_member & (bins[feature] <= last_bin)
-            pending += [(left, goes_left), (left + 1, is_member ^ goes_left)]
+            goes_left = bins[feature] <= last_bin
+            goes_left &= is_member
+            pending.append((left, goes_left))
+            if left + 1 in nodes or left + 1 in splits:
+                is_member ^= goes_left
+                pending.append((left + 1, is_member))
 
 
 def _histograms(
     splits: Mapping, nodes: Sequence, shape: tuple, pending: Sequence, blocks: Iterator
 ) -> Iterator:
     _, n_features, n_bins = shape
-    words = _leaf_words(pending, shape)
+    words, needed = _leaf_words(pending, shape), _leading_to(splits, nodes)
     starts = {node: number * n_bins for number, node in enumerate(nodes)}
     # As one complex number, a row's weight and residual are added in a single step.
     sums = np.zeros((n_features, len(nodes) * n_bins), complex)
     for block in blocks:
         start = np.zeros(1, np.intp)
         if splits:
-            if not (members := dict(_members(block[0], splits, starts))):
+            if not (members := dict(_members(block[0], needed, starts))):
                 continue
             start = np.repeat([starts[node] for node in members], list(map(len, members.values())))
             places = np.concatenate(list(members.values()))
