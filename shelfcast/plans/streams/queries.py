@@ -12,6 +12,7 @@ from shelfcast.operators.cleaning import clean_products
 from shelfcast.operators.features import build_features, drop_warmup
 from shelfcast.operators.risk import horizon_demand
 from shelfcast.operators.weekly import weekly_demand_from_raw
+from shelfcast.sources.folders import Folder
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import scratch_folder, scratch_scope
 from shelfcast.streaming import intake, next_week, sales, stock
@@ -57,8 +58,14 @@ def stream_next_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's next-week forecast, by a production model saved before the stream starts."""
     raw_sales, saved = Inputs(spark, data_dir).sales, scratch_folder(spark) / MODEL
-    Boosting().fit(drop_warmup(build_features(weekly_demand_from_raw(raw_sales)))).save(saved)
-    return _played(partial(next_week.next_week_forecast, model=load_model(saved)), raw_sales)
+
+    def save_model() -> None:
+        Boosting().fit(drop_warmup(build_features(weekly_demand_from_raw(raw_sales)))).save(saved)
+
+    def job(arriving: DataFrame, output: Folder) -> StreamJob:
+        return next_week.next_week_forecast(arriving, load_model(saved), output)
+
+    return _played(job, raw_sales, prepare=save_model)
 
 
 def stream_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +89,10 @@ def _played(
     job: Callable[..., StreamJob],
     *tables: DataFrame,
     cut: Callable[[DataFrame], Replay] = Replay.in_arrival_order,
+    prepare: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     spark = tables[0].sparkSession
     output = scratch_folder(spark)
     with scratch_scope():
-        replays = run_together(spark, [partial(cut, rows) for rows in tables])
+        _, *replays = run_together(spark, [prepare, *(partial(cut, rows) for rows in tables)])
         return play(job(*(replay.stream for replay in replays), output=output), *replays)
