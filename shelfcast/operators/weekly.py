@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import record
 from shelfcast.functions.dates import DAYS_PER_WEEK, shift_weeks, week_ending, week_range
-from shelfcast.functions.numbers import whole_units
+from shelfcast.functions.numbers import floor_at, whole_units
 from shelfcast.operators.cleaning import derive_unit_price, impute_revenue, keyed_rows
 from shelfcast.operators.dedup import dedup_keep_last
 from shelfcast.sources.schemas import ARRIVAL, SALES, SKU_DAY
 
+# Demand drops fractions, so two of them are free to stand for a day's lack of units.
+_UNUSABLE, _NONE_SOLD = 0.25, 0.5
+
 
 def whole_sku() -> WindowSpec:
     """All rows of each SKU."""
@@ -78,10 +81,10 @@ def sales_days(raw_sales: DataFrame) -> DataFrame:
 
 def summarize_weeks(days: DataFrame, *further: Column) -> DataFrame:
     """Reduce `sales_days` to weeks. `weekly_units` is null for a week without a usable day."""
-    units = first_per_weekday("units")
+    units, is_priced = zip(*_first_days(), strict=True)
     return days.groupBy(*SKU_DAY).agg(
         F.when(F.coalesce(*units).isNotNull(), sum_days(units)).alias("weekly_units"),
-        F.greatest(*first_per_weekday("is_priced")).alias("has_price"),
+        F.greatest(*is_priced).alias("has_price"),
         *further,
     )
 
@@ -104,7 +107,7 @@ def by_weekday(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"date": sunday, "days_early": F.datediff(sunday, "date")})
 
 
-def first_per_weekday(column: str) -> list[Column]:
+def first_per_weekday(column: Column | str) -> list[Column]:
     """Seven aggregates over `by_weekday` rows: `column` of each day's first arrival.
 
     Grouping by week with a slot per day removes duplicates without a shuffle of its own, and
@@ -115,14 +118,25 @@ def first_per_weekday(column: str) -> list[Column]:
 
 def winning_days() -> Column:
     """An aggregate that keeps the seven `sales_days` rows which decide a week."""
-    slots = zip(first_per_weekday("units"), first_per_weekday("is_priced"), strict=True)
     days = [
         record(days_early=day, ingest_seq=F.min(_arrival_on(day)), units=units, is_priced=is_priced)
-        for day, (units, is_priced) in enumerate(slots)
+        for day, (units, is_priced) in enumerate(_first_days())
     ]
     return F.array(*days)
 
 
+def _first_days() -> list[tuple[Column, Column]]:
+    """Per weekday, aggregates for the first arrival's `units` and `is_priced`. Under 1 may read 0.
+
+    Both travel as one number, whose sign says if there is a price. That halves what a week holds.
+    """
+    size = F.coalesce(floor_at(F.col("units"), _NONE_SOLD), F.lit(_UNUSABLE))
+    return [
+        (F.when(F.abs(day) > _NONE_SOLD, F.abs(day)).when(F.abs(day) > _UNUSABLE, 0.0), day > 0)
+        for day in first_per_weekday(size * F.when(F.col("is_priced"), 1).otherwise(-1))
+    ]
+
+
 def _arrival_on(day: int) -> Column:
     return F.when(F.col("days_early") == day, F.col(ARRIVAL))
 
