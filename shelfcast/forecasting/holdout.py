@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import date_constant, shift_weeks
+from shelfcast.functions.dates import date_constant, shift_weeks, week_ending
 from shelfcast.operators.features import build_features, drop_warmup, naive_baseline
 from shelfcast.operators.weekly import fill_missing_weeks, weekly_totals
 from shelfcast.sources.scratch import materialize
@@ -63,11 +63,14 @@ def full_week_split(daily: DataFrame, season_lag: int = 1) -> Split:
 
     The rows also have `seasonal_pred`, the units `season_lag` weeks before if there are any.
     """
-    totals = materialize(weekly_totals(daily, F.max("date").alias("last_day")))
-    (last_day,) = totals.agg(F.max("last_day")).first()
-    weekly = fill_missing_weeks(totals.drop("last_day"))
+    days_short = F.min(F.datediff(week_ending("date"), "date")).alias("days_short")
+    weekly = fill_missing_weeks(weekly_totals(daily, days_short))
     seasonal = weekly.withColumn("seasonal_pred", naive_baseline(season_lag))
-    return time_split(model_rows(seasonal.where(F.col("date") <= date_constant(last_day))))
+    # Features only look back, so they can be built before the last day is known.
+    weeks = materialize(build_features(seasonal))
+    (last_day,) = weeks.agg(F.max(F.date_sub("date", F.col("days_short")))).first()
+    full = weeks.where(F.col("date") <= date_constant(last_day))
+    return time_split(drop_warmup(full.drop("days_short")))
 
 
 def time_split(rows: DataFrame, horizon: int = HORIZON_WEEKS) -> Split:

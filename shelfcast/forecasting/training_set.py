@@ -19,7 +19,8 @@ from shelfcast.sources.scratch import materialize
 WEIGHT = "_weight"
 
 # Starting a task and merging its histograms costs about as much as scanning this many rows.
-_TASK_COST_IN_ROWS = 200_000
+_TASK_COST_IN_ROWS = 25_000
+_FEWEST_ROWS_TO_SPREAD = 200_000
 
 
 @dataclass(frozen=True)
@@ -45,5 +46,6 @@ def condense(train: DataFrame, features: Sequence[str]) -> TrainingSet:
     # The square root balances scanning against merging. Passes are so short that a second wave
     # of tasks would double their time.
     context = train.sparkSession.sparkContext
-    n_tasks = min(1 + math.isqrt(n_groups // _TASK_COST_IN_ROWS), context.defaultParallelism)
+    balanced = min(math.isqrt(n_groups // _TASK_COST_IN_ROWS), context.defaultParallelism)
+    n_tasks = balanced if n_groups >= _FEWEST_ROWS_TO_SPREAD else 1
     return TrainingSet(groups, n_tasks, n_rows, checksum, context.applicationId)
